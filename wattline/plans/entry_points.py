@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.operators import analyses as A
 from wattline.operators import dimensions as D
 from wattline.operators import facts as T
+from wattline.operators import quality as Q
+from wattline.operators.keys import is_small
 from wattline.plans.star import Star
 
 
@@ -133,7 +135,8 @@ def fact_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_gen(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
-    return T.clean_gen(s.gen, D.xwalk_name_to_code(s.price))
+    xw = D.xwalk_name_to_code(s.price).persist()
+    return T.clean_gen(s.gen, xw, is_small(xw))
 
 
 def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,4 +145,51 @@ def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_fuel_prices(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
-    return T.clean_fuel_prices(s.gas, D.xwalk_code_to_name(s.price))
+    xw = D.xwalk_code_to_name(s.price).persist()
+    return T.clean_fuel_prices(s.gas, xw, is_small(xw))
+
+
+# data-quality checks --------------------------------------------------------
+
+def dq_missing_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.missing_ids(_star(spark, folder))
+
+
+def dq_unmapped_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.unmapped_counts(clean_gen(spark, folder), clean_prices(spark, folder),
+                             clean_fuel_prices(spark, folder))
+
+
+def dq_unmapped_values(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.unmapped_values(_star(spark, folder))
+
+
+def dq_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.duplicate_gen_rows(_star(spark, folder).fact_gen)
+
+
+def dq_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.unique_keys(_star(spark, folder))
+
+
+def dq_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.foreign_keys(_star(spark, folder))
+
+
+def dq_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.not_null(_star(spark, folder))
+
+
+def dq_domains(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Q.domains(s.gen, s.price, s.gas)
+
+
+def dq_rollup_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.rollup_consistency(_star(spark, folder).gen)
+
+
+def dq_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    xw = D.xwalk_name_to_code(s.price).persist()
+    return Q.feed_coverage(s, xw, is_small(xw))
