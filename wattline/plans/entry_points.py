@@ -15,6 +15,8 @@ from wattline.operators import facts as T
 from wattline.operators import quality as Q
 from wattline.operators.keys import is_small
 from wattline.plans.star import Star
+from wattline.sources import pages as P
+from wattline.sources.feeds import RawFeeds
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -193,3 +195,25 @@ def dq_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     xw = D.xwalk_name_to_code(s.price).persist()
     return Q.feed_coverage(s, xw, is_small(xw))
+
+
+# the paged fetch log ---------------------------------------------------------
+
+def src_json_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    return P.json_envelope(RawFeeds(spark, folder).pages)
+
+
+def src_page_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return P.page_audit(RawFeeds(spark, folder).pages)
+
+
+def src_paged_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return P.paged_scan(RawFeeds(spark, folder).pages)
+
+
+def src_paged_scan_retry(spark: SparkSession, folder: str) -> DataFrame:
+    return P.retry_outcomes(RawFeeds(spark, folder).pages)
+
+
+def job_resume_landing(spark: SparkSession, folder: str) -> DataFrame:
+    return P.resume_points(RawFeeds(spark, folder).pages)
