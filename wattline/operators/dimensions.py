@@ -25,18 +25,26 @@ def number_members(df: DataFrame, order, id_col: str, id_type: str = "int") -> D
     members = df.persist()
     if members.count() <= BROADCAST_MAX_ROWS:
         w = Window.orderBy(*order)
-        return members.select(F.row_number().over(w).cast(id_type).alias(id_col), *df.columns)
-    return number_rows(members, list(order), id_col, id_type)
+        out = members.select(F.row_number().over(w).cast(id_type).alias(id_col), *df.columns)
+        out.wl_small = True
+        return out
+    out = number_rows(members, list(order), id_col, id_type)
+    out.wl_small = False
+    return out
+
+
+def is_counted_small(df: DataFrame) -> bool | None:
+    """True or False when the builder already counted the members, else None."""
+    return getattr(df, "wl_small", None)
 
 
 def dim_state(price: DataFrame) -> DataFrame:
     """One member per area name of the price feed, with the smallest code seen for it."""
     members = (price.groupBy(F.col("state_description").alias("state_long"))
                .agg(F.min("stateid").alias("state_short")))
-    out = number_members(members.select("state_short", "state_long"),
-                         [F.col("state_short").asc_nulls_last(), F.col("state_long").asc_nulls_last()],
-                         "state_id")
-    return out.select("state_id", "state_short", "state_long")
+    return number_members(members.select("state_short", "state_long"),
+                          [F.col("state_short").asc_nulls_last(), F.col("state_long").asc_nulls_last()],
+                          "state_id")
 
 
 def dim_pricesector(price: DataFrame) -> DataFrame:
@@ -59,10 +67,9 @@ def dim_fuel(gen: DataFrame) -> DataFrame:
     """
     members = (gen.groupBy(F.col("fuel_type_description").alias("fuel_long"))
                .agg(F.min("fueltypeid").alias("fuel_short")))
-    out = number_members(members.select("fuel_short", "fuel_long"),
-                         [F.col("fuel_short").asc_nulls_last(), F.col("fuel_long").asc_nulls_last()],
-                         "fuel_id")
-    return out.select("fuel_id", "fuel_short", "fuel_long")
+    return number_members(members.select("fuel_short", "fuel_long"),
+                          [F.col("fuel_short").asc_nulls_last(), F.col("fuel_long").asc_nulls_last()],
+                          "fuel_id")
 
 
 def dim_date(price: DataFrame) -> DataFrame:
@@ -70,15 +77,18 @@ def dim_date(price: DataFrame) -> DataFrame:
 
     A period that is not YYYY-MM with month 01..12 fails the build.
     """
-    periods = price.select("period").where(F.col("period").isNotNull()).distinct()
+    periods = price.select("period").where(F.col("period").isNotNull()).distinct().persist()
+    small = periods.count() <= BROADCAST_MAX_ROWS
     first_day = F.to_date(F.col("period"), "yyyy-MM")
-    return (periods
+    out = (periods
             .select(period_to_date_id("period").alias("date_id"), first_day.alias("_d"))
             .select("date_id",
                     F.year("_d").alias("year"),
                     F.month("_d").alias("month"),
                     F.date_format("_d", "MMMM").alias("month_name"),
                     F.quarter("_d").alias("quarter")))
+    out.wl_small = small
+    return out
 
 
 def xwalk_name_to_code(price: DataFrame) -> DataFrame:

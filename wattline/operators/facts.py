@@ -72,8 +72,14 @@ def fact_fuel_prices(gas: DataFrame, states: KeyMap, fuels: KeyMap) -> DataFrame
 
 
 def with_surrogate_id(fact: DataFrame, grain: list[str], id_col: str) -> DataFrame:
-    """Dense ids 1..n in grain order, NULL last; rows equal on the grain in any order."""
-    return number_rows(fact, [F.col(c).asc_nulls_last() for c in grain], id_col, "long")
+    """Dense ids 1..n in grain order, NULL last.
+
+    Rows equal on the grain are further ordered by their remaining columns, so a
+    rerun on the same input gives every row the same id.
+    """
+    rest = [c for c in fact.columns if c not in grain]
+    order = [F.col(c).asc_nulls_last() for c in grain + rest]
+    return number_rows(fact, order, id_col, "long")
 
 
 def clean_gen(gen: DataFrame, name_to_code: DataFrame, small: bool = True) -> DataFrame:

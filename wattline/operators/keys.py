@@ -52,13 +52,14 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 class KeyMap:
     """One id per natural key, and whether it is small enough to broadcast."""
 
-    def __init__(self, dim: DataFrame, key: str, id_col: str, max_rows: int = BROADCAST_MAX_ROWS):
+    def __init__(self, dim: DataFrame, key: str, id_col: str, small: bool | None = None,
+                 max_rows: int = BROADCAST_MAX_ROWS):
         self.key = key
         self.id_col = id_col
         # A repeated natural key keeps its smallest id, so a lookup never multiplies rows.
-        self.df = (dim.where(F.col(key).isNotNull()).groupBy(key)
-                   .agg(F.min(id_col).alias(id_col)).persist())
-        self.small = is_small(self.df, max_rows)
+        self.df = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(id_col).alias(id_col))
+        # A map has at most as many rows as its dimension, whose size may already be known.
+        self.small = is_small(self.df.persist(), max_rows) if small is None else small
 
 
 def lookup(df: DataFrame, source: Column, kmap: KeyMap, out_col: str | None = None) -> DataFrame:

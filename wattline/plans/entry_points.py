@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.operators import analyses as A
 from wattline.operators import dimensions as D
 from wattline.operators import facts as T
+from wattline.operators import merge as M
 from wattline.operators import quality as Q
 from wattline.operators.keys import is_small
+from wattline.plans import jobs as J
+from wattline.plans import warehouse as W
 from wattline.plans.star import Star
+from wattline.session import new_work_folder
 from wattline.sources import pages as P
 from wattline.sources.feeds import RawFeeds
 
@@ -217,3 +221,112 @@ def src_paged_scan_retry(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_resume_landing(spark: SparkSession, folder: str) -> DataFrame:
     return P.resume_points(RawFeeds(spark, folder).pages)
+
+
+# end-to-end jobs and storage ---------------------------------------------------
+
+def job_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a refresh into a fresh warehouse folder under the shared work root."""
+    root = new_work_folder(spark, "warehouse")
+    return J.full_refresh(_star(spark, folder), W.Warehouse(spark, root), report_root=root + "/_gate_reports")
+
+
+def job_load_dims(spark: SparkSession, folder: str) -> DataFrame:
+    return J.load_dims(_star(spark, folder), W.Warehouse(spark, new_work_folder(spark, "dims")))
+
+
+def job_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return J.clean_csv(spark, _star(spark, folder), new_work_folder(spark, "clean"))
+
+
+def job_land_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return J.land_raw(spark, RawFeeds(spark, folder).pages, new_work_folder(spark, "landed") + "/generation")
+
+
+def io_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    price = RawFeeds(spark, folder).price
+    path = new_work_folder(spark, "csv") + "/price_feed"
+    W.write_csv(price, path)
+    return W.read_csv_text(spark, path, price.columns)
+
+
+def io_replace_table(spark: SparkSession, folder: str) -> DataFrame:
+    fact = _star(spark, folder).fact_prices_keyed()
+    wh = W.Warehouse(spark, new_work_folder(spark, "replace"))
+    wh.replace("fact_prices", fact)
+    wh.replace("fact_prices", fact)
+    return wh.read("fact_prices")
+
+
+def io_append_table(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawFeeds(spark, folder)
+    path = new_work_folder(spark, "append") + "/price_feed"
+    raw.price.write.parquet(path)
+    W.append_table(raw.price_updates.select(*raw.price.columns), path)
+    return spark.read.parquet(path)
+
+
+# A sample of ad hoc SQL over the star: yearly mean retail price per area and sector.
+SAMPLE_STAR_SQL = """
+SELECT s.state_short, c.sector_name, d.year, avg(f.price_per_kwh) AS avg_price, count(*) AS rows
+FROM fact_prices f
+JOIN dim_state s ON f.state_id = s.state_id
+JOIN dim_pricesector c ON f.sector_id = c.sector_id
+JOIN dim_date d ON f.date_id = d.date_id
+GROUP BY s.state_short, c.sector_name, d.year
+"""
+
+
+def io_sql_over_star(spark: SparkSession, folder: str, query: str = SAMPLE_STAR_SQL) -> DataFrame:
+    return W.sql_over_star(spark, _star(spark, folder).tables(keyed=False), query)
+
+
+def io_table_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the eight star tables, load the dimensions, empty one table and recreate another."""
+    s = _star(spark, folder)
+    location = new_work_folder(spark, "lifecycle")
+    prefix = "wl_" + location.rsplit("-", 1)[-1] + "_"
+    names = W.create_star_tables(spark, location, prefix)
+    for name in ("dim_date", "dim_state", "dim_fuel", "dim_pricesector", "dim_gensector"):
+        getattr(s, name).write.insertInto(prefix + name)
+    W.truncate_table(spark, prefix + "dim_date")
+    W.recreate_table(spark, location, "dim_gensector", prefix)
+    rows = [(n[len(prefix):], len(spark.table(n).columns), spark.table(n).count()) for n in names]
+    return spark.createDataFrame(rows, "table_name string, columns int, row_count bigint")
+
+
+# deliveries -----------------------------------------------------------------
+
+def _upsert_job(spark: SparkSession, folder: str, spec) -> DataFrame:
+    star = _star(spark, folder)
+    raw = RawFeeds(spark, folder)
+    updates = raw.gen_updates if spec is M.GEN else raw.price_updates
+    merged, rejected, conflicting = M.upsert(spec, updates, star)
+    wh = W.Warehouse(spark, new_work_folder(spark, f"upsert-{spec.feed}"))
+    wh.write_version({"quarantine": rejected, "conflicts": conflicting,
+                      "merged": merged.repartition("date_id")}, partition=False)
+    return wh.read("merged")
+
+
+def job_upsert_generation(spark: SparkSession, folder: str) -> DataFrame:
+    return _upsert_job(spark, folder, M.GEN)
+
+
+def job_upsert_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return _upsert_job(spark, folder, M.PRICE)
+
+
+def dq_quarantine_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected delivery rows, written to a side table and read back."""
+    raw = RawFeeds(spark, folder)
+    rejected = Q.quarantine_updates(raw.gen_updates, raw.price_updates, _star(spark, folder))
+    path = new_work_folder(spark, "quarantine") + "/updates"
+    rejected.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def revision_report(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    accepted = M.accepted_updates(M.GEN, RawFeeds(spark, folder).gen_updates, star)
+    merged = M.merge(M.GEN, star.fact_gen, M.winners(M.GEN, accepted))
+    return M.revisions(M.GEN, star.fact_gen, merged, star)

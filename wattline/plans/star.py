@@ -50,29 +50,35 @@ class Star:
     # dimensions ----------------------------------------------------------
     @cached_property
     def dim_state(self) -> DataFrame:
-        return D.dim_state(self.price).persist()
+        return self._keep("dim_state", D.dim_state(self.price))
 
     @cached_property
     def dim_pricesector(self) -> DataFrame:
-        return D.dim_pricesector(self.price).persist()
+        return self._keep("dim_pricesector", D.dim_pricesector(self.price))
 
     @cached_property
     def dim_gensector(self) -> DataFrame:
-        return D.dim_gensector(self.gen).persist()
+        return self._keep("dim_gensector", D.dim_gensector(self.gen))
 
     @cached_property
     def dim_fuel(self) -> DataFrame:
-        return D.dim_fuel(self.gen).persist()
+        return self._keep("dim_fuel", D.dim_fuel(self.gen))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return D.dim_date(self.price).persist()
+        return self._keep("dim_date", D.dim_date(self.price))
 
     @cached_property
     def small(self) -> dict:
         """Which dimensions were counted and may be broadcast."""
         return {}
 
+    def _keep(self, name: str, dim: DataFrame) -> DataFrame:
+        known = D.is_counted_small(dim)
+        if known is not None:
+            self.small[name] = known
+        return dim.persist()
+
     def is_small(self, name: str) -> bool:
         if name not in self.small:
             self.small[name] = is_small(getattr(self, name))
@@ -81,47 +87,68 @@ class Star:
     # key maps used by the fact transforms -------------------------------
     @cached_property
     def state_by_code(self) -> KeyMap:
-        return KeyMap(self.dim_state, "state_short", "state_id")
+        return KeyMap(self.dim_state, "state_short", "state_id", self.is_small("dim_state"))
 
     @cached_property
     def state_by_name(self) -> KeyMap:
-        return KeyMap(self.dim_state, "state_long", "state_id")
+        return KeyMap(self.dim_state, "state_long", "state_id", self.is_small("dim_state"))
 
     @cached_property
     def fuel_by_code(self) -> KeyMap:
-        return KeyMap(self.dim_fuel, "fuel_short", "fuel_id")
+        return KeyMap(self.dim_fuel, "fuel_short", "fuel_id", self.is_small("dim_fuel"))
 
     @cached_property
     def price_sector_by_name(self) -> KeyMap:
-        return KeyMap(self.dim_pricesector, "sector_name", "sector_id")
+        return KeyMap(self.dim_pricesector, "sector_name", "sector_id", self.is_small("dim_pricesector"))
 
     @cached_property
     def gen_sector_by_name(self) -> KeyMap:
-        return KeyMap(self.dim_gensector, "sector_name", "sector_id")
+        return KeyMap(self.dim_gensector, "sector_name", "sector_id", self.is_small("dim_gensector"))
 
     # facts without surrogate ids ---------------------------------------
     @property
     def fact_gen(self) -> DataFrame:
+        if self._keyed is not None:
+            return self._keyed["fact_gen"].drop("gen_id")
         return T.fact_gen(self.gen, self.state_by_name, self.fuel_by_code, self.gen_sector_by_name)
 
     @property
     def fact_prices(self) -> DataFrame:
+        if self._keyed is not None:
+            return self._keyed["fact_prices"].drop("price_id")
         return T.fact_prices(self.price, self.state_by_code, self.price_sector_by_name)
 
     @property
     def fact_fuel_prices(self) -> DataFrame:
+        if self._keyed is not None:
+            return self._keyed["fact_fuel_prices"].drop("fuel_price_id")
         return T.fact_fuel_prices(self.gas, self.state_by_code, self.fuel_by_code)
 
     # facts with surrogate ids ------------------------------------------
+    _keyed = None
+
     def fact_gen_keyed(self) -> DataFrame:
+        if self._keyed is not None:
+            return self._keyed["fact_gen"]
         return T.with_surrogate_id(self.fact_gen, T.GEN_GRAIN, "gen_id")
 
     def fact_prices_keyed(self) -> DataFrame:
+        if self._keyed is not None:
+            return self._keyed["fact_prices"]
         return T.with_surrogate_id(self.fact_prices, T.PRICE_GRAIN, "price_id")
 
     def fact_fuel_prices_keyed(self) -> DataFrame:
+        if self._keyed is not None:
+            return self._keyed["fact_fuel_prices"]
         return T.with_surrogate_id(self.fact_fuel_prices, T.GAS_GRAIN, "fuel_price_id")
 
+    def freeze(self) -> "Star":
+        """Number the three facts once (their sorted rows are checkpointed), so that
+        gates and writes read the same rows instead of recomputing them."""
+        self._keyed = {"fact_gen": self.fact_gen_keyed(), "fact_prices": self.fact_prices_keyed(),
+                       "fact_fuel_prices": self.fact_fuel_prices_keyed()}
+        return self
+
     def tables(self, keyed: bool = True) -> dict[str, DataFrame]:
         """All eight star tables by name."""
         facts = ({"fact_gen": self.fact_gen_keyed(), "fact_prices": self.fact_prices_keyed(),
