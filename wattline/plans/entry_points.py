@@ -20,7 +20,8 @@ from wattline.plans import warehouse as W
 from wattline.plans.star import Star
 from wattline.session import new_work_folder
 from wattline.sources import pages as P
-from wattline.sources.feeds import RawFeeds
+from wattline.sources.feeds import RawFeeds, table_path
+from wattline.streaming import deliveries as S
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -330,3 +331,21 @@ def revision_report(spark: SparkSession, folder: str) -> DataFrame:
     accepted = M.accepted_updates(M.GEN, RawFeeds(spark, folder).gen_updates, star)
     merged = M.merge(M.GEN, star.fact_gen, M.winners(M.GEN, accepted))
     return M.revisions(M.GEN, star.fact_gen, merged, star)
+
+
+# streaming ------------------------------------------------------------------
+
+def stream_gen_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the generation deliveries into a merged fact and return the stored result."""
+    job = S.run_merge_stream(spark, M.GEN, _star(spark, folder), table_path(folder, "gen_updates"),
+                             new_work_folder(spark, "stream-gen"))
+    return job.result()
+
+
+def stream_price_month_avg(spark: SparkSession, folder: str) -> DataFrame:
+    return S.run_price_month_avg(spark, _star(spark, folder), table_path(folder, "price_updates"),
+                                 new_work_folder(spark, "stream-price"))
+
+
+def stream_slice_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return S.run_slice_progress(spark, table_path(folder, "feed_pages"), new_work_folder(spark, "stream-pages"))
