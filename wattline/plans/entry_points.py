@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import analyses as A
+from wattline.operators import approx as X
 from wattline.operators import dimensions as D
 from wattline.operators import facts as T
 from wattline.operators import merge as M
 from wattline.operators import quality as Q
+from wattline.operators import trends as R
 from wattline.operators.keys import is_small
 from wattline.plans import jobs as J
 from wattline.plans import warehouse as W
@@ -349,3 +351,69 @@ def stream_price_month_avg(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_slice_progress(spark: SparkSession, folder: str) -> DataFrame:
     return S.run_slice_progress(spark, table_path(folder, "feed_pages"), new_work_folder(spark, "stream-pages"))
+
+
+# further analyses -------------------------------------------------------------
+
+def gen_yoy_by_state_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    return R.gen_yoy_by_state_fuel(_star(spark, folder))
+
+
+def price_rolling_12m(spark: SparkSession, folder: str) -> DataFrame:
+    return R.price_rolling_12m(_star(spark, folder))
+
+
+def gen_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return R.gen_share_by_year(_star(spark, folder))
+
+
+def price_sector_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return R.price_sector_spread(_star(spark, folder))
+
+
+def gen_month_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return R.gen_month_gaps(RawFeeds(spark, folder).gen)
+
+
+def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    xw = D.xwalk_name_to_code(s.price).persist()
+    return R.feed_freshness(Q.feed_area_codes(s, xw, is_small(xw)))
+
+
+def gen_seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return R.gen_seasonal_profile(_star(spark, folder))
+
+
+def price_anomaly_months(spark: SparkSession, folder: str) -> DataFrame:
+    return R.price_anomaly_months(_star(spark, folder))
+
+
+def gas_electric_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return R.gas_electric_correlation(_star(spark, folder))
+
+
+def price_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
+    return R.price_trend_slope(_star(spark, folder))
+
+
+def gen_cube_state_sector_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    return R.gen_cube_state_sector_fuel(_star(spark, folder))
+
+
+def renewable_share_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of renewable fuels (by description) in each area's yearly generation."""
+    s = _star(spark, folder)
+    return R.renewable_share_rank(s, R.renewable_fuels(s))
+
+
+def approx_price_median(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_price_median(_star(spark, folder))
+
+
+def approx_gen_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_gen_quantiles(_star(spark, folder))
+
+
+def approx_distinct_series(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_distinct_series(RawFeeds(spark, folder).gen)
