@@ -14,6 +14,7 @@ from wattline.operators import approx as X
 from wattline.operators import dimensions as D
 from wattline.operators import facts as T
 from wattline.operators import merge as M
+from wattline.operators import models as MD
 from wattline.operators import quality as Q
 from wattline.operators import trends as R
 from wattline.operators.keys import is_small
@@ -417,3 +418,17 @@ def approx_gen_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_series(spark: SparkSession, folder: str) -> DataFrame:
     return X.approx_distinct_series(RawFeeds(spark, folder).gen)
+
+
+# models ------------------------------------------------------------------------
+
+def kmeans_fuel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return MD.kmeans_fuel_mix(_star(spark, folder))
+
+
+def price_forecast_next_month(spark: SparkSession, folder: str) -> DataFrame:
+    return MD.price_forecast_next_month(MD.monthly_price_series(_star(spark, folder)))
+
+
+def gen_withheld_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    return MD.gen_withheld_imputation(RawFeeds(spark, folder).gen)
