@@ -15,15 +15,19 @@ from wattline.operators import sql_text as S
 from wattline.operators.keys import BROADCAST_MAX_ROWS, number_rows
 
 
-def number_members(df: DataFrame, order, id_col: str, id_type: str = "int") -> DataFrame:
+def number_members(df: DataFrame, order, id_col: str, id_type: str = "int",
+                   small: bool | None = None) -> DataFrame:
     """Number dimension members 1..n in ``order``.
 
-    A dimension whose size has been counted and found small is numbered in a
-    single ordered window; a larger one goes through the partitioned
-    numbering, so no task ever holds an unbounded set of members.
+    A dimension whose size has been counted and found small (``small=True``
+    when its source was already counted) is numbered in a single ordered
+    window; a larger one goes through the partitioned numbering, so no task
+    ever holds an unbounded set of members.
     """
     members = df.persist()
-    if members.count() <= BROADCAST_MAX_ROWS:
+    if small is None:
+        small = members.count() <= BROADCAST_MAX_ROWS
+    if small:
         w = Window.orderBy(*order)
         out = members.select(F.row_number().over(w).cast(id_type).alias(id_col), *df.columns)
         out.wl_small = True
@@ -38,38 +42,47 @@ def is_counted_small(df: DataFrame) -> bool | None:
     return getattr(df, "wl_small", None)
 
 
-def dim_state(price: DataFrame) -> DataFrame:
+def _first_code(df: DataFrame, name_col: str, code_col: str, name_out: str, code_out: str) -> DataFrame:
+    """One row per name with the smallest code seen for it.
+
+    Distinct (name, code) pairs are found first with a hash aggregate (string
+    keys, partial aggregation on the map side); the minimum is then taken over
+    those few pairs instead of sorting every input row.
+    """
+    pairs = df.select(F.col(name_col).alias(name_out), F.col(code_col).alias(code_out)).distinct()
+    return pairs.groupBy(name_out).agg(F.min(code_out).alias(code_out))
+
+
+def dim_state(price: DataFrame, small: bool | None = None) -> DataFrame:
     """One member per area name of the price feed, with the smallest code seen for it."""
-    members = (price.groupBy(F.col("state_description").alias("state_long"))
-               .agg(F.min("stateid").alias("state_short")))
+    members = _first_code(price, "state_description", "stateid", "state_long", "state_short")
     return number_members(members.select("state_short", "state_long"),
                           [F.col("state_short").asc_nulls_last(), F.col("state_long").asc_nulls_last()],
-                          "state_id")
+                          "state_id", small=small)
 
 
-def dim_pricesector(price: DataFrame) -> DataFrame:
+def dim_pricesector(price: DataFrame, small: bool | None = None) -> DataFrame:
     """One member per customer-sector name of the price feed."""
     members = price.select(F.col("sector_name")).distinct()
-    return number_members(members, [F.col("sector_name").asc_nulls_last()], "sector_id")
+    return number_members(members, [F.col("sector_name").asc_nulls_last()], "sector_id", small=small)
 
 
-def dim_gensector(gen: DataFrame) -> DataFrame:
+def dim_gensector(gen: DataFrame, small: bool | None = None) -> DataFrame:
     """One member per producer-sector description of the generation feed."""
     members = gen.select(F.col("sector_description").alias("sector_name")).distinct()
-    return number_members(members, [F.col("sector_name").asc_nulls_last()], "sector_id")
+    return number_members(members, [F.col("sector_name").asc_nulls_last()], "sector_id", small=small)
 
 
-def dim_fuel(gen: DataFrame) -> DataFrame:
+def dim_fuel(gen: DataFrame, small: bool | None = None) -> DataFrame:
     """One member per fuel description, with the smallest fuel code seen for it.
 
     Built from every generation row, so a fuel that the fact transform later
     drops is still a member.
     """
-    members = (gen.groupBy(F.col("fuel_type_description").alias("fuel_long"))
-               .agg(F.min("fueltypeid").alias("fuel_short")))
+    members = _first_code(gen, "fuel_type_description", "fueltypeid", "fuel_long", "fuel_short")
     return number_members(members.select("fuel_short", "fuel_long"),
                           [F.col("fuel_short").asc_nulls_last(), F.col("fuel_long").asc_nulls_last()],
-                          "fuel_id")
+                          "fuel_id", small=small)
 
 
 def dim_date(price: DataFrame) -> DataFrame:
@@ -93,16 +106,14 @@ def dim_date(price: DataFrame) -> DataFrame:
 
 def xwalk_name_to_code(price: DataFrame) -> DataFrame:
     """Area name to area code (the smallest code seen for the name)."""
-    return (price.where(F.col("state_description").isNotNull())
-            .groupBy(F.col("state_description").alias("state_long"))
-            .agg(F.min("stateid").alias("state_short")))
+    return _first_code(price.where(F.col("state_description").isNotNull()), "state_description", "stateid",
+                       "state_long", "state_short")
 
 
 def xwalk_code_to_name(price: DataFrame) -> DataFrame:
     """Area code to one area name (the smallest non-NULL name seen for the code)."""
-    return (price.where(F.col("stateid").isNotNull())
-            .groupBy(F.col("stateid").alias("state_short"))
-            .agg(F.min("state_description").alias("state_long")))
+    return _first_code(price.where(F.col("stateid").isNotNull()), "stateid", "state_description",
+                       "state_short", "state_long")
 
 
 def key_maps(state: DataFrame, fuel: DataFrame, price_sector: DataFrame,

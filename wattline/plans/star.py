@@ -48,21 +48,42 @@ class Star:
         return self._gas if self._gas is not None else self.raw.gas
 
     # dimensions ----------------------------------------------------------
+    @cached_property
+    def price_labels(self) -> DataFrame:
+        """Distinct (area name, area code, sector name) of the price feed, counted once:
+        both price dimensions derive from it, and its size bounds theirs."""
+        labels = self.price.select("state_description", "stateid", "sector_name").distinct().persist()
+        self.small["price_labels"] = is_small(labels)
+        return labels
+
     @cached_property
     def dim_state(self) -> DataFrame:
-        return self._keep("dim_state", D.dim_state(self.price))
+        labels = self.price_labels
+        return self._keep("dim_state", D.dim_state(labels, self.small["price_labels"]))
 
     @cached_property
     def dim_pricesector(self) -> DataFrame:
-        return self._keep("dim_pricesector", D.dim_pricesector(self.price))
+        labels = self.price_labels
+        return self._keep("dim_pricesector", D.dim_pricesector(labels, self.small["price_labels"]))
+
+    @cached_property
+    def gen_labels(self) -> DataFrame:
+        """Distinct (sector, fuel description, fuel code) of the generation feed: one
+        scan of the largest table serves both of its dimensions."""
+        labels = (self.gen.select("sector_description", "fuel_type_description", "fueltypeid")
+                  .distinct().persist())
+        self.small["gen_labels"] = is_small(labels)
+        return labels
 
     @cached_property
     def dim_gensector(self) -> DataFrame:
-        return self._keep("dim_gensector", D.dim_gensector(self.gen))
+        labels = self.gen_labels
+        return self._keep("dim_gensector", D.dim_gensector(labels, self.small["gen_labels"]))
 
     @cached_property
     def dim_fuel(self) -> DataFrame:
-        return self._keep("dim_fuel", D.dim_fuel(self.gen))
+        labels = self.gen_labels
+        return self._keep("dim_fuel", D.dim_fuel(labels, self.small["gen_labels"]))
 
     @cached_property
     def dim_date(self) -> DataFrame:
