@@ -58,9 +58,18 @@ def make_star(spark, price=PRICE, gen=GEN, gas=GAS):
                 gas=text_frame(spark, GAS_COLS, gas_rows(gas)))
 
 
-@pytest.fixture(scope="module")
-def star(spark):
-    return make_star(spark)
+@pytest.fixture(scope="module", params=["broadcast", "shuffled"])
+def star(spark, request):
+    s = make_star(spark)
+    if request.param == "shuffled":
+        # Treat every dimension as too large to broadcast: shuffle joins and
+        # partitioned ranking must give the same answers.
+        for name in ("price_labels", "gen_labels"):
+            getattr(s, name)
+        for name in ("dim_state", "dim_fuel", "dim_pricesector", "dim_gensector", "dim_date"):
+            getattr(s, name)
+            s.small[name] = False
+    return s
 
 
 def D(x):

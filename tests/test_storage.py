@@ -91,3 +91,21 @@ def test_number_rows_is_dense_and_ordered(spark):
     ordered = sorted(out, key=lambda r: r.rid)
     keys = [(r.k, (r.j is None, r.j or 0)) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_rank_within_matches_sql_rank(spark):
+    from wattline.operators.keys import rank_within
+    df = spark.range(0, 3000, numPartitions=5).select(
+        (F.col("id") % 4).alias("g"),
+        F.when(F.col("id") % 13 == 0, None).otherwise((F.col("id") * 7) % 50).alias("v"))
+    for nulls_first in (True, False):
+        got = {(r.id_, r.g, r.v, r.rank) for r in rank_within(
+            df.withColumn("id_", F.monotonically_increasing_id()), ["g"], "v", True, nulls_first).collect()}
+        order = F.col("v").desc_nulls_first() if nulls_first else F.col("v").desc_nulls_last()
+        from pyspark.sql import Window
+        want_df = df.withColumn("id_", F.monotonically_increasing_id()).withColumn(
+            "rank", F.rank().over(Window.partitionBy("g").orderBy(order)))
+        want = {(r.id_, r.g, r.v, r.rank) for r in want_df.collect()}
+        assert got == want
+    flat = {(r.v, r.rank) for r in rank_within(df, [], "v", True, True).collect()}
+    assert (None, 1) in flat

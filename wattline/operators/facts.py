@@ -79,7 +79,10 @@ def with_surrogate_id(fact: DataFrame, grain: list[str], id_col: str) -> DataFra
     """
     rest = [c for c in fact.columns if c not in grain]
     order = [F.col(c).asc_nulls_last() for c in grain + rest]
-    return number_rows(fact, order, id_col, "long")
+    # Identical rows are ordered by their position in the input, so that even
+    # a grain holding a large share of all rows can be split across tasks.
+    staged = fact.withColumn("_wl_tie", F.monotonically_increasing_id())
+    return number_rows(staged, order + [F.col("_wl_tie")], id_col, "long").drop("_wl_tie")
 
 
 def clean_gen(gen: DataFrame, name_to_code: DataFrame, small: bool = True) -> DataFrame:

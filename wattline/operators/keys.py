@@ -31,7 +31,7 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str, id_type: str =
     staged = (df.orderBy(*order)
               .withColumn("_wl_mid", F.monotonically_increasing_id())
               .withColumn("_wl_part", F.shiftright("_wl_mid", _ROW_BITS))
-              .withColumn("_wl_pos", F.col("_wl_mid") - F.shiftleft(F.col("_wl_part"), _ROW_BITS)))
+              .withColumn("_wl_seq", F.col("_wl_mid") - F.shiftleft(F.col("_wl_part"), _ROW_BITS)))
     if checkpoint:
         work_root(spark)
         staged = staged.checkpoint(eager=True)
@@ -39,11 +39,37 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str, id_type: str =
     before = Window.orderBy("_wl_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_wl_part", F.coalesce(F.sum("_wl_n").over(before), F.lit(0)).alias("_wl_off"))
     out = (staged.join(F.broadcast(offsets), "_wl_part")
-           .withColumn(id_col, (F.col("_wl_off") + F.col("_wl_pos") + 1).cast(id_type))
-           .drop("_wl_mid", "_wl_part", "_wl_pos", "_wl_off"))
+           .withColumn(id_col, (F.col("_wl_off") + F.col("_wl_seq") + 1).cast(id_type))
+           .drop("_wl_mid", "_wl_part", "_wl_seq", "_wl_off"))
     return out.select(id_col, *[c for c in df.columns])
 
 
+def rank_within(df: DataFrame, groups: list[str], value: str, descending: bool = True,
+                nulls_first: bool = False, rank_col: str = "rank") -> DataFrame:
+    """SQL ``RANK()`` over ``value`` within ``groups``, without moving a group to one task.
+
+    Rows are numbered in (groups, value) order with ``number_rows``; a row's
+    rank is the first position of its value minus the first position of its
+    group, plus one, so ties share a rank and the next rank skips.
+    """
+    v = F.col(value)
+    v_order = (v.desc_nulls_first() if nulls_first else v.desc_nulls_last()) if descending else \
+        (v.asc_nulls_first() if nulls_first else v.asc_nulls_last())
+    numbered = number_rows(df, [F.col(g).asc_nulls_last() for g in groups] + [v_order], "_wl_rankpos")
+    first_of_value = numbered.groupBy(*groups, value).agg(F.min("_wl_rankpos").alias("_wl_vpos"))
+    first_of_group = numbered.groupBy(*groups).agg(F.min("_wl_rankpos").alias("_wl_gpos"))
+    keys = groups + [value]
+    out = numbered.alias("n").join(first_of_value.alias("v"),
+                                   [F.col(f"n.{k}").eqNullSafe(F.col(f"v.{k}")) for k in keys])
+    if groups:
+        out = out.join(first_of_group.alias("g"), [F.col(f"n.{k}").eqNullSafe(F.col(f"g.{k}")) for k in groups])
+        base = F.col("g._wl_gpos")
+    else:
+        base = F.lit(1)
+    return out.select(*[F.col(f"n.{c}") for c in df.columns],
+                      (F.col("v._wl_vpos") - base + 1).alias(rank_col))
+
+
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Count a (persisted) side to prove it can be broadcast."""
     return df.count() <= max_rows

@@ -16,7 +16,7 @@ from wattline.functions import (date_id_to_month_index, exact_mean, measure_text
                                 percent_of, period_to_month_index, round_to, rounded_mean,
                                 valid_period)
 from wattline.operators.analyses import _gen_with
-from wattline.operators.keys import dim_join, is_small
+from wattline.operators.keys import dim_join, is_small, rank_within
 
 
 def _prices_with(star, sector=True, date=False, non_null=False) -> DataFrame:
@@ -219,9 +219,15 @@ def renewable_share_rank(star, fuels, exclude_fuels=("ALL",)) -> DataFrame:
         F.sum("generation").alias("total_gen"))
     share = percent_of("chosen_gen", "total_gen")
     ranked = per.withColumn("share_pct", share)
-    w = Window.partitionBy("year").orderBy(F.col("share_pct").desc_nulls_last())
+    if star.is_small("dim_state"):
+        # Each year holds at most one row per area member, counted small.
+        w = Window.partitionBy("year").orderBy(F.col("share_pct").desc_nulls_last())
+        ranked = ranked.withColumn("share_rank", F.rank().over(w))
+    else:
+        ranked = rank_within(ranked, ["year"], "share_pct", descending=True, nulls_first=False,
+                             rank_col="share_rank")
     return ranked.select("year", "state_short",
                          F.col("chosen_gen").cast("decimal(22,2)").alias("chosen_gen"),
                          F.col("total_gen").cast("decimal(22,2)").alias("total_gen"),
-                         "share_pct", F.rank().over(w).cast("int").alias("share_rank"))
+                         "share_pct", F.col("share_rank").cast("int").alias("share_rank"))
 
