@@ -199,3 +199,12 @@ def test_zero_area_total_gives_null_share(spark):
     s = make_star(spark, gen=gen)
     tx = [r for r in rows(A.generation_mix(s)) if r[0] == "TX"]
     assert all(r[3] == D("0.00") and r[4] is None for r in tx)
+
+
+def test_mix_totals_with_an_unknown_fuel(spark):
+    # one generation row whose fuel code has no dimension member (a second code for "solar")
+    s = make_star(spark, gen=GEN + ["2020-01,CA,California,1,Electric Utility,SUX,solar,100"])
+    one = {r[1]: r[3] for r in rows(A.state_generation_mix(s, "CA"))}
+    assert one["natural gas"] == D("33.33")          # the area total leaves the unmatched row out
+    every = {(r[0], r[1]): r[3] for r in rows(A.generation_mix(s))}
+    assert every[("CA", "natural gas")] == D("700.00")  # the area total counts it

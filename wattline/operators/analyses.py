@@ -90,9 +90,13 @@ def high_price_states(star, threshold=15) -> DataFrame:
             .orderBy(F.col("avg_price").desc_nulls_first(), "state_short"))
 
 
-def _mix(star, exclude_fuels, state=None) -> DataFrame:
-    """Per (area, fuel): generation sum and the area's total over all its rows."""
-    rows = _gen_with(star, fuel_how="left")
+def _mix(star, exclude_fuels, state=None, unmatched_in_total=True) -> DataFrame:
+    """Per (area, fuel): generation sum and the area's total.
+
+    With ``unmatched_in_total`` the total also counts rows whose fuel has no
+    dimension member; otherwise it covers only the fuels listed.
+    """
+    rows = _gen_with(star, fuel_how="left" if unmatched_in_total else "inner")
     if state is not None:
         rows = rows.where(F.col("state_short") == state)
     rows = rows.where(not_in_keep_null("fuel_short", exclude_fuels))
@@ -119,7 +123,8 @@ def state_generation_mix(star, state: str | None = "CA", exclude_fuels=()) -> Da
 
     ``state=None`` picks the smallest area code that has generation rows.
     """
-    mix = _mix(star, exclude_fuels, first_generating_area(star) if state is None else state)
+    mix = _mix(star, exclude_fuels, first_generating_area(star) if state is None else state,
+               unmatched_in_total=False)
     return mix.select("state_short", "fuel_long",
                       F.col("fuel_gen").cast("decimal(22,2)").alias("total_gen"),
                       percent_of("fuel_gen", "state_gen").alias("percent_gen"))
@@ -258,7 +263,7 @@ HAVING {S.units('sum(f.price_per_kwh)', 4)} > 15 * 10000 * count(f.price_per_kwh
 _MIX_SQL = """
 parts AS (
   SELECT s.state_short, d.fuel_long, d.fuel_id IS NOT NULL AS matched, sum(f.generation) AS fuel_gen
-  FROM fact_gen f JOIN dim_state s USING (state_id) LEFT JOIN dim_fuel d USING (fuel_id)
+  FROM fact_gen f JOIN dim_state s USING (state_id) {fuel_join} dim_fuel d USING (fuel_id)
   WHERE {state_filter}
   GROUP BY s.state_short, d.fuel_long, d.fuel_id IS NOT NULL
 ),
@@ -273,7 +278,7 @@ FIRST_GENERATING_AREA_SQL = _FIRST_AREA_SQL.format(join="", where="")
 FIRST_NG_AREA_SQL = _FIRST_AREA_SQL.format(join=" JOIN dim_fuel d2 USING (fuel_id)", where="WHERE d2.fuel_short = 'NG'")
 
 STATE_GENERATION_MIX_SQL = S.star_sql(", " + _MIX_SQL.format(
-    state_filter=f"s.state_short = {FIRST_GENERATING_AREA_SQL}") + f"""
+    state_filter=f"s.state_short = {FIRST_GENERATING_AREA_SQL}", fuel_join="JOIN") + f"""
 SELECT state_short, fuel_long, fuel_gen::DECIMAL(22,2) AS total_gen,
        {S.percent('fuel_gen', 'state_gen')} AS percent_gen
 FROM mix WHERE matched
@@ -289,7 +294,7 @@ SELECT state_short, avg_price FROM per_state, nat
 WHERE {S.units('avg_price', 2)} * n_all * 100 > s_all
 """)
 
-GENERATION_MIX_SQL = S.star_sql(", " + _MIX_SQL.format(state_filter="TRUE") + f"""
+GENERATION_MIX_SQL = S.star_sql(", " + _MIX_SQL.format(state_filter="TRUE", fuel_join="LEFT JOIN") + f"""
 SELECT state_short, fuel_long, fuel_gen::DECIMAL(22,2) AS fuel_gen, state_gen::DECIMAL(22,2) AS state_gen,
        {S.percent('fuel_gen', 'state_gen')} AS percentage_gen
 FROM mix WHERE matched
