@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.session import work_root
+from wattline.session import stage
 
 # A dimension or map with at most this many rows is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -33,8 +33,7 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str, id_type: str =
               .withColumn("_wl_part", F.shiftright("_wl_mid", _ROW_BITS))
               .withColumn("_wl_seq", F.col("_wl_mid") - F.shiftleft(F.col("_wl_part"), _ROW_BITS)))
     if checkpoint:
-        work_root(spark)
-        staged = staged.checkpoint(eager=True)
+        staged = stage(staged, "numbered")
     counts = staged.groupBy("_wl_part").agg(F.count(F.lit(1)).alias("_wl_n"))
     before = Window.orderBy("_wl_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_wl_part", F.coalesce(F.sum("_wl_n").over(before), F.lit(0)).alias("_wl_off"))

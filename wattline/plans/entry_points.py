@@ -309,8 +309,7 @@ def _upsert_job(spark: SparkSession, folder: str, spec) -> DataFrame:
     updates = raw.gen_updates if spec is M.GEN else raw.price_updates
     merged, rejected, conflicting = M.upsert(spec, updates, star)
     wh = W.Warehouse(spark, new_work_folder(spark, f"upsert-{spec.feed}"))
-    wh.write_version({"quarantine": rejected, "conflicts": conflicting,
-                      "merged": merged.repartition("date_id")}, partition=False)
+    wh.write_version({"quarantine": rejected, "conflicts": conflicting, "merged": merged}, partition=False)
     return wh.read("merged")
 
 

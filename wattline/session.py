@@ -60,3 +60,16 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     root = work_root(spark)
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}") if "://" not in root \
         else f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, purpose: str = "stage"):
+    """Write ``df`` as Parquet to a fresh folder in the shared work root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but with a columnar file
+    format, and the rows read back are exactly those written, so later
+    actions see one fixed result even if executors are lost.
+    """
+    spark = df.sparkSession
+    path = new_work_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
