@@ -280,3 +280,121 @@ def feed_coverage(star, name_to_code: DataFrame, small: bool = True) -> DataFram
         *[F.count_if((F.col("feed") == f) & F.col("period").isNotNull()).cast("long").alias(f"{n}_months")
           for f, n in (("price", "price"), ("generation", "gen"), ("gas", "gas"))])
     return counts.select("area", "price_months", "gen_months", "gas_months")
+
+
+# Reference SQL (DuckDB, over the raw feed views) stating what the checks return.
+
+def _reference_sql():
+    from wattline.operators import sql_text as S
+    from wattline.operators.facts import CLEAN_FUEL_PRICES_SQL, CLEAN_GEN_SQL, CLEAN_PRICES_SQL
+    from wattline.operators.rules import EXCLUDED_GEN_AREAS, EXCLUDED_GEN_FUELS
+    missing = S.star_sql("""
+SELECT 'gen_state_id' AS check_name, count_if(state_id IS NULL) AS null_rows FROM fact_gen
+UNION ALL SELECT 'gen_fuel_id', count_if(fuel_id IS NULL) FROM fact_gen
+UNION ALL SELECT 'gen_sector_id', count_if(sector_id IS NULL) FROM fact_gen
+UNION ALL SELECT 'price_state_id', count_if(state_id IS NULL) FROM fact_prices
+UNION ALL SELECT 'price_sector_id', count_if(sector_id IS NULL) FROM fact_prices
+UNION ALL SELECT 'gas_state_id', count_if(state_id IS NULL) FROM fact_fuel_prices
+UNION ALL SELECT 'gas_fuel_id', count_if(fuel_id IS NULL) FROM fact_fuel_prices
+""").strip()
+    missing = f"SELECT check_name, null_rows, null_rows > 0 AS failed FROM ({missing})"
+    counts = f"""
+SELECT 'gen_stateShort' AS check_name, count_if(stateShort IS NULL) AS unmapped FROM ({CLEAN_GEN_SQL})
+UNION ALL SELECT 'gen_fuelShort', count_if(fuelShort IS NULL) FROM ({CLEAN_GEN_SQL})
+UNION ALL SELECT 'price_stateShort', count_if(stateShort IS NULL) FROM ({CLEAN_PRICES_SQL})
+UNION ALL SELECT 'price_sectorShort', count_if(sectorShort IS NULL) FROM ({CLEAN_PRICES_SQL})
+UNION ALL SELECT 'fuel_stateShort', count_if(stateShort IS NULL) FROM ({CLEAN_FUEL_PRICES_SQL})
+UNION ALL SELECT 'fuel_fuelShort', count_if(fuelShort IS NULL) FROM ({CLEAN_FUEL_PRICES_SQL})
+"""
+    duplicates = S.star_sql("""
+SELECT date_id, state_id, fuel_id, generation, count(*) - 1 AS extra_rows
+FROM fact_gen GROUP BY date_id, state_id, fuel_id, generation HAVING count(*) > 1
+""")
+    checks = [("dim_date", ["date_id"]), ("dim_state", ["state_id"]), ("dim_state", ["state_short"]),
+              ("dim_fuel", ["fuel_id"]), ("dim_fuel", ["fuel_short"]), ("dim_pricesector", ["sector_id"]),
+              ("dim_gensector", ["sector_id"]), ("fact_gen", ["date_id", "state_id", "fuel_id", "sector_id"]),
+              ("fact_prices", ["date_id", "state_id", "sector_id"]),
+              ("fact_fuel_prices", ["date_id", "state_id", "fuel_id"])]
+    parts = []
+    for table, cols in checks:
+        filled = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+        value = " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+        parts.append(f"SELECT '{table}' AS table_name, '{','.join(cols)}' AS key_columns, {value} AS key_value, "
+                     f"count(*) AS occurrences FROM {table} WHERE {filled} GROUP BY {', '.join(cols)} "
+                     f"HAVING count(*) > 1")
+    unique = S.star_sql("\nUNION ALL\n".join(parts))
+    refs = [("fact_gen", "date_id", "dim_date"), ("fact_gen", "state_id", "dim_state"),
+            ("fact_gen", "sector_id", "dim_gensector"), ("fact_gen", "fuel_id", "dim_fuel"),
+            ("fact_prices", "date_id", "dim_date"), ("fact_prices", "state_id", "dim_state"),
+            ("fact_prices", "sector_id", "dim_pricesector"), ("fact_fuel_prices", "date_id", "dim_date"),
+            ("fact_fuel_prices", "state_id", "dim_state"), ("fact_fuel_prices", "fuel_id", "dim_fuel")]
+    fk = S.star_sql("\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, f.{c} AS value, count(*) AS rows FROM {t} f "
+        f"WHERE f.{c} IS NOT NULL AND f.{c} NOT IN (SELECT {c} FROM {d} WHERE {c} IS NOT NULL) GROUP BY f.{c}"
+        for t, c, d in refs))
+    nn_parts = []
+    for table, cols in NOT_NULL_COLUMNS.items():
+        for c in cols:
+            nn_parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count_if({c} IS NULL) AS "
+                            f"null_rows FROM {table}")
+    not_null = S.star_sql("SELECT * FROM (" + "\nUNION ALL\n".join(nn_parts) + ") WHERE null_rows > 0")
+    unmapped = S.star_sql(f""",
+g AS (
+  SELECT x.state_description, x.fueltypeid, x.sector_description, s.id AS state_id, f.id AS fuel_id, c.id AS sector_id
+  FROM gen_feed x
+  LEFT JOIN state_by_name s ON x.state_description = s.k
+  LEFT JOIN fuel_by_code f ON x.fueltypeid = f.k
+  LEFT JOIN gsec_by_name c ON x.sector_description = c.k
+  WHERE {S.not_listed('x.state_description', EXCLUDED_GEN_AREAS)}
+    AND {S.not_listed('x.fuel_type_description', EXCLUDED_GEN_FUELS)}
+),
+p AS (
+  SELECT x.stateid, x.sector_name, s.id AS state_id, c.id AS sector_id FROM price_feed x
+  LEFT JOIN state_by_code s ON x.stateid = s.k LEFT JOIN psec_by_name c ON x.sector_name = c.k
+),
+a AS (
+  SELECT substr(x.duoarea, 2) AS area_code, x.product_name, s.id AS state_id, f.id AS fuel_id FROM gas_feed x
+  LEFT JOIN state_by_code s ON substr(x.duoarea, 2) = s.k
+  LEFT JOIN fuel_by_code f ON (CASE WHEN x.product_name = 'Natural Gas' THEN 'NG' END) = f.k
+),
+m AS (
+  SELECT 'gen_state' AS lookup, state_description AS source_value FROM g WHERE state_id IS NULL
+  UNION ALL SELECT 'gen_fuel', fueltypeid FROM g WHERE fuel_id IS NULL
+  UNION ALL SELECT 'gen_sector', sector_description FROM g WHERE sector_id IS NULL
+  UNION ALL SELECT 'price_state', stateid FROM p WHERE state_id IS NULL
+  UNION ALL SELECT 'price_sector', sector_name FROM p WHERE sector_id IS NULL
+  UNION ALL SELECT 'gas_state', area_code FROM a WHERE state_id IS NULL
+  UNION ALL SELECT 'gas_fuel', product_name FROM a WHERE fuel_id IS NULL
+)
+SELECT lookup, source_value, count(*) AS rows FROM m GROUP BY lookup, source_value
+""")
+    rollup = f"""
+SELECT location, sectorid, period,
+       sum(CASE WHEN fueltypeid = 'ALL' THEN g END)::DECIMAL(22,2) AS all_fuels,
+       sum(CASE WHEN fueltypeid <> 'ALL' THEN g END)::DECIMAL(22,2) AS sum_fuels,
+       (sum(CASE WHEN fueltypeid = 'ALL' THEN g END) - sum(CASE WHEN fueltypeid <> 'ALL' THEN g END))::DECIMAL(23,2)
+         AS diff
+FROM (SELECT location, sectorid, period, fueltypeid, {S.typed('generation', 12, 2)} AS g FROM gen_feed)
+GROUP BY location, sectorid, period
+HAVING count_if(fueltypeid = 'ALL') > 0
+"""
+    coverage = """
+WITH x AS (SELECT state_description AS k, min(stateid) AS code FROM price_feed
+           WHERE state_description IS NOT NULL GROUP BY state_description),
+r AS (
+  SELECT 'price' AS feed, stateid AS area, period FROM price_feed
+  UNION ALL SELECT 'generation', coalesce(x.code, g.location), g.period FROM gen_feed g
+            LEFT JOIN x ON g.state_description = x.k
+  UNION ALL SELECT 'gas', substr(duoarea, 2), period FROM gas_feed
+)
+SELECT area,
+       count(DISTINCT CASE WHEN feed = 'price' THEN period END) AS price_months,
+       count(DISTINCT CASE WHEN feed = 'generation' THEN period END) AS gen_months,
+       count(DISTINCT CASE WHEN feed = 'gas' THEN period END) AS gas_months
+FROM r GROUP BY area
+"""
+    return missing, counts, duplicates, unique, fk, not_null, unmapped, rollup, coverage
+
+
+(MISSING_IDS_SQL, UNMAPPED_COUNTS_SQL, DUPLICATE_GEN_ROWS_SQL, UNIQUE_KEYS_SQL, FOREIGN_KEYS_SQL,
+ NOT_NULL_SQL, UNMAPPED_VALUES_SQL, ROLLUP_CONSISTENCY_SQL, FEED_COVERAGE_SQL) = _reference_sql()
