@@ -231,3 +231,101 @@ def renewable_share_rank(star, fuels, exclude_fuels=("ALL",)) -> DataFrame:
                          F.col("total_gen").cast("decimal(22,2)").alias("total_gen"),
                          "share_pct", F.col("share_rank").cast("int").alias("share_rank"))
 
+
+
+# Reference SQL (DuckDB, over the raw feed views) stating what the analyses return.
+
+def _reference_sql():
+    from wattline.operators import sql_text as S
+    gen_rows = """
+gr AS (SELECT s.state_short, d.fuel_short, c.sector_name, t.year, t.month, f.date_id, f.generation
+       FROM fact_gen f JOIN dim_state s USING (state_id) JOIN dim_fuel d USING (fuel_id)
+       JOIN dim_gensector c USING (sector_id) JOIN dim_date t USING (date_id))"""
+    gen_rows_no_sector = """
+gr AS (SELECT s.state_short, d.fuel_short, t.year, t.month, f.date_id, f.generation
+       FROM fact_gen f JOIN dim_state s USING (state_id) JOIN dim_fuel d USING (fuel_id)
+       JOIN dim_date t USING (date_id))"""
+    not_all = S.not_listed("fuel_short", ["ALL"])
+    yoy = S.star_sql(f""",{gen_rows_no_sector},
+y AS (SELECT state_short, fuel_short, year, sum(generation) AS total_gen FROM gr WHERE {not_all}
+      GROUP BY state_short, fuel_short, year)
+SELECT a.state_short, a.fuel_short, a.year, a.total_gen::DECIMAL(22,2) AS total_gen,
+       b.total_gen::DECIMAL(22,2) AS prev_gen, (a.total_gen - b.total_gen)::DECIMAL(23,2) AS change,
+       {S.percent('(a.total_gen - b.total_gen)', 'b.total_gen')} AS change_pct
+FROM y a LEFT JOIN y b ON a.state_short = b.state_short AND a.fuel_short = b.fuel_short AND b.year = a.year - 1
+""")
+    rolling = S.star_sql(f""",
+m AS (SELECT s.state_short, c.sector_name, f.date_id, (f.date_id // 100) * 12 + f.date_id % 100 - 1 AS t,
+             sum(f.price_per_kwh) AS s, count(f.price_per_kwh) AS c
+      FROM fact_prices f JOIN dim_state s USING (state_id) JOIN dim_pricesector c USING (sector_id)
+      GROUP BY s.state_short, c.sector_name, f.date_id)
+SELECT state_short, sector_name, date_id,
+       {S.round_div(S.units('sum(s) OVER w', 4), 'sum(c) OVER w * 10000', 4, 14)} AS avg_12m,
+       (sum(CASE WHEN c > 0 THEN 1 ELSE 0 END) OVER w)::INT AS months_used
+FROM m
+WINDOW w AS (PARTITION BY state_short, sector_name ORDER BY t RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+""")
+    share = S.star_sql(f""",{gen_rows},
+p AS (SELECT state_short, year, fuel_short, sum(generation) AS fuel_gen FROM gr WHERE {not_all}
+      GROUP BY state_short, year, fuel_short)
+SELECT state_short, year, fuel_short, fuel_gen::DECIMAL(22,2) AS fuel_gen,
+       (sum(fuel_gen) OVER (PARTITION BY state_short, year))::DECIMAL(22,2) AS year_gen,
+       {S.percent('fuel_gen', 'sum(fuel_gen) OVER (PARTITION BY state_short, year)')} AS share_pct
+FROM p
+""")
+    hi = S.round_div(S.units("sum(CASE WHEN c.sector_name = 'residential' THEN f.price_per_kwh END)", 4),
+                     "count(CASE WHEN c.sector_name = 'residential' THEN f.price_per_kwh END) * 10000", 4, 14)
+    lo = S.round_div(S.units("sum(CASE WHEN c.sector_name = 'industrial' THEN f.price_per_kwh END)", 4),
+                     "count(CASE WHEN c.sector_name = 'industrial' THEN f.price_per_kwh END) * 10000", 4, 14)
+    spread = S.star_sql(f""",
+m AS (SELECT s.state_short, f.date_id, {hi} AS high_price, {lo} AS low_price
+      FROM fact_prices f JOIN dim_state s USING (state_id) JOIN dim_pricesector c USING (sector_id)
+      WHERE c.sector_name IN ('residential', 'industrial')
+      GROUP BY s.state_short, f.date_id)
+SELECT state_short, date_id, high_price, low_price, (high_price - low_price)::DECIMAL(15,4) AS spread,
+       {S.round_div(S.units('high_price', 4), S.units('low_price', 4), 4, 18)} AS ratio
+FROM m WHERE high_price IS NOT NULL AND low_price IS NOT NULL
+""")
+    gaps = """
+SELECT location, sectorid, fueltypeid, min(period) AS first_period, max(period) AS last_period,
+       ((substr(max(period), 1, 4)::INT * 12 + substr(max(period), 6, 2)::INT)
+        - (substr(min(period), 1, 4)::INT * 12 + substr(min(period), 6, 2)::INT) + 1)::INT AS expected,
+       count(DISTINCT period)::INT AS present,
+       ((substr(max(period), 1, 4)::INT * 12 + substr(max(period), 6, 2)::INT)
+        - (substr(min(period), 1, 4)::INT * 12 + substr(min(period), 6, 2)::INT) + 1
+        - count(DISTINCT period))::INT AS missing
+FROM gen_feed WHERE regexp_full_match(period, '[0-9]{4}-(0[1-9]|1[0-2])')
+GROUP BY location, sectorid, fueltypeid
+"""
+    seasonal = S.star_sql(f""",{gen_rows_no_sector},
+m AS (SELECT state_short, fuel_short, date_id, month, sum(generation) AS month_total FROM gr WHERE {not_all}
+      GROUP BY state_short, fuel_short, date_id, month)
+SELECT state_short, fuel_short, month, {S.mean('month_total', 2, 2, 22)} AS avg_gen,
+       count(month_total)::INT AS years
+FROM m GROUP BY state_short, fuel_short, month
+""")
+    cube = S.star_sql(f""",{gen_rows},
+fine AS (SELECT state_short, sector_name, fuel_short, sum(generation) AS g, count(*) AS n FROM gr
+         WHERE {not_all} GROUP BY state_short, sector_name, fuel_short)
+SELECT state_short, sector_name, fuel_short,
+       grouping(state_short) = 0 AS by_state, grouping(sector_name) = 0 AS by_sector,
+       grouping(fuel_short) = 0 AS by_fuel, sum(g)::DECIMAL(22,2) AS total_gen, sum(n)::BIGINT AS rows
+FROM fine GROUP BY CUBE (state_short, sector_name, fuel_short)
+""")
+    words = " OR ".join(f"lower(fuel_long) LIKE '%{w}%'" for w in RENEWABLE_WORDS)
+    renewable = S.star_sql(f""",{gen_rows_no_sector},
+chosen AS (SELECT DISTINCT fuel_short FROM dim_fuel WHERE fuel_short IS NOT NULL AND ({words})),
+p AS (SELECT year, state_short,
+             sum(CASE WHEN fuel_short IN (SELECT fuel_short FROM chosen) THEN generation END) AS chosen_gen,
+             sum(generation) AS total_gen
+      FROM gr WHERE {not_all} GROUP BY year, state_short),
+q AS (SELECT *, {S.percent('chosen_gen', 'total_gen')} AS share_pct FROM p)
+SELECT year, state_short, chosen_gen::DECIMAL(22,2) AS chosen_gen, total_gen::DECIMAL(22,2) AS total_gen,
+       share_pct, (rank() OVER (PARTITION BY year ORDER BY share_pct DESC NULLS LAST))::INT AS share_rank
+FROM q
+""")
+    return yoy, rolling, share, spread, gaps, seasonal, cube, renewable
+
+
+(GEN_YOY_SQL, PRICE_ROLLING_12M_SQL, GEN_SHARE_BY_YEAR_SQL, PRICE_SECTOR_SPREAD_SQL, GEN_MONTH_GAPS_SQL,
+ GEN_SEASONAL_PROFILE_SQL, GEN_CUBE_SQL, RENEWABLE_SHARE_RANK_SQL) = _reference_sql()
