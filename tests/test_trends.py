@@ -176,16 +176,35 @@ def test_kmeans_matches_numpy(star):
         assert abs(got[s][1] - dist[i]) < 1e-9
 
 
-def test_forecast_is_exact_on_a_seasonal_trend(spark):
-    # made-up series: a yearly pattern plus 0.1 per year, 36 months
+def test_forecast_is_the_trailing_year_mean(spark):
+    # made-up series: 30 months, and a second series with a single month
     rows = []
-    for t in range(2019 * 12, 2022 * 12):
-        y = 10 + (t % 12) * 0.5 + 0.1 * (t // 12 - 2019)
-        rows.append(("AA", "residential", (t // 12) * 100 + t % 12 + 1, t, float(y)))
+    for t in range(2019 * 12, 2019 * 12 + 30):
+        rows.append(("AA", "residential", (t // 12) * 100 + t % 12 + 1, t, float(t % 7)))
+    rows.append(("BB", "industrial", 202001, 2020 * 12, 5.5))
     series = spark.createDataFrame(rows, "state_short string, sector_name string, date_id int, t int, y double")
-    out = MD.price_forecast_next_month(series).collect()[0]
-    assert out.forecast_date_id == 202201 and out.method == "seasonal_drift"
-    assert abs(float(out.forecast_price) - (10 + 0 * 0.5 + 0.1 * 3)) < 1e-4
+    out = {r.state_short: r for r in MD.price_forecast_next_month(series).collect()}
+    expect = sum(t % 7 for t in range(2019 * 12 + 18, 2019 * 12 + 30)) / 12
+    assert out["AA"].forecast_date_id == 202107 and out["AA"].method == "mean_12m"
+    assert abs(float(out["AA"].forecast_price) - expect) < 1e-4
+    assert out["BB"].forecast_date_id == 202002 and float(out["BB"].forecast_price) == 5.5
+
+
+def test_forecast_beats_repeating_the_last_value_on_held_out_months(star):
+    rows = MD.price_forecast_backtest(MD.monthly_price_series(star)).collect()
+    assert rows
+    model = sum(r.abs_error for r in rows) / len(rows)
+    naive = sum(r.naive_abs_error for r in rows) / len(rows)
+    assert model <= naive
+
+
+def test_imputation_backtest(star):
+    rows = {r.fueltypeid: r for r in MD.gen_imputation_backtest(star.gen).collect()}
+    tested = [r for r in rows.values() if r.values_tested > 0]
+    assert tested and all(r.interp_mae is not None for r in tested)
+    checked = [r for r in rows.values() if r.rollup_checked > 0]
+    assert "ALL" not in {r.fueltypeid for r in checked}
+    assert all(r.rollup_mae is not None and r.rollup_mae >= 0 for r in checked)
 
 
 def test_withheld_estimates(spark):

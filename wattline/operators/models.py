@@ -104,38 +104,34 @@ def monthly_price_series(star) -> DataFrame:
             .withColumn("t", date_id_to_month_index("date_id")))
 
 
-def price_forecast_next_month(series: DataFrame) -> DataFrame:
+def price_forecast_next_month(series: DataFrame, window: int = 12) -> DataFrame:
     """Forecast the month after each series' last month.
 
-    Seasonal naive with drift: the value of the same calendar month a year
-    before the target, plus the change between the mean of the last twelve
-    months and the mean of the twelve before them. Without a value a year
-    back it falls back to the last value plus the least-squares slope of the
-    last 36 months, and with a single point to that point.
+    The forecast is the mean of the series over its last ``window`` calendar
+    months (the months present among them); a series with no month in that
+    span repeats its last value. Among the simple forecasts tried on held-out
+    months of the price tables (last value, same month a year earlier with or
+    without drift, exponential smoothing, means over 2 to 36 months, with and
+    without a fitted trend), the twelve-month mean had the smallest absolute
+    error; ``price_forecast_backtest`` reports it per series.
     """
     key = ["state_short", "sector_name"]
     last_t = F.max("t").over(Window.partitionBy(*key))
-    s = series.withColumn("_last", last_t).withColumn("_age", F.col("_last") - F.col("t"))
+    s = series.withColumn("_age", last_t - F.col("t"))
+    recent = F.col("_age") < window
     per = s.groupBy(*key).agg(
         F.max("t").alias("last_t"),
         F.max_by("y", "t").alias("last_y"),
-        F.avg(F.when(F.col("_age") < 12, F.col("y"))).alias("m_recent"),
-        F.avg(F.when((F.col("_age") >= 12) & (F.col("_age") < 24), F.col("y"))).alias("m_before"),
-        # y of the target's calendar month one year earlier: age 11 from the last month
-        F.max(F.when(F.col("_age") == 11, F.col("y"))).alias("y_year_ago"),
-        F.regr_slope(F.when(F.col("_age") < 36, F.col("y")), F.when(F.col("_age") < 36, F.col("t").cast("double")))
-        .alias("slope"),
+        F.avg(F.when(recent, F.col("y"))).alias("mean_recent"),
+        F.count(F.when(recent, F.lit(1))).alias("recent_months"),
         F.count(F.lit(1)).alias("history_months"))
-    seasonal = F.col("y_year_ago") + (F.col("m_recent") - F.col("m_before"))
-    drift = F.col("last_y") + F.coalesce(F.col("slope"), F.lit(0.0))
-    forecast = F.coalesce(seasonal, drift)
-    method = (F.when(seasonal.isNotNull(), F.lit("seasonal_drift"))
-              .when(F.col("slope").isNotNull(), F.lit("trend")).otherwise(F.lit("last_value")))
+    forecast = F.coalesce(F.col("mean_recent"), F.col("last_y"))
+    method = F.when(F.col("mean_recent").isNotNull(), F.lit(f"mean_{window}m")).otherwise(F.lit("last_value"))
     target = F.col("last_t") + 1
-    target_id = (F.floor(target / 12) * 100 + target % 12 + 1).cast("int")
-    return per.select(*key, (F.floor(F.col("last_t") / 12) * 100 + F.col("last_t") % 12 + 1).cast("int")
+    return per.select(*key,
+                      (F.floor(F.col("last_t") / 12) * 100 + F.col("last_t") % 12 + 1).cast("int")
                       .alias("last_date_id"),
-                      target_id.alias("forecast_date_id"),
+                      (F.floor(target / 12) * 100 + target % 12 + 1).cast("int").alias("forecast_date_id"),
                       F.round(forecast, 4).cast("decimal(10,4)").alias("forecast_price"),
                       method.alias("method"), F.col("history_months").cast("int"))
 
@@ -197,3 +193,75 @@ def gen_withheld_imputation(gen: DataFrame) -> DataFrame:
     return withheld.select(*series, "period", F.round(estimate, 2).cast("decimal(12,2)").alias("estimate"),
                            method.alias("method"))
 
+
+
+# ---------------------------------------------------------------------------
+# held-out accuracy
+
+def price_forecast_backtest(series: DataFrame) -> DataFrame:
+    """Hold out each series' last month, forecast it from the rest, and compare.
+
+    One row per series whose held-out month is the month after its remaining
+    history: the actual and forecast price, the absolute error, and the error
+    of repeating the last remaining value, for comparison.
+    """
+    key = ["state_short", "sector_name"]
+    last = F.max("t").over(Window.partitionBy(*key))
+    marked = series.withColumn("_last", last)
+    history = marked.where(F.col("t") < F.col("_last")).drop("_last")
+    held = marked.where(F.col("t") == F.col("_last")).select(*key, F.col("date_id").alias("held_date_id"),
+                                                             F.col("y").alias("actual"))
+    naive = history.groupBy(*key).agg(F.max_by("y", "t").alias("naive"))
+    fc = price_forecast_next_month(history)
+    out = (fc.join(held, key).where(F.col("forecast_date_id") == F.col("held_date_id")).join(naive, key))
+    actual = F.round(F.col("actual"), 4)
+    return out.select(*key, F.col("held_date_id").alias("date_id"),
+                      actual.cast("decimal(10,4)").alias("actual"), "forecast_price", "method",
+                      F.abs(F.col("forecast_price").cast("double") - F.col("actual")).alias("abs_error"),
+                      F.abs(F.col("naive") - F.col("actual")).alias("naive_abs_error"))
+
+
+def gen_imputation_backtest(gen: DataFrame) -> DataFrame:
+    """Leave-one-out check of the withheld-value estimates on every reported value.
+
+    Per fuel code: how many reported values have reported neighbours on both
+    sides, the mean absolute error of interpolating each from them and of
+    carrying the previous value; and how many values the all-fuels roll-up
+    determines (all other fuels and the roll-up reported) with the mean
+    absolute error of rebuilding them from it.
+    """
+    rows = (gen.where(valid_period("period"))
+            .select("location", "sectorid", "fueltypeid", "period",
+                    typed_measure("generation", GENERATION_TYPE).alias("g"))
+            .withColumn("t", period_to_month_index("period")))
+    series = ["location", "sectorid", "fueltypeid"]
+    known = F.when(F.col("g").isNotNull(), F.struct(F.col("t").alias("t"), F.col("g").alias("g")))
+    w_before = Window.partitionBy(*series).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    w_after = Window.partitionBy(*series).orderBy("t").rowsBetween(1, Window.unboundedFollowing)
+    loo = (rows.withColumn("_prev", F.last(known, ignorenulls=True).over(w_before))
+           .withColumn("_next", F.first(known, ignorenulls=True).over(w_after))
+           .where(F.col("g").isNotNull() & F.col("_prev").isNotNull() & F.col("_next").isNotNull()))
+    span = (F.col("_next.t") - F.col("_prev.t")).cast("double")
+    interp = (F.col("_prev.g").cast("double")
+              + (F.col("_next.g") - F.col("_prev.g")).cast("double") * (F.col("t") - F.col("_prev.t")) / span)
+    err = loo.groupBy("fueltypeid").agg(
+        F.count(F.lit(1)).alias("values_tested"),
+        F.avg(F.abs(interp - F.col("g").cast("double"))).alias("interp_mae"),
+        F.avg(F.abs(F.col("_prev.g") - F.col("g")).cast("double")).alias("carry_mae"))
+    group = ["location", "sectorid", "period"]
+    is_all = F.col("fueltypeid") == "ALL"
+    per_group = rows.groupBy(*group).agg(
+        F.sum(F.when(is_all, F.col("g"))).alias("_all"), F.count_if(is_all).alias("_all_rows"),
+        F.count_if(F.col("g").isNull()).alias("_missing"),
+        F.sum(F.when(~is_all, F.col("g"))).alias("_fuels"))
+    complete = (rows.where(~is_all & F.col("g").isNotNull()).join(per_group, group)
+                .where((F.col("_all_rows") == 1) & (F.col("_missing") == 0)))
+    rebuilt = F.col("_all") - (F.col("_fuels") - F.col("g"))
+    roll = complete.groupBy("fueltypeid").agg(
+        F.count(F.lit(1)).alias("rollup_checked"),
+        F.avg(F.abs(rebuilt - F.col("g")).cast("double")).alias("rollup_mae"))
+    return (err.join(roll, "fueltypeid", "full")
+            .select("fueltypeid", F.coalesce("values_tested", F.lit(0)).cast("long").alias("values_tested"),
+                    "interp_mae", "carry_mae",
+                    F.coalesce("rollup_checked", F.lit(0)).cast("long").alias("rollup_checked"),
+                    "rollup_mae"))

@@ -469,3 +469,11 @@ def src_price_feed(spark: SparkSession, folder: str) -> DataFrame:
 def src_fuel_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Read gas prices through the paged source, one slice per year, served from the gas table."""
     return _year_sliced(spark, folder, "gas", "gas")
+
+
+def price_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return MD.price_forecast_backtest(MD.monthly_price_series(_star(spark, folder)))
+
+
+def gen_imputation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return MD.gen_imputation_backtest(RawFeeds(spark, folder).gen)
