@@ -329,3 +329,24 @@ FROM q
 
 (GEN_YOY_SQL, PRICE_ROLLING_12M_SQL, GEN_SHARE_BY_YEAR_SQL, PRICE_SECTOR_SPREAD_SQL, GEN_MONTH_GAPS_SQL,
  GEN_SEASONAL_PROFILE_SQL, GEN_CUBE_SQL, RENEWABLE_SHARE_RANK_SQL) = _reference_sql()
+
+
+FEED_FRESHNESS_SQL = """
+WITH x AS (SELECT state_description AS k, min(stateid) AS code FROM price_feed
+           WHERE state_description IS NOT NULL GROUP BY state_description),
+r AS (
+  SELECT 'price' AS feed, stateid AS area, period, price AS m FROM price_feed
+  UNION ALL SELECT 'generation', coalesce(x.code, g.location), g.period, g.generation FROM gen_feed g
+            LEFT JOIN x ON g.state_description = x.k
+  UNION ALL SELECT 'gas', substr(duoarea, 2), period, value FROM gas_feed
+),
+v AS (SELECT *, regexp_full_match(coalesce(period, ''), '[0-9]{4}-(0[1-9]|1[0-2])') AS ok,
+             NOT (m IS NULL OR lower(trim(m)) IN ('', 'na', 'n/a', 'nan', 'null')) AS has_value FROM r),
+per_area AS (SELECT feed, area, max(CASE WHEN ok AND has_value THEN period END) AS latest_period
+             FROM v GROUP BY feed, area),
+per_feed AS (SELECT feed, max(period) AS feed_latest FROM v WHERE ok GROUP BY feed)
+SELECT a.feed, a.area, a.latest_period,
+       ((substr(f.feed_latest, 1, 4)::INT * 12 + substr(f.feed_latest, 6, 2)::INT)
+        - (substr(a.latest_period, 1, 4)::INT * 12 + substr(a.latest_period, 6, 2)::INT))::INT AS months_behind
+FROM per_area a LEFT JOIN per_feed f USING (feed)
+"""
