@@ -32,11 +32,12 @@ import urllib.error
 import urllib.parse
 import urllib.request
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from wattline.operators.keys import number_rows
 from wattline.sources.feeds import GAS_COLUMNS, GEN_COLUMNS, PRICE_COLUMNS
 
 # Service routes, measures and record keys of the three feeds (key: feed column it fills).
@@ -317,10 +318,14 @@ def write_replay(records: DataFrame, root: str, slice_col, page_length: int, key
     """
     cols = list(keys.values())
     framed = records.withColumn("_slice", slice_col)
-    w = Window.partitionBy("_slice").orderBy(*[F.col(c).desc_nulls_last() if c == "period" else F.col(c)
-                                              for c in cols])
-    numbered = (framed.withColumn("_rn", F.row_number().over(w) - 1)
-                .withColumn("_total", F.count(F.lit(1)).over(Window.partitionBy("_slice"))))
+    # Positions within a slice come from one global numbering (no slice is
+    # ever held by a single task): position minus the slice's first position.
+    order = [F.col("_slice").asc_nulls_last(), F.col("period").desc_nulls_last()] + \
+        [F.col(c).asc_nulls_last() for c in cols if c != "period"]
+    numbered = number_rows(framed, order, "_pos")
+    firsts = numbered.groupBy("_slice").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_total"))
+    numbered = (numbered.join(firsts, "_slice")
+                .withColumn("_rn", F.col("_pos") - F.col("_first")))
     rec = F.struct(*[F.col(c).alias(k) for k, c in keys.items()])
     pages = (numbered.withColumn("page_offset", (F.floor(F.col("_rn") / page_length) * page_length).cast("int"))
              .groupBy("_slice", "page_offset")
