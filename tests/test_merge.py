@@ -234,3 +234,13 @@ def test_stream_equals_batch_after_restart(spark, case, scratch, feed):
     rejected = job.quarantined().count()
     assert rejected == Q.quarantine_reason(feed, raw.price_updates if feed == "price" else raw.gen_updates,
                                            star).where("reason IS NOT NULL").count()
+
+
+def test_applying_deliveries_twice_changes_nothing(case):
+    folder, raw, star, *_ = case
+    accepted = M.accepted_updates(M.GEN, raw.gen_updates, star)
+    won = M.winners(M.GEN, accepted)
+    once = M.merge(M.GEN, star.fact_gen, won)
+    stored = once.select(*M.GEN.grain, "generation")
+    twice = M.merge(M.GEN, stored, won)
+    assert {tuple(r) for r in once.collect()} == {tuple(r) for r in twice.collect()}
