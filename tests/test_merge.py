@@ -244,3 +244,43 @@ def test_applying_deliveries_twice_changes_nothing(case):
     stored = once.select(*M.GEN.grain, "generation")
     twice = M.merge(M.GEN, stored, won)
     assert {tuple(r) for r in once.collect()} == {tuple(r) for r in twice.collect()}
+
+
+def test_winners_on_hand_made_deliveries(spark):
+    """Latest delivery wins, then the largest batch; winners that disagree
+    (also NULL beside a value) flag a conflict; winners that are all NULL agree."""
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from pyspark.sql import types as T
+
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    schema = T.StructType([T.StructField("date_id", T.IntegerType()), T.StructField("state_id", T.IntegerType()),
+                           T.StructField("sector_id", T.IntegerType()),
+                           T.StructField("price_per_kwh", T.DecimalType(10, 4)),
+                           T.StructField("batch_id", T.LongType()), T.StructField("delivered_at", T.TimestampNTZType())])
+    rows = [
+        # grain 1: the later delivery wins over a larger batch delivered earlier
+        (202401, 1, 1, D("10.0000"), 9, t1), (202401, 1, 1, D("11.0000"), 2, t2),
+        # grain 2: same time, the larger batch wins; the smaller batch's value is ignored
+        (202401, 2, 1, D("5.0000"), 3, t2), (202401, 2, 1, D("6.0000"), 4, t2),
+        # grain 3: two rows of the winning batch disagree
+        (202401, 3, 1, D("7.0000"), 5, t2), (202401, 3, 1, D("8.0000"), 5, t2),
+        # grain 4: a NULL beside a value in the winning batch is a disagreement
+        (202401, 4, 1, None, 5, t2), (202401, 4, 1, D("8.0000"), 5, t2),
+        # grain 5: every winning row is NULL, so they agree on NULL
+        (202401, 5, 1, None, 5, t2), (202401, 5, 1, None, 5, t2), (202401, 5, 1, D("1.0000"), 1, t1),
+        # grain 6: an older NULL does not disturb the newer value
+        (202401, 6, 1, None, 1, t1), (202401, 6, 1, D("-2.5000"), 7, t2),
+    ]
+    # grain 7: many deliveries of one grain, the last one wins
+    rows += [(202401, 7, 1, D(i), i, t1) for i in range(1, 500)] + [(202401, 7, 1, D("0.5000"), 1, t2)]
+    got = {r["state_id"]: (r["price_per_kwh"], r["batch_id"], r["conflict"])
+           for r in M.winners(M.PRICE, spark.createDataFrame(rows, schema)).collect()}
+    assert got[1] == (D("11.0000"), 2, False)
+    assert got[2] == (D("6.0000"), 4, False)
+    assert got[3][1:] == (5, True)
+    assert got[4][1:] == (5, True)
+    assert got[5] == (None, 5, False)
+    assert got[6] == (D("-2.5000"), 7, False)
+    assert got[7] == (D("0.5000"), 1, False)
