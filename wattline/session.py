@@ -13,18 +13,28 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffles start with many partitions and are merged at run time to about
+    # this size, so one setting serves a test machine and a large cluster.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "wattline", extra: dict | None = None) -> SparkSession:
-    """Create or fetch a session with the settings the jobs are tuned for."""
+    """Create or fetch a session with the settings the jobs are tuned for.
+
+    ``shuffle_partitions`` is left to the cluster's own setting unless given:
+    on large inputs it should be high (input bytes over the advisory size, or
+    more), since adaptive execution merges small partitions but never splits
+    an aggregate's. Small local runs pass a number near the core count.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
