@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,30 +45,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
-    the context). Only a local-mode session without either gets a private
-    folder of its own; a cluster session without one is an error, because a
-    machine-local folder is not visible to the other executors.
+    This is the context's checkpoint folder, which Spark takes from
+    ``spark.checkpoint.dir`` or from ``setCheckpointDir``. Only a local-mode
+    session without either gets a private folder of its own; a cluster session
+    without one is an error, because a machine-local folder is not visible to
+    the other executors.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="wattline-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if sc.master.split("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            configured = tempfile.mkdtemp(prefix="wattline-")
+        sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the shared work root."""
     root = work_root(spark)
-    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}") if "://" not in root \
-        else f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def stage(df, purpose: str = "stage"):
