@@ -9,6 +9,7 @@ from wattline.llm.decontaminate import find_benchmark_passages
 from wattline.llm.languages import label_languages, train_languages
 from wattline.llm.licenses import index_licenses, scan_licenses
 from wattline.llm.mixing import mix_sources
+from wattline.llm.near_documents import near_documents
 from wattline.llm.near_vectors import near_vectors
 from wattline.llm.shards import shuffle_into_shards
 from wattline.llm.toxicity import score_toxicity, train_toxicity
@@ -81,3 +82,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copies among all embedding vectors, by cosine."""
     return near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return near_documents(read_table(spark, folder, "documents"))
