@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import broadcast
 
 # Settings every job expects; a cluster may override any of them.
 DEFAULT_CONF = {
@@ -79,3 +80,8 @@ def stage(df, purpose: str = "stage"):
     path = new_work_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def with_size_check(small: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``small`` marked for a broadcast join if a count shows that it is small; else any join will do."""
+    return broadcast(small) if small.count() <= max_rows else small
