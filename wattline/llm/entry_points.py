@@ -12,6 +12,7 @@ from wattline.llm.mixing import mix_sources
 from wattline.llm.near_documents import near_documents
 from wattline.llm.near_vectors import near_vectors
 from wattline.llm.shards import shuffle_into_shards
+from wattline.llm.text_model import score_texts
 from wattline.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -87,3 +88,11 @@ def embedding_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_documents(read_table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under models learned from four fifths of them."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", fold("doc_id", 5) == 1)
+    scored = score_texts(docs, docs.where(~F.col("held_out")), keep=["doc_id", "held_out"])
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", F.col("word_score").alias("base_score"),
+                         F.col("model_score").alias("score"))
