@@ -11,6 +11,7 @@ from wattline.llm.licenses import index_licenses, scan_licenses
 from wattline.llm.mixing import mix_sources
 from wattline.llm.near_documents import near_documents
 from wattline.llm.near_vectors import near_vectors
+from wattline.llm.passages import remove_repeated_passages
 from wattline.llm.shards import shuffle_into_shards
 from wattline.llm.text_model import score_texts
 from wattline.llm.toxicity import score_toxicity, train_toxicity
@@ -69,7 +70,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document stands in a mix of all sources whose weights lift the small ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
-    return mix_sources(docs, "source", F.col("size") + 1, F.xxhash64("doc_id"), block_size=1 << 16)
+    return mix_sources(docs, "source", F.col("size") + 1, F.xxhash64("doc_id"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +97,11 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_texts(docs, docs.where(~F.col("held_out")), keep=["doc_id", "held_out"])
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", F.col("word_score").alias("base_score"),
                          F.col("model_score").alias("score"))
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    cut = remove_repeated_passages(read_table(spark, folder, "documents"), keep=["doc_id"])
+    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["first"])
+    return cut.select("doc_id", (F.octet_length("kept_bytes") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))

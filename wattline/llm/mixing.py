@@ -52,7 +52,7 @@ def earliest_deadline_first(shares: Sequence[int]) -> list[tuple[int, int, int]]
 
 
 def mix_sources(rows: DataFrame, source: str, size: Column, order: Column, weights: Mapping[str | None, float] | None = None,
-                tempering: float = 0.8, block_size: int = 1 << 20) -> DataFrame:
+                tempering: float = 0.8, block_size: int | None = None) -> DataFrame:
     """Place blocks of every source in one sequence by target weights.
 
     Adds ``mix_block`` (the source's block), ``mix_round`` (0 for a row's first
@@ -60,7 +60,8 @@ def mix_sources(rows: DataFrame, source: str, size: Column, order: Column, weigh
     a source's target is its text size to the power ``tempering``, which lifts
     small sources. Rows of a NULL source form a source of their own; a source
     without a weight is an error. A block holds ``block_size`` of text, give or
-    take one row; ``order`` is a hash that fixes the order inside a source.
+    take one row: by default as much as the smallest source, at most 1 MB.
+    ``order`` is a hash that fixes the order inside a source.
     """
     names = ("mix_block", "mix_round", "mix_slot")
     rows = rows.drop(*names)
@@ -77,7 +78,8 @@ def mix_sources(rows: DataFrame, source: str, size: Column, order: Column, weigh
     if not totals:
         return rows.select("*", *[F.lit(0).cast("long").alias(n) for n in names])
     shares = whole_shares([(weights[s] if weights is not None else float(n) ** tempering) for s, n in totals])
-    used = [-(-n // block_size) for _, n in totals]
+    block_size = block_size or max(1, min(1 << 20, *[n for _, n in totals]))
+    used = [max(1, -(-n // block_size)) for _, n in totals]
     rounds = max(-(-n // share) for n, share in zip(used, shares, strict=True))
     slots: dict[int, list[int]] = {}
     for s, _, slot in earliest_deadline_first(shares):
@@ -89,7 +91,8 @@ def mix_sources(rows: DataFrame, source: str, size: Column, order: Column, weigh
     placed = (sized.withColumnRenamed("__slice", "__own_slice")
               .withColumn("__before", F.sum("__size").over(W.partitionBy(source, "__own_slice").orderBy("__order").rowsBetween(
                   W.unboundedPreceding, W.currentRow)) - F.col("__size")))
-    placed = placed.join(slices.select("__source", "__slice", "__start"),
+    # At most 512 slices of each of a bounded number of sources.
+    placed = placed.join(F.broadcast(slices.select("__source", "__slice", "__start")),
                          F.col(source).eqNullSafe(F.col("__source")) & (F.col("__own_slice") == F.col("__slice"))).drop("__source")
     placed = placed.join(F.broadcast(plan), F.col(source).cast("string").eqNullSafe(F.col("__source")))
     count = F.size("__slots")

@@ -208,3 +208,20 @@ def near_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     groups = connected_components(links.unionByName(of_copies))
     return (sets.select("id", "n_shingles").join(groups.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id")))
+
+
+def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the near-copies of a document with a smaller key.
+
+    Rows equal in key and text are one document and leave one row. Rows with a
+    NULL key stay.
+    """
+    groups = stage(near_documents(docs, key, text), "groups")
+    copies = groups.where(F.col("component_id") != F.col(key)).select(key).distinct()
+    repeated = groups.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    kept = docs.join(with_size_check(copies), key, "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return kept
+    repeated = with_size_check(repeated)
+    once = kept.join(repeated, key, "left_semi").select(*docs.columns).dropDuplicates([key, text])
+    return kept.join(repeated, key, "left_anti").select(*docs.columns).unionByName(once)

@@ -157,12 +157,14 @@ def add_text_columns(docs: DataFrame, text: str, fields: Sequence[T.StructField]
     """
     names = [f.name for f in fields]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in names]
-    source = docs.select(*[docs[f"`{c}`"] for c in kept], docs[f"`{text}`"].cast("string").alias("__text"))
-    schema = T.StructType([*source.schema.fields[:-1], *fields])
+    columns = [docs[f"`{c}`"] for c in kept]
+    shared = text in kept and docs.schema[text].dataType == T.StringType()
+    source = docs.select(*columns) if shared else docs.select(*columns, docs[f"`{text}`"].cast("string").alias("__text"))
+    place = kept.index(text) if shared else len(kept)
+    schema = T.StructType([*source.schema.fields[:len(kept)], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            new = compute(batch.column(len(kept)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], names=[*kept, *names])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *compute(batch.column(place))], names=[*kept, *names])
 
     return source.mapInArrow(run, schema)
