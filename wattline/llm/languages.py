@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattline.llm.words import LETTERS_AND_DIGITS, LOWER, add_text_columns, find_words, text_chunks
+from wattline.llm.words import LETTERS_AND_DIGITS, LOWER, Words, add_text_columns, find_words, text_chunks
 
 GRAM_BITS = 17
 UNKNOWN = "und"
 MAX_LANGUAGES = 250
+PATH_WORDS = 1_500_000
 
 # Unicode ranges of the scripts told apart: first and last code point.
 SCRIPTS = {
@@ -190,34 +191,44 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", k
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
-    def compute(column: pa.Array) -> list[pa.Array]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], dtype=object)
+    def label(model: LanguageModel, scored: list[tuple[Words, np.ndarray]]) -> tuple[np.ndarray, ...]:
+        """Best language and share for some texts, and their spans: text, language, first and last word."""
         k = len(model.languages)
-        parts, lengths, counts = [np.zeros((0, k), np.float32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for chunk in text_chunks(column) if k else ():
-            words, scores = _score_words(model, chunk.data, chunk.offsets)
-            parts.append(scores)
-            lengths.append(words.ends - words.starts)
-            counts.append(words.counts())
-        length, per_text = np.concatenate(lengths), np.concatenate(counts) if k else np.zeros(len(column), np.int64)
-        offsets = np.r_[0, np.cumsum(per_text)]
-        path = _best_path(np.concatenate(parts), offsets, penalty)
-        owner = np.repeat(np.arange(len(column)), per_text)
-        weight = np.bincount(owner * (k + 1) + path, weights=length, minlength=len(column) * (k + 1)).reshape(-1, k + 1)
-        total = weight.sum(1)
-        best = np.where(total > 0, weight.argmax(1), k)
-        share = weight[np.arange(len(column)), best] / np.maximum(total, 1)
+        length = np.concatenate([w.ends - w.starts for w, _ in scored])
+        per_text = np.concatenate([w.counts() for w, _ in scored])
+        offsets, texts = np.r_[0, np.cumsum(per_text)], len(per_text)
+        path = _best_path(np.concatenate([s for _, s in scored]), offsets, penalty)
+        owner = np.repeat(np.arange(texts), per_text)
+        weight = np.bincount(owner * k + path, weights=length, minlength=texts * k).reshape(-1, k)
+        best, total = weight.argmax(1), weight.sum(1)
         change = np.flatnonzero(np.r_[True, (np.diff(owner) != 0) | (np.diff(path) != 0)][:len(path)])
         last = np.r_[change[1:], len(path)][:len(change)] - 1
-        spans = pa.StructArray.from_arrays([pa.array(names[path[change]], pa.string()),
-                                            pa.array(change - offsets[owner[change]], pa.int32()),
-                                            pa.array(last - offsets[owner[change]], pa.int32())], fields=list(SPAN))
-        where = np.searchsorted(change, offsets).astype(np.int32)
-        return [pa.array(names[best], pa.string()), pa.array(share), pa.ListArray.from_arrays(pa.array(where), spans)]
-
-    labelled = add_text_columns(docs.withColumn("__letter", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))), text, fields, compute,
-                                [*(docs.columns if keep is None else keep), "__letter"])
+        begin = offsets[owner[change]]
+        return (best, weight[np.arange(texts), best] / np.maximum(total, 1), np.diff(np.searchsorted(change, offsets)),
+                path[change], change - begin, last - begin)
+
+    def compute(column: pa.Array) -> list[pa.Array]:
+        model = shared.value
+        names = np.array([*model.languages, UNKNOWN], dtype=object)
+        if not model.languages or not len(column):
+            nothing = np.zeros(len(column), np.int64)
+            done = [(nothing, nothing / 1.0, nothing, *[np.zeros(0, np.int64)] * 3)]
+        else:
+            done, waiting = [], []
+            for chunk in text_chunks(column):
+                waiting.append(_score_words(model, chunk.data, chunk.offsets))
+                # Texts advance together, so the more of them the better, as far as memory allows.
+                if sum(len(s) for _, s in waiting) > PATH_WORDS or chunk.last == len(column):
+                    done.append(label(model, waiting))
+                    waiting = []
+        best, share, spans, language, first, last = (np.concatenate(x) for x in zip(*done, strict=True))
+        entries = pa.StructArray.from_arrays([pa.array(names[language], pa.string()), pa.array(first, pa.int32()),
+                                              pa.array(last, pa.int32())], fields=list(SPAN))
+        where = np.r_[0, np.cumsum(spans)].astype(np.int32)
+        return [pa.array(names[best], pa.string()), pa.array(share), pa.ListArray.from_arrays(pa.array(where), entries)]
+
+    labelled = add_text_columns(docs.withColumn("__letter", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))),
+                                text, fields, compute, [*(docs.columns if keep is None else keep), "__letter"])
     known = F.col("__letter")
     return (labelled.withColumn("lang_pred", F.when(known, F.col("lang_pred")).otherwise(UNKNOWN))
             .withColumn("lang_score", F.when(known, F.col("lang_score")).otherwise(0.0)).drop("__letter"))

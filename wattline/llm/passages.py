@@ -176,7 +176,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         seen = shared.value
         for batch in batches:
             docs, marks = batch.column("doc").to_numpy(), batch.column("mark").to_numpy()
-            for chunk in text_chunks(batch.column("text"), 4 << 20):
+            for chunk in text_chunks(batch.column("text")):
                 first, last, own, anchors, total = _windows(chunk, length)
                 bit = anchors >> np.uint64(64 - MAP_BITS)
                 kept = np.flatnonzero(seen[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)

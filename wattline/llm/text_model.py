@@ -55,7 +55,7 @@ def count_bytes(texts: DataFrame) -> DataFrame:
     """How often each byte follows each three bytes: ``code`` and ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch.column(0), 16 << 20):
+            for chunk in text_chunks(batch.column(0), 4 << 20):
                 codes, n = np.unique(_byte_contexts(chunk)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(n)], names=["code", "n"])
 

@@ -2,7 +2,7 @@
 
 Texts stay in the UTF-8 buffer that Arrow hands over. Words are found with
 byte masks and named by 64-bit fingerprints, so no Python object is made per
-word. A batch is cut into chunks of a few MB between texts to bound memory;
+word. A batch is cut into chunks of about a MB between texts to bound memory;
 a longer text is a chunk of its own and is never cut.
 """
 
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
