@@ -112,7 +112,7 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, size: int = 4, epochs: in
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic",
-                   per_class: int = 3000) -> ToxicityModel:
+                   per_class: int = 2000) -> ToxicityModel:
     """Fit the model on labelled texts: at most ``per_class`` of each label, chosen by a hash of their key.
 
     The sample is bounded, so its texts may be fitted on the driver. Rows
