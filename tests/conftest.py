@@ -19,9 +19,8 @@ from wattline.session import build_session
 def spark():
     session = build_session("local[4]", shuffle_partitions=4)
     # A session without a shared checkpoint folder gets a private one, as tests do.
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="wattline-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 

@@ -1,25 +1,23 @@
-"""The paged-service data source over stored pages: paging, retries, short
-slices, and exact round trips of a table and of a fetch log."""
+"""Reading a slice of the paged service page by page, with a stand-in for the service."""
 
 import json
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from wattline.sources import paged_service as PS
-from wattline.sources import pages as P
-from wattline.sources.feeds import read_table
 
 
-def _page(root, slice_name, offset, total, recs, statuses=None):
-    folder = os.path.join(root, "slice=" + PS._escape(slice_name), f"page_offset={offset}")
-    os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, "part-0.txt"), "w") as fh:
-        fh.write(json.dumps({"response": {"total": str(total), "data": recs}}))
-    if statuses:
-        with open(os.path.join(folder, "_status"), "w") as fh:
-            fh.write(" ".join(str(s) for s in statuses))
+class StandIn:
+    """Made-up service pages by offset; each offset answers its list of statuses first."""
+
+    def __init__(self, pages, statuses=None):
+        self.pages, self.statuses = pages, statuses or {}
+
+    def get(self, slice_name, offset, length, params):
+        waiting = self.statuses.get(offset)
+        if waiting:
+            return waiting.pop(0), None
+        return 200, json.dumps({"response": {"total": "5", "data": self.pages[offset]}})
 
 
 def _rec(i):
@@ -27,58 +25,33 @@ def _rec(i):
             "fueltypeid": "NG", "generation": 1.25 * i}
 
 
-def read(spark, root, slices, **opts):
-    return PS.read_feed(spark, "generation", transport="files", root=root, slices=slices, page_length=2,
-                        retry_wait=0, **opts)
-
-
-def test_pages_until_total_with_retries(spark, scratch):
-    # made-up service pages: total 5 in pages of 2, 2 and 1; the second page fails twice first
-    _page(scratch, "AA:2020", 0, 5, [_rec(1), _rec(2)])
-    _page(scratch, "AA:2020", 2, 5, [_rec(3), _rec(4)], statuses=[503, 500])
-    _page(scratch, "AA:2020", 4, 5, [_rec(5)])
-    rows = read(spark, scratch, ["AA:2020"]).orderBy("period").collect()
-    assert [r.period for r in rows] == [f"2020-{i:02d}" for i in range(1, 6)]
-    assert rows[0].generation == "1.25" and rows[0].state_description == "Área A"
+def read(service):
+    reader = PS.PagedFeedReader({"areas": "AA", "years": "2020"}, None)
+    (name, area, year), = reader._slices()
+    return list(reader._read_slice(service, name, area, year, 2, 0, 0))
 
 
-def test_total_zero_gives_no_rows(spark, scratch):
-    _page(scratch, "BB:2020", 0, 0, [])
-    assert read(spark, scratch, ["BB:2020"]).count() == 0
+PAGES = {0: [_rec(1), _rec(2)], 2: [_rec(3), _rec(4)], 4: [_rec(5)]}
 
 
-def test_short_slice_fails_or_is_skipped(spark, scratch):
-    _page(scratch, "CC:2020", 0, 5, [_rec(1), _rec(2)])
-    _page(scratch, "CC:2020", 2, 5, [])
-    with pytest.raises(Exception, match="ended at 2 of 5"):
-        read(spark, scratch, ["CC:2020"]).collect()
-    assert read(spark, scratch, ["CC:2020"], short_slices="skip").count() == 0
+def test_pages_until_total_with_retries():
+    rows = read(StandIn(PAGES, {2: [503, 500]}))
+    assert [r[0] for r in rows] == [f"2020-{i:02d}" for i in range(1, 6)]
+    assert rows[0][2] == "Área A" and rows[0][7] == "1.25"
 
 
-def test_client_error_and_exhausted_retries_fail(spark, scratch):
-    _page(scratch, "DD:2020", 0, 1, [_rec(1)], statuses=[403])
-    with pytest.raises(Exception, match="HTTP 403"):
-        read(spark, scratch, ["DD:2020"]).collect()
-    _page(scratch, "EE:2020", 0, 1, [_rec(1)], statuses=[502, 502, 502])
-    with pytest.raises(Exception, match="gave up after 3 attempts"):
-        read(spark, scratch, ["EE:2020"]).collect()
+def test_short_slice_fails():
+    with pytest.raises(PS.ServiceError, match="ended at 2 of 5"):
+        read(StandIn({**PAGES, 2: []}))
 
 
-def test_table_round_trip(spark, small_dir, scratch):
-    price = read_table(spark, small_dir, "price_feed")
-    PS.write_replay(price, scratch, F.substring("period", 1, 4), 500, PS.FEEDS["price"]["keys"])
-    years = sorted({r[0][:4] for r in price.select("period").collect()})
-    back = PS.read_feed(spark, "price", transport="files", root=scratch, years=years, page_length=500,
-                        max_concurrency=3, retry_wait=0)
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, price.collect()), key=str)
+def test_client_error_and_exhausted_retries_fail():
+    with pytest.raises(PS.ServiceError, match="HTTP 403"):
+        read(StandIn(PAGES, {0: [403]}))
+    with pytest.raises(PS.ServiceError, match="gave up after 3 attempts"):
+        read(StandIn(PAGES, {2: [502, 502, 502]}))
 
 
-def test_log_replay_matches_paged_scan(spark, small_dir, scratch):
-    pages = read_table(spark, small_dir, "feed_pages")
-    PS.write_log_replay(pages, scratch)
-    slices = sorted({r.slice for r in pages.select("slice").distinct().collect()})
-    length = pages.agg(F.max("page_length")).first()[0]
-    got = PS.read_feed(spark, "generation", transport="files", root=scratch, slices=slices,
-                       page_length=length, short_slices="skip", retry_wait=0)
-    want = P.paged_scan(pages).drop("feed", "slice", "page_offset", "record_no")
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+def test_generation_needs_areas():
+    with pytest.raises(ValueError, match="areas"):
+        PS.PagedFeedReader({"years": "2020"}, None)._slices()

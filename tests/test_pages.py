@@ -142,3 +142,17 @@ def test_hand_made_log(spark):
     env = P.json_envelope(log)
     assert env.where(F.col("fetch_id") == 14).count() == 0
     assert env.where(F.col("fetch_id") == 0).select("total").first()[0] == 5
+
+
+def test_text_that_looks_like_numbers_stays_as_it_is(spark):
+    # A made-up record whose name holds a colon, digits and an escaped quote.
+    body = r'{"response":{"total":"1","data":[{"period":"2020-01","stateDescription":":5, \"x: 6}","generation":-1.50e2}]}}'
+    frame = spark.createDataFrame([(1, 200, body)], "fetch_id long, http_status int, body string")
+    row, = P.json_envelope(frame).collect()
+    assert (row["state_description"], row["generation"], row["total"]) == (':5, "x: 6}', "-1.50e2", 1)
+
+
+def test_month_followed_by_a_line_break_is_no_month(spark):
+    from wattline.functions import valid_period
+    frame = spark.createDataFrame([("2020-01",), ("2020-01\n",)], "period string")
+    assert [r[0] for r in frame.select(valid_period("period")).collect()] == [True, False]

@@ -145,3 +145,13 @@ def test_rollup_consistency(spark):
     # CA sector 1, 2020-01: ALL 300 against NG 100.01 + SUN 100 + BIO 7 + BIS 8
     assert rows[("CA", "1", "2020-01")] == (Decimal("300.00"), Decimal("215.01"), Decimal("84.99"))
     assert len(rows) == 1
+
+
+@pytest.mark.parametrize("line", ["2020-01,CA,California,RES,residential,abc", "2020-13,CA,California,RES,residential,1"])
+def test_unreadable_text_is_reported_and_the_earlier_refresh_stays(spark, scratch, line):
+    wh = Warehouse(spark, scratch)
+    full_refresh(make_star(spark), wh)
+    with pytest.raises(GateFailed) as err:
+        full_refresh(make_star(spark, price=PRICE + [line]), wh)
+    assert err.value.gate == "dq_domains" and err.value.reports["dq_domains"].count() == 1
+    assert wh.read("fact_prices").count() == 13

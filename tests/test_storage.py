@@ -3,6 +3,8 @@ SQL over the star, and dense surrogate ids."""
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import PRICE_COLS, text_frame
@@ -109,3 +111,13 @@ def test_rank_within_matches_sql_rank(spark):
         assert got == want
     flat = {(r.v, r.rank) for r in rank_within(df, [], "v", True, True).collect()}
     assert (None, 1) in flat
+
+
+def test_replacing_one_table_leaves_the_others_readable(spark, scratch):
+    star = make_star(spark)
+    wh = W.Warehouse(spark, scratch)
+    wh.write_version({"dim_date": star.dim_date, "fact_prices": star.fact_prices_keyed()})
+    wh.replace("dim_date", star.dim_date.limit(1))
+    assert wh.read("dim_date").count() == 1 and wh.read("fact_prices").count() == 13
+    with pytest.raises(ValueError, match="fact_prices is stored as"):
+        wh.replace("fact_prices", star.dim_date)

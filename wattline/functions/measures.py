@@ -14,14 +14,14 @@ from pyspark.sql.types import DecimalType
 MISSING_TOKENS = ("", "na", "n/a", "nan", "null")
 
 # A month written as YYYY-MM with month 01..12.
-PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 # Decimal domains of the star schema's measures.
 GENERATION_TYPE = DecimalType(12, 2)
 PRICE_TYPE = DecimalType(10, 4)
 
 # A number as the feeds write it: optional sign, digits, optional fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col(c) -> Column:

@@ -157,7 +157,9 @@ def gen_withheld_imputation(gen: DataFrame) -> DataFrame:
     """
     rows = (gen.where(valid_period("period"))
             .select("location", "sectorid", "fueltypeid", "period",
-                    typed_measure("generation", GENERATION_TYPE).alias("g")))
+                    typed_measure("generation", GENERATION_TYPE).alias("g"))
+            # The feed may repeat rows; a series has one value a month.
+            .groupBy("location", "sectorid", "fueltypeid", "period").agg(F.max("g").alias("g")))
     group = ["location", "sectorid", "period"]
     is_all = F.col("fueltypeid") == "ALL"
     per_group = rows.groupBy(*group).agg(

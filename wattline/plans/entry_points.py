@@ -23,7 +23,6 @@ from wattline.plans import jobs as J
 from wattline.plans import warehouse as W
 from wattline.plans.star import Star
 from wattline.session import new_work_folder
-from wattline.sources import paged_service as PS
 from wattline.sources import pages as P
 from wattline.sources.feeds import RawFeeds, table_path
 from wattline.streaming import deliveries as S
@@ -309,7 +308,7 @@ def _upsert_job(spark: SparkSession, folder: str, spec) -> DataFrame:
     updates = raw.gen_updates if spec is M.GEN else raw.price_updates
     merged, rejected, conflicting = M.upsert(spec, updates, star)
     wh = W.Warehouse(spark, new_work_folder(spark, f"upsert-{spec.feed}"))
-    wh.write_version({"quarantine": rejected, "conflicts": conflicting, "merged": merged}, partition=False)
+    wh.write_version({"quarantine": rejected, "conflicts": conflicting, "merged": merged})
     return wh.read("merged")
 
 
@@ -435,42 +434,6 @@ def gen_withheld_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return MD.gen_withheld_imputation(RawFeeds(spark, folder).gen)
 
 
-# the paged service ----------------------------------------------------------------
-
-def src_generation_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Read generation through the paged source, served from the fetch log's latest pages.
-
-    Slices the log does not hold completely are skipped.
-    """
-    pages = RawFeeds(spark, folder).pages
-    root = new_work_folder(spark, "service-generation")
-    PS.write_log_replay(pages, root)
-    meta = pages.agg(F.sort_array(F.collect_set("slice")).alias("slices"),
-                     F.max("page_length").alias("length")).first()
-    return PS.read_feed(spark, "generation", transport="files", root=root, slices=meta["slices"],
-                        page_length=meta["length"], short_slices="skip", retry_wait=0)
-
-
-def _year_sliced(spark: SparkSession, folder: str, feed: str, table: str) -> DataFrame:
-    df = getattr(RawFeeds(spark, folder), table)
-    root = new_work_folder(spark, f"service-{feed}")
-    PS.write_replay(df, root, F.substring("period", 1, 4), PS.DEFAULT_PAGE_LENGTH, PS.FEEDS[feed]["keys"])
-    years = [r[0] for r in df.select(F.substring("period", 1, 4).alias("y")).distinct()
-             .where(F.col("y").rlike("^[0-9]{4}$")).orderBy("y").collect()]
-    return PS.read_feed(spark, feed, transport="files", root=root, years=years,
-                        page_length=PS.DEFAULT_PAGE_LENGTH, retry_wait=0)
-
-
-def src_price_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Read retail prices through the paged source, one slice per year, served from the price table."""
-    return _year_sliced(spark, folder, "price", "price")
-
-
-def src_fuel_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Read gas prices through the paged source, one slice per year, served from the gas table."""
-    return _year_sliced(spark, folder, "gas", "gas")
-
-
 def price_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return MD.price_forecast_backtest(MD.monthly_price_series(_star(spark, folder)))
 

@@ -16,17 +16,22 @@ from wattline.operators import quality as Q
 from wattline.operators.keys import is_small
 from wattline.plans.star import DIM_TABLES, STAR_TABLES, Star
 from wattline.plans.warehouse import Warehouse, read_csv_text, write_csv
+from wattline.session import stage
 from wattline.sources import pages as P
 from wattline.sources.feeds import GEN_COLUMNS
 
 
 class GateFailed(RuntimeError):
-    """A data-quality gate found violations; nothing was published."""
+    """Data-quality gates found violations; nothing was published.
 
-    def __init__(self, gate: str, violations: int, examples: list, report_path: str | None = None):
-        self.gate, self.violations, self.examples, self.report_path = gate, violations, examples, report_path
-        where = f"; full report at {report_path}" if report_path else ""
-        super().__init__(f"gate {gate} failed with {violations} violation rows, e.g. {examples[:5]}{where}")
+    ``gate`` and ``violations`` are those of the first gate that failed;
+    ``reports`` holds all violation rows of every gate that failed.
+    """
+
+    def __init__(self, counts: dict[str, int], reports: dict[str, DataFrame]):
+        self.gate, self.violations = next(iter(counts.items()))
+        self.reports = reports
+        super().__init__("violations found: " + ", ".join(f"{gate} {n}" for gate, n in counts.items()))
 
 
 def refresh_gates(star: Star) -> dict[str, DataFrame]:
@@ -36,33 +41,31 @@ def refresh_gates(star: Star) -> dict[str, DataFrame]:
         "dq_unique_keys": Q.unique_keys(star),
         "dq_foreign_keys": Q.foreign_keys(star),
         "dq_not_null": Q.not_null(star),
-        "dq_domains": Q.domains(star.gen, star.price, star.gas),
     }
 
 
 def run_gates(gates: dict[str, DataFrame], report_root: str | None = None) -> None:
-    """Raise ``GateFailed`` for the first gate with violations (after checking all)."""
-    failures = []
+    """Check all gates and raise ``GateFailed`` with the full reports of those that have violations."""
+    counts, reports = {}, {}
     for name, report in gates.items():
-        report = report.persist()
-        n = report.count()
-        if n:
-            path = None
+        report = stage(report, name)
+        if n := report.count():
+            counts[name], reports[name] = n, report
             if report_root:
-                path = f"{report_root.rstrip('/')}/{name}"
-                report.write.mode("overwrite").parquet(path)
-            failures.append(GateFailed(name, n, [r.asDict() for r in report.limit(5).collect()], path))
-    if failures:
-        raise failures[0]
+                report.write.mode("overwrite").parquet(f"{report_root.rstrip('/')}/{name}")
+    if counts:
+        raise GateFailed(counts, reports)
 
 
 def full_refresh(star: Star, warehouse: Warehouse, report_root: str | None = None) -> DataFrame:
     """Build, gate and publish the eight star tables as one refresh.
 
-    Dimensions are built first (the facts look their ids up), all gates run
+    The raw text is checked first. Dimensions are built next (the facts look their ids up), all gates run
     before any write, and the refresh becomes visible only when its commit
     row is written. A failed gate raises and publishes nothing.
     """
+    # Text that no fact can hold must be found before facts are typed.
+    run_gates({"dq_domains": Q.domains(star.gen, star.price, star.gas)}, report_root)
     star.freeze()
     run_gates(refresh_gates(star), report_root)
     version = warehouse.write_version(star.tables(keyed=True))

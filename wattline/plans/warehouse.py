@@ -15,19 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattline.session import table_exists
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
 ])
 
-# Large facts are stored partitioned by month, so month filters prune files.
-PARTITION_COLUMNS = {"fact_gen": "date_id", "fact_prices": "date_id", "fact_fuel_prices": "date_id"}
-# Below this many rows a fact is written unpartitioned (one file per month per
-# task would only make many small files).
-PARTITION_MIN_ROWS = 20_000_000
-
-
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
@@ -43,61 +38,44 @@ class Warehouse:
     def log_path(self) -> str:
         return _join(self.root, "_commits")
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return None
-
-    def latest_version(self) -> str | None:
-        log = self._commits()
-        if log is None:
+    def latest_version(self, table: str | None = None) -> str | None:
+        """The newest committed version, or the newest that holds ``table``."""
+        if not table_exists(self.spark, self.log_path):
             return None
-        row = log.agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first()
-        return row["v"] if row else None
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+        if table is not None:
+            log = log.where(F.array_contains("tables", table))
+        return log.agg(F.max_by("version", F.struct("committed_at", "version"))).first()[0]
 
     def path(self, version: str, table: str) -> str:
         return _join(self.root, version, table)
 
-    def write_version(self, tables: dict[str, DataFrame], partition: bool | None = None) -> str:
-        """Write all tables into a new version folder and commit it last.
+    def write_version(self, tables: dict[str, DataFrame]) -> str:
+        """Write the given tables into a new version folder and commit it last; other tables keep theirs.
 
-        ``partition=None`` partitions a fact by month once it is large enough.
+        Facts arrive sorted by month, so month filters skip files by their statistics.
         """
         version = "v-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         for name, df in tables.items():
-            writer = df.write.mode("errorifexists")
-            split = partition
-            if name in PARTITION_COLUMNS and split is None:
-                split = df.count() >= PARTITION_MIN_ROWS
-            if split and name in PARTITION_COLUMNS:
-                writer = writer.partitionBy(PARTITION_COLUMNS[name])
-            writer.parquet(self.path(version, name))
+            df.write.mode("errorifexists").parquet(self.path(version, name))
         commit = self.spark.createDataFrame(
             [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables))], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
-        version = version or self.latest_version()
+        version = version or self.latest_version(table)
         if version is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        df = self.spark.read.parquet(self.path(version, table))
-        if table in PARTITION_COLUMNS:
-            # Partition columns come back last; restore the declared order.
-            return df.select(*[c for c in _DECLARED_ORDER.get(table, df.columns)])
-        return df
+            raise FileNotFoundError(f"no committed version of {table} under {self.root}")
+        return self.spark.read.parquet(self.path(version, table))
 
     def replace(self, table: str, df: DataFrame) -> str:
-        """Replace one table's contents; readers switch only when the write is committed."""
-        return self.write_version({table: df}, partition=False)
-
-
-_DECLARED_ORDER = {
-    "fact_gen": ["gen_id", "date_id", "state_id", "sector_id", "fuel_id", "generation"],
-    "fact_prices": ["price_id", "date_id", "state_id", "sector_id", "price_per_kwh"],
-    "fact_fuel_prices": ["fuel_price_id", "date_id", "state_id", "fuel_id", "price_per_mmbtu"],
-}
+        """Replace one table's contents, keeping its columns and types; readers switch when the write is committed."""
+        if self.latest_version(table) is not None:
+            declared = self.read(table).dtypes
+            if df.dtypes != declared:
+                raise ValueError(f"{table} is stored as {declared}, not as {df.dtypes}")
+        return self.write_version({table: df})
 
 
 def append_table(df: DataFrame, path: str) -> None:

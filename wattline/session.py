@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import broadcast
 
@@ -85,3 +86,14 @@ def stage(df, purpose: str = "stage"):
 def with_size_check(small: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """``small`` marked for a broadcast join if a count shows that it is small; else any join will do."""
     return broadcast(small) if small.count() <= max_rows else small
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table exists at ``path``; a storage error is raised, not taken for a no."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise

@@ -12,15 +12,12 @@ Each page request is retried on HTTP 500, 502, 503 and 504 and on
 connection errors, up to three attempts with waits of 1, 2 and 4 seconds
 (scaled by ``retry_wait``); 403, 429 and other statuses fail at once. The
 offset advances by the rows received, and a slice whose pages run out
-before the declared total fails the read (or is skipped with
-``short_slices=skip``). A slice's rows are yielded only once it is
+before the declared total fails the read. A slice's rows are yielded only once it is
 complete, so a failed or retried task never emits half a slice.
 
-Two transports exist: ``http`` (``base_url`` plus an API key read on the
-executor from the environment variable named by ``api_key_env``; the key
-never appears in options or errors) and ``files``, which serves pages
-stored as ``<root>/slice=<slice>/page_offset=<n>/*.txt`` by
-``write_replay`` (a Spark job that pages a landed table or a fetch log).
+The service is at ``base_url``; its API key is read on the executor from the
+environment variable named by ``api_key_env`` and never appears in options
+or errors.
 """
 
 from __future__ import annotations
@@ -33,17 +30,15 @@ import urllib.parse
 import urllib.request
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from wattline.operators.keys import number_rows
 from wattline.sources.feeds import GAS_COLUMNS, GEN_COLUMNS, PRICE_COLUMNS
 
 # Service routes, measures and record keys of the three feeds (key: feed column it fills).
 FEEDS = {
     "generation": {
-        "route": "electricity/electricity-power-operational-data",
+        "route": "electricity/electric-power-operational-data",
         "measure": "generation",
         "columns": GEN_COLUMNS,
         "keys": {"period": "period", "location": "location", "stateDescription": "state_description",
@@ -93,34 +88,6 @@ def _to_text(v):
     return json.dumps(v)
 
 
-class FileTransport:
-    """Pages stored by ``write_replay``; a missing page answers 404."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def get(self, slice_name: str, offset: int, length: int, params: dict):
-        folder = os.path.join(self.root, "slice=" + _escape(slice_name), f"page_offset={offset}")
-        if not os.path.isdir(folder):
-            return 404, None
-        status_file = os.path.join(folder, "_status")
-        if os.path.exists(status_file):
-            # A queue of statuses answered before the page (used to exercise retries).
-            with open(status_file) as fh:
-                queue = [int(x) for x in fh.read().split()]
-            if queue:
-                with open(status_file, "w") as fh:
-                    fh.write(" ".join(str(x) for x in queue[1:]))
-                return queue[0], None
-        for name in sorted(os.listdir(folder)):
-            if name.endswith(".txt"):
-                with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                    text = fh.read().strip()
-                if text:
-                    return 200, text
-        return 404, None
-
-
 class HttpTransport:
     """GET requests to the live service."""
 
@@ -141,17 +108,6 @@ class HttpTransport:
             return e.code, None
 
 
-def _escape(name: str) -> str:
-    """Folder-name escaping of partition values, as Spark writes them."""
-    out = []
-    for ch in name:
-        if ch in '"#%\'*/:=?\\\x7f{[]^' or ord(ch) < 0x20:
-            out.append("%{:02X}".format(ord(ch)))
-        else:
-            out.append(ch)
-    return "".join(out)
-
-
 def fetch_page(transport, slice_name, offset, length, params, wait: float):
     """One page with retries; returns the parsed envelope."""
     last = None
@@ -192,6 +148,8 @@ class PagedFeedReader(DataSourceReader):
             years = list(range(start, end + 1))
         if self.feed == "generation":
             areas = [a.strip() for a in self.options.get("areas", "").split(",") if a.strip()]
+            if not areas:
+                raise ValueError("the generation feed is read by area: name them in the option areas")
             return [(f"{a}:{y}", a, y) for a in areas for y in years]
         return [(str(y), None, y) for y in years]
 
@@ -201,8 +159,6 @@ class PagedFeedReader(DataSourceReader):
         return [Slice(slices[i::n]) for i in range(n)]
 
     def _transport(self):
-        if self.options.get("transport", "http") == "files":
-            return FileTransport(self.options["root"])
         return HttpTransport(self.options["base_url"], self.spec["route"],
                              self.options.get("api_key_env", "FEED_API_KEY"),
                              float(self.options.get("timeout", 60)))
@@ -225,15 +181,8 @@ class PagedFeedReader(DataSourceReader):
         length = int(self.options.get("page_length", 5000))
         wait = float(self.options.get("retry_wait", 1.0))
         pause = float(self.options.get("pause", 0.0))
-        skip_short = self.options.get("short_slices", "fail") == "skip"
         for name, area, year in partition.slices:
-            try:
-                rows = self._read_slice(transport, name, area, year, length, wait, pause)
-            except ServiceError:
-                if skip_short:
-                    continue
-                raise
-            yield from rows
+            yield from self._read_slice(transport, name, area, year, length, wait, pause)
 
     def _read_slice(self, transport, name, area, year, length, wait, pause):
         """All rows of one slice, or ServiceError if it cannot be read completely."""
@@ -259,8 +208,8 @@ class PagedFeedReader(DataSourceReader):
 
 class PagedFeedSource(DataSource):
     """``format("paged_feed")``: options feed, years or start_year/end_year, areas,
-    sectors (or explicit slices), page_length, max_concurrency, transport (http or files), root,
-    base_url, api_key_env, timeout, retry_wait, pause, short_slices."""
+    sectors (or explicit slices), page_length, max_concurrency,
+    base_url, api_key_env, timeout, retry_wait and pause."""
 
     @classmethod
     def name(cls):
@@ -307,39 +256,3 @@ def read_feed(spark, feed: str, **options) -> DataFrame:
     opts = {k: (",".join(str(x) for x in v) if isinstance(v, (list, tuple)) else str(v))
             for k, v in options.items()}
     return spark.read.format("paged_feed").option("feed", feed).options(**opts).load()
-
-
-def write_replay(records: DataFrame, root: str, slice_col, page_length: int, keys: dict) -> None:
-    """Store a table's rows as service pages under ``root`` (a Spark job).
-
-    ``records`` has the feed columns; ``keys`` maps service key to feed column;
-    rows are numbered within their slice and cut into pages of ``page_length``.
-    Each page holds the slice's total, so ``files`` reads return exactly these rows.
-    """
-    cols = list(keys.values())
-    framed = records.withColumn("_slice", slice_col)
-    # Positions within a slice come from one global numbering (no slice is
-    # ever held by a single task): position minus the slice's first position.
-    order = [F.col("_slice").asc_nulls_last(), F.col("period").desc_nulls_last()] + \
-        [F.col(c).asc_nulls_last() for c in cols if c != "period"]
-    numbered = number_rows(framed, order, "_pos")
-    firsts = numbered.groupBy("_slice").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_total"))
-    numbered = (numbered.join(firsts, "_slice")
-                .withColumn("_rn", F.col("_pos") - F.col("_first")))
-    rec = F.struct(*[F.col(c).alias(k) for k, c in keys.items()])
-    pages = (numbered.withColumn("page_offset", (F.floor(F.col("_rn") / page_length) * page_length).cast("int"))
-             .groupBy("_slice", "page_offset")
-             .agg(F.max("_total").alias("_total"),
-                  F.sort_array(F.collect_list(F.struct(F.col("_rn"), rec.alias("r")))).alias("_recs")))
-    body = F.to_json(F.struct(F.struct(F.col("_total").cast("string").alias("total"),
-                                       F.transform("_recs", lambda x: x["r"]).alias("data")).alias("response")))
-    (pages.select(F.col("_slice").alias("slice"), "page_offset", body.alias("value"))
-     .write.mode("overwrite").partitionBy("slice", "page_offset").text(root))
-
-
-def write_log_replay(pages: DataFrame, root: str) -> None:
-    """Store the latest successful body of every logged page under ``root``."""
-    ok = pages.where(F.col("http_status") == 200)
-    latest = ok.groupBy("slice", "page_offset").agg(
-        F.max_by("body", F.struct("fetched_at", "fetch_id")).alias("value"))
-    latest.write.mode("overwrite").partitionBy("slice", "page_offset").text(root)
