@@ -13,7 +13,7 @@ from wattline.llm.languages import label_languages, train_languages
 from wattline.llm.licenses import index_licenses, scan_licenses
 from wattline.llm.near_documents import keep_one_of_each_group, near_documents
 from wattline.llm.passages import remove_repeated_passages
-from wattline.llm.text_model import score_texts
+from wattline.llm.text_model import count_bytes, score_texts, train_byte_model
 from wattline.llm.toxicity import score_toxicity, train_toxicity
 
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -168,3 +168,14 @@ def test_toxicity_of_unseen_spellings(spark):
     assert found[1] > found[2] and all(0 <= x <= 1 for x in found.values())
     unlabelled = train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic").where("false"))
     assert score_toxicity(table, unlabelled).where(F.col("toxicity") >= 0.5).count() == 0
+
+
+@pytest.mark.parametrize("texts", [["banana bandana", "ban", "", None, "äpfel " * 40], []])
+def test_byte_chances_add_up_after_any_context(spark, texts):
+    model = train_byte_model(count_bytes(spark.createDataFrame([(t,) for t in texts], "text string")))
+    for context in (b"\xff\xff\xff\xff\xff", b"banan", b"xxban", b"zzzzz", "äpfe".encode()):
+        codes = int.from_bytes(context, "big") * 256 + np.arange(256)
+        assert np.isclose((10 ** model.log_chances(codes)).sum(), 1, atol=1e-6)
+    if texts:
+        after = model.log_chances(int.from_bytes(b"banan", "big") * 256 + np.arange(256))
+        assert after.argmax() == ord("a")

@@ -1,11 +1,11 @@
 """Log-probability of texts under a language model learned from the corpus.
 
-The model predicts each byte from the three before it by partial matching. A
-trie holds the byte contexts seen most; a byte that never followed a context is
-predicted by the next shorter one, at the price of an escape, and bytes that
-the longer context had already offered are left out there. Because the trie
-is bounded, all its predictions fit one table, and a text is scored by
-looking its bytes up.
+The model predicts each byte from up to five before it by partial matching. A
+trie holds what follows each context of one to five bytes; a byte that is not
+known to follow a context is predicted by the next shorter one, at the price of
+an escape, and the bytes that the longer context had offered are left out there.
+A pair of context and byte is held if it makes up a fixed share of all bytes, so
+the trie has a bounded size for a corpus of any size.
 
 A word-frequency score stands beside it as a baseline.
 """
@@ -23,99 +23,106 @@ from pyspark.sql import functions as F
 from wattline.llm.words import LOWER, NOT_SPACE, Chunk, find_words, prefix_hash, span_hash, text_chunks
 from wattline.session import stage
 
-# Contexts of two and three bytes that the trie keeps, the most frequent ones.
-MAX_CONTEXTS = 1 << 15
+# The longest context, in bytes.
+DEPTH = 5
+# The share of all bytes from which a context and its next byte are held: at most 2**20 such pairs of each length exist.
+SHARE = 1 / (1 << 20)
 # Words at least this frequent are scored where the text is read; others by a join.
 FREQUENT = 1 / (1 << 17)
 # A byte that UTF-8 never uses marks the end of a text, and the time before it.
 END = 255
 
 
+def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted numbers are among the sorted keys, and where."""
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    found = np.flatnonzero(keys[place] == wanted)
+    return found, place[found]
+
+
+@dataclass
+class Level:
+    """What follows contexts of one length: log10 chances of known bytes, and log10 of what an escape leaves for the others."""
+
+    pairs: np.ndarray
+    chances: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
 @dataclass
 class ByteModel:
-    """``logs[row, byte]``: log10 of the byte's chance; ``row_of`` gives the row for the three bytes before it."""
+    """log10 chances of bytes without any context, and the levels of the trie from the shortest context on."""
+
+    single: np.ndarray
+    levels: list[Level]
 
-    row_of: np.ndarray
-    logs: np.ndarray
+    def log_chances(self, codes: np.ndarray) -> np.ndarray:
+        """log10 chance of the last byte of each number after the bytes before it."""
+        logs = self.single[codes & 255]
+        for length, level in enumerate(self.levels, 1):
+            own = codes & (1 << 8 * (length + 1)) - 1
+            escaped, at = _places(level.contexts, own >> 8)
+            logs[escaped] += level.escapes[at]
+            known, at = _places(level.pairs, own)
+            logs[known] = level.chances[at]
+        return logs
 
 
 def _byte_contexts(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each text, and its end, with the three bytes before it in one number; and each text's range."""
-    text = np.append(np.insert(chunk.data, np.repeat(chunk.offsets, 3), END), np.uint8(END)).astype(np.uint32)
-    codes = text[:-3] << 24 | text[1:-2] << 16 | text[2:-1] << 8 | text[3:]
-    # Between texts stand three marks; only the first is the end of a text.
-    offsets = chunk.offsets + np.arange(len(chunk.offsets))
+    """Each byte of each text, and its end, with the bytes before it in one number; and each text's range."""
+    text = np.insert(chunk.data, np.repeat(chunk.offsets, DEPTH), END)
+    codes = np.zeros(len(text) - DEPTH, np.int64)
+    for k in range(DEPTH + 1):
+        codes <<= 8
+        codes |= text[k:len(codes) + k]
+    # Several marks stand after a text; only the first is its end.
+    ends = chunk.offsets[1:] + DEPTH * np.arange(len(chunk))
     use = np.ones(len(codes), bool)
-    marks = chunk.offsets[1:-1] + 3 * np.arange(1, len(chunk))
-    use[marks - 2] = use[marks - 1] = False
-    return codes[use][:offsets[-1]], offsets
+    use[ends[:, None] + np.arange(1, DEPTH)] = False
+    return codes[use], chunk.offsets + np.arange(len(chunk.offsets))
 
 
 def count_bytes(texts: DataFrame) -> DataFrame:
-    """How often each byte follows each three bytes: ``code`` and ``n``."""
+    """How often each byte follows each ``DEPTH`` bytes: ``code`` and ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch.column(0), 4 << 20):
+            for chunk in text_chunks(batch.column(0), 2 << 20):
                 codes, n = np.unique(_byte_contexts(chunk)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(n)], names=["code", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["code", "n"])
 
     return texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
 def train_byte_model(counts: DataFrame) -> ByteModel:
-    """Build the trie from ``count_bytes`` and tabulate its predictions.
+    """Build the trie from ``count_bytes``; without any text all bytes are equally likely.
 
-    At most ``MAX_CONTEXTS`` contexts and what followed them reach the driver.
-    A context is never more frequent than its shorter form, so the kept ones
-    form a trie. Without any text all bytes are equally likely.
+    An escape from a context is as likely as if each kind of byte after it had
+    been seen once more in its place.
     """
-    after = counts.select(F.shiftright("code", 8).alias("context"), F.col("code").bitwiseAND(255).alias("byte"), "n")
-    short = after.groupBy(F.col("context").bitwiseAND(0xFFFF).alias("context"), "byte").agg(F.sum("n").alias("n"))
-    sizes = (after.select(F.lit(3).alias("length"), "context", "n").unionByName(short.select(F.lit(2).alias("length"), "context", "n"))
-             .groupBy("length", "context").agg(F.sum("n").alias("total")))
-    kept = sizes.orderBy(F.desc("total"), "length", "context").limit(MAX_CONTEXTS).toPandas()
-    pairs = np.zeros((1 << 16, 256), np.float32)
-    rows = short.toPandas()
-    pairs[rows["context"], rows["byte"]] = rows["n"]
-    single = pairs.reshape(256, 256, 256).sum(0)
-    none = single.sum(0)
-    long = np.sort(kept.loc[kept["length"] == 3, "context"].to_numpy(np.int64))
-    triples = np.zeros((len(long), 256), np.float32)
-    if len(long):
-        chosen = counts.sparkSession.createDataFrame(kept.loc[kept["length"] == 3, ["context"]])
-        rows = after.join(F.broadcast(chosen), "context").toPandas()
-        triples[np.searchsorted(long, rows["context"]), rows["byte"]] = rows["n"]
-    mid = np.sort(kept.loc[kept["length"] == 2, "context"].to_numpy(np.int64))
-    row_of = np.tile(np.arange(256, dtype=np.uint16), 1 << 16)
-    row_of.reshape(256, -1)[:, mid] = 256 + np.arange(len(mid))
-    row_of[long] = 256 + len(mid) + np.arange(len(long))
-    logs = np.empty((256 + len(mid) + len(long), 256), np.float32)
-    logs[:256] = _predict([single, none[None]])
-    for first in range(0, len(mid), 2048):
-        own = mid[first:first + 2048]
-        logs[256 + first:256 + first + len(own)] = _predict([pairs[own], single[own & 255], none[None]])
-    for first in range(0, len(long), 2048):
-        own, at = long[first:first + 2048], 256 + len(mid) + first
-        logs[at:at + len(own)] = _predict([triples[first:first + 2048], pairs[own & 0xFFFF], single[own & 255], none[None]])
-    return ByteModel(row_of, logs)
-
-
-def _predict(levels: list[np.ndarray]) -> np.ndarray:
-    """log10 chance of every byte, from counts after the longest context to counts after none."""
-    chance = np.zeros((len(levels[0]), 256))
-    left = np.ones((len(levels[0]), 1))
-    open_ = np.ones(chance.shape, bool)
-    for counts in levels:
-        seen = np.where(open_, counts, 0)
-        kinds, total = (seen > 0).sum(1, keepdims=True), seen.sum(1, keepdims=True, dtype=np.float64)
-        whole = np.maximum(total + kinds, 1)
-        chance += left * seen / whole
-        left = left * np.where(kinds > 0, kinds / whole, 1)
-        open_ &= seen == 0
-    # Bytes never seen at all share what is left; a full alphabet leaves nothing to share.
-    rest = open_.sum(1, keepdims=True)
-    chance += np.where(open_, left / np.maximum(rest, 1), 0)
-    return np.log10(chance / chance.sum(1, keepdims=True))
+    seen = np.zeros(256)
+    for row in counts.groupBy(F.col("code").bitwiseAND(255).alias("byte")).agg(F.sum("n").alias("n")).collect():
+        seen[row["byte"]] = row["n"]
+    kinds, total = np.count_nonzero(seen), seen.sum()
+    chance = np.where(seen > 0, seen, max(kinds, 1) / max(256 - kinds, 1))
+    model = ByteModel(np.log10(chance / chance.sum()), [])
+    least = max(total * SHARE, 1)
+    for length in range(1, DEPTH + 1):
+        pairs = counts.groupBy(F.col("code").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("code")).agg(F.sum("n").alias("n"))
+        # A context has at most 256 followers.
+        contexts = pairs.groupBy(F.shiftright("code", 8).alias("context")).agg(
+            (F.sum("n") + F.count("*")).alias("whole"), F.collect_list(F.when(F.col("n") >= least, F.struct("code", "n"))).alias("known"))
+        known = contexts.select("context", "whole", F.explode("known").alias("k")).select("context", "whole", "k.code", "k.n")
+        rows = known.toPandas().sort_values("code")
+        if rows.empty:
+            break
+        code, own = rows["code"].to_numpy(), (rows["n"] / rows["whole"]).to_numpy()
+        context, first = np.unique(rows["context"].to_numpy(), return_index=True)
+        # The shorter context's chances of the bytes not offered here are scaled up to what the escape leaves.
+        others = 1 - np.add.reduceat(10 ** model.log_chances(code), first)
+        escapes = np.log10((1 - np.add.reduceat(own, first)) / np.maximum(others, 1e-9))
+        model.levels.append(Level(code, np.log10(own), context, escapes))
+    return model
 
 
 def _word_hashes(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -162,14 +169,13 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words, logs = shared.value
-        table = model.logs.ravel()
         finder = np.zeros(1 << 20, bool)
         finder[words & 0xFFFFF] = True
         for batch in batches:
             for chunk in text_chunks(batch.column(2)):
                 codes, at = _byte_contexts(chunk)
-                each = table[model.row_of[codes >> 8].astype(np.int64) << 8 | (codes & 255)]
-                scores = np.diff(np.r_[0, np.cumsum(each, dtype=np.float64)][at])
+                codes, which = np.unique(codes, return_inverse=True)
+                scores = np.diff(np.r_[0, np.cumsum(model.log_chances(codes)[which])][at])
                 hashes, offsets = _word_hashes(chunk)
                 known = np.zeros(len(hashes), bool)
                 maybe = np.flatnonzero(finder[hashes & 0xFFFFF])
