@@ -174,10 +174,6 @@ def state_price_rank(star) -> DataFrame:
     """All areas ranked by mean price (8 places), highest first, NULL first, gaps after ties."""
     means = state_price_means(star).select(F.col("state_short").alias("state"),
                                            round_to("mean_price", 8, 14).alias("average"))
-    if star.is_small("dim_state"):
-        # At most one row per area member, counted small: one ordered window suffices.
-        w = Window.orderBy(F.col("average").desc_nulls_first())
-        return means.select("state", "average", F.rank().over(w).cast("long").alias("price_rank"))
     ranked = rank_within(means, [], "average", descending=True, nulls_first=True, rank_col="price_rank")
     return ranked.select("state", "average", F.col("price_rank").cast("long"))
 

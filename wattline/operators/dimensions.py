@@ -7,39 +7,12 @@ then numbers the members in their natural-key order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions import period_to_date_id
 from wattline.operators import sql_text as S
-from wattline.operators.keys import BROADCAST_MAX_ROWS, number_rows
-
-
-def number_members(df: DataFrame, order, id_col: str, id_type: str = "int",
-                   small: bool | None = None) -> DataFrame:
-    """Number dimension members 1..n in ``order``.
-
-    A dimension whose size has been counted and found small (``small=True``
-    when its source was already counted) is numbered in a single ordered
-    window; a larger one goes through the partitioned numbering, so no task
-    ever holds an unbounded set of members.
-    """
-    members = df.persist()
-    if small is None:
-        small = members.count() <= BROADCAST_MAX_ROWS
-    if small:
-        w = Window.orderBy(*order)
-        out = members.select(F.row_number().over(w).cast(id_type).alias(id_col), *df.columns)
-        out.wl_small = True
-        return out
-    out = number_rows(members, list(order), id_col, id_type)
-    out.wl_small = False
-    return out
-
-
-def is_counted_small(df: DataFrame) -> bool | None:
-    """True or False when the builder already counted the members, else None."""
-    return getattr(df, "wl_small", None)
+from wattline.operators.keys import number_rows
 
 
 def _first_code(df: DataFrame, name_col: str, code_col: str, name_out: str, code_out: str) -> DataFrame:
@@ -53,36 +26,36 @@ def _first_code(df: DataFrame, name_col: str, code_col: str, name_out: str, code
     return pairs.groupBy(name_out).agg(F.min(code_out).alias(code_out))
 
 
-def dim_state(price: DataFrame, small: bool | None = None) -> DataFrame:
+def dim_state(price: DataFrame) -> DataFrame:
     """One member per area name of the price feed, with the smallest code seen for it."""
     members = _first_code(price, "state_description", "stateid", "state_long", "state_short")
-    return number_members(members.select("state_short", "state_long"),
-                          [F.col("state_short").asc_nulls_last(), F.col("state_long").asc_nulls_last()],
-                          "state_id", small=small)
+    return number_rows(members.select("state_short", "state_long"),
+                       [F.col("state_short").asc_nulls_last(), F.col("state_long").asc_nulls_last()],
+                       "state_id", "int")
 
 
-def dim_pricesector(price: DataFrame, small: bool | None = None) -> DataFrame:
+def dim_pricesector(price: DataFrame) -> DataFrame:
     """One member per customer-sector name of the price feed."""
     members = price.select(F.col("sector_name")).distinct()
-    return number_members(members, [F.col("sector_name").asc_nulls_last()], "sector_id", small=small)
+    return number_rows(members, [F.col("sector_name").asc_nulls_last()], "sector_id", "int")
 
 
-def dim_gensector(gen: DataFrame, small: bool | None = None) -> DataFrame:
+def dim_gensector(gen: DataFrame) -> DataFrame:
     """One member per producer-sector description of the generation feed."""
     members = gen.select(F.col("sector_description").alias("sector_name")).distinct()
-    return number_members(members, [F.col("sector_name").asc_nulls_last()], "sector_id", small=small)
+    return number_rows(members, [F.col("sector_name").asc_nulls_last()], "sector_id", "int")
 
 
-def dim_fuel(gen: DataFrame, small: bool | None = None) -> DataFrame:
+def dim_fuel(gen: DataFrame) -> DataFrame:
     """One member per fuel description, with the smallest fuel code seen for it.
 
     Built from every generation row, so a fuel that the fact transform later
     drops is still a member.
     """
     members = _first_code(gen, "fuel_type_description", "fueltypeid", "fuel_long", "fuel_short")
-    return number_members(members.select("fuel_short", "fuel_long"),
-                          [F.col("fuel_short").asc_nulls_last(), F.col("fuel_long").asc_nulls_last()],
-                          "fuel_id", small=small)
+    return number_rows(members.select("fuel_short", "fuel_long"),
+                       [F.col("fuel_short").asc_nulls_last(), F.col("fuel_long").asc_nulls_last()],
+                       "fuel_id", "int")
 
 
 def dim_date(price: DataFrame) -> DataFrame:
@@ -90,18 +63,15 @@ def dim_date(price: DataFrame) -> DataFrame:
 
     A period that is not YYYY-MM with month 01..12 fails the build.
     """
-    periods = price.select("period").where(F.col("period").isNotNull()).distinct().persist()
-    small = periods.count() <= BROADCAST_MAX_ROWS
+    periods = price.select("period").where(F.col("period").isNotNull()).distinct()
     first_day = F.to_date(F.col("period"), "yyyy-MM")
-    out = (periods
+    return (periods
             .select(period_to_date_id("period").alias("date_id"), first_day.alias("_d"))
             .select("date_id",
                     F.year("_d").alias("year"),
                     F.month("_d").alias("month"),
                     F.date_format("_d", "MMMM").alias("month_name"),
                     F.quarter("_d").alias("quarter")))
-    out.wl_small = small
-    return out
 
 
 def xwalk_name_to_code(price: DataFrame) -> DataFrame:
@@ -122,7 +92,7 @@ def key_maps(state: DataFrame, fuel: DataFrame, price_sector: DataFrame,
     def part(df, name, key, id_col):
         return df.select(F.lit(name).alias("map_name"), F.col(key).alias("natural_key"),
                          F.col(id_col).cast("int").alias("id"))
-    return (part(state, "state", "state_short", "state_id")
+    return (part(state, "state", "state_short", "state_id", "int")
             .unionByName(part(fuel, "fuel", "fuel_short", "fuel_id"))
             .unionByName(part(price_sector, "price_sector", "sector_name", "sector_id"))
             .unionByName(part(gen_sector, "gen_sector", "sector_name", "sector_id")))

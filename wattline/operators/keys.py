@@ -13,7 +13,9 @@ its size has been counted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.session import stage
@@ -24,19 +26,18 @@ BROADCAST_MAX_ROWS = 2_000_000
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def number_rows(df: DataFrame, order: list[Column], id_col: str, id_type: str = "long",
-                checkpoint: bool = True) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], id_col: str, id_type: str = "long") -> DataFrame:
     """Add ``id_col`` numbering the rows 1..n in ``order`` (ties in any order)."""
     spark = df.sparkSession
     staged = (df.orderBy(*order)
               .withColumn("_wl_mid", F.monotonically_increasing_id())
               .withColumn("_wl_part", F.shiftright("_wl_mid", _ROW_BITS))
               .withColumn("_wl_seq", F.col("_wl_mid") - F.shiftleft(F.col("_wl_part"), _ROW_BITS)))
-    if checkpoint:
-        staged = stage(staged, "numbered")
-    counts = staged.groupBy("_wl_part").agg(F.count(F.lit(1)).alias("_wl_n"))
-    before = Window.orderBy("_wl_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_wl_part", F.coalesce(F.sum("_wl_n").over(before), F.lit(0)).alias("_wl_off"))
+    staged = stage(staged, "numbered")
+    # One small row per partition reaches the driver.
+    parts = sorted(tuple(r) for r in staged.groupBy("_wl_part").count().collect())
+    firsts = accumulate((n for _, n in parts), initial=0)
+    offsets = spark.createDataFrame([(part, first) for (part, _), first in zip(parts, firsts)], "_wl_part long, _wl_off long")
     out = (staged.join(F.broadcast(offsets), "_wl_part")
            .withColumn(id_col, (F.col("_wl_off") + F.col("_wl_seq") + 1).cast(id_type))
            .drop("_wl_mid", "_wl_part", "_wl_seq", "_wl_off"))
@@ -70,7 +71,7 @@ def rank_within(df: DataFrame, groups: list[str], value: str, descending: bool =
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Count a (persisted) side to prove it can be broadcast."""
+    """Count a side to prove it can be broadcast."""
     return df.count() <= max_rows
 
 
@@ -84,7 +85,7 @@ class KeyMap:
         # A repeated natural key keeps its smallest id, so a lookup never multiplies rows.
         self.df = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(id_col).alias(id_col))
         # A map has at most as many rows as its dimension, whose size may already be known.
-        self.small = is_small(self.df.persist(), max_rows) if small is None else small
+        self.small = is_small(self.df, max_rows) if small is None else small
 
 
 def lookup(df: DataFrame, source: Column, kmap: KeyMap, out_col: str | None = None) -> DataFrame:

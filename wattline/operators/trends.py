@@ -17,6 +17,7 @@ from wattline.functions import (date_id_to_month_index, exact_mean, measure_text
                                 valid_period)
 from wattline.operators.analyses import _gen_with
 from wattline.operators.keys import dim_join, is_small, rank_within
+from wattline.session import stage
 
 
 def _prices_with(star, sector=True, date=False, non_null=False) -> DataFrame:
@@ -132,7 +133,8 @@ def price_anomaly_months(star, k: float = 3) -> DataFrame:
     p = F.col("price_per_kwh").cast("double")
     stats = (rows.groupBy("state_short", "sector_name")
              .agg(F.avg(p).alias("_mean"), F.stddev_pop(p).alias("_sd"), F.count(F.lit(1)).alias("_n"))
-             .where((F.col("_n") > 1) & (F.col("_sd") > 0)).persist())
+             .where((F.col("_n") > 1) & (F.col("_sd") > 0)))
+    stats = stage(stats, "series")
     joined = rows.join(F.broadcast(stats) if is_small(stats) else stats, ["state_short", "sector_name"])
     z = (p - F.col("_mean")) / F.col("_sd")
     return (joined.select("state_short", "sector_name", "date_id", "price_per_kwh", z.alias("z"))
@@ -219,13 +221,7 @@ def renewable_share_rank(star, fuels, exclude_fuels=("ALL",)) -> DataFrame:
         F.sum("generation").alias("total_gen"))
     share = percent_of("chosen_gen", "total_gen")
     ranked = per.withColumn("share_pct", share)
-    if star.is_small("dim_state"):
-        # Each year holds at most one row per area member, counted small.
-        w = Window.partitionBy("year").orderBy(F.col("share_pct").desc_nulls_last())
-        ranked = ranked.withColumn("share_rank", F.rank().over(w))
-    else:
-        ranked = rank_within(ranked, ["year"], "share_pct", descending=True, nulls_first=False,
-                             rank_col="share_rank")
+    ranked = rank_within(ranked, ["year"], "share_pct", descending=True, nulls_first=False, rank_col="share_rank")
     return ranked.select("year", "state_short",
                          F.col("chosen_gen").cast("decimal(22,2)").alias("chosen_gen"),
                          F.col("total_gen").cast("decimal(22,2)").alias("total_gen"),

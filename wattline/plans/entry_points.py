@@ -22,7 +22,7 @@ from wattline.operators.keys import is_small
 from wattline.plans import jobs as J
 from wattline.plans import warehouse as W
 from wattline.plans.star import Star
-from wattline.session import new_work_folder
+from wattline.session import new_work_folder, stage
 from wattline.sources import pages as P
 from wattline.sources.feeds import RawFeeds, table_path
 from wattline.streaming import deliveries as S
@@ -146,7 +146,7 @@ def fact_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_gen(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
-    xw = D.xwalk_name_to_code(s.price).persist()
+    xw = stage(D.xwalk_name_to_code(s.price), "names")
     return T.clean_gen(s.gen, xw, is_small(xw))
 
 
@@ -156,7 +156,7 @@ def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_fuel_prices(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
-    xw = D.xwalk_code_to_name(s.price).persist()
+    xw = stage(D.xwalk_code_to_name(s.price), "names")
     return T.clean_fuel_prices(s.gas, xw, is_small(xw))
 
 
@@ -202,7 +202,7 @@ def dq_rollup_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
-    xw = D.xwalk_name_to_code(s.price).persist()
+    xw = stage(D.xwalk_name_to_code(s.price), "names")
     return Q.feed_coverage(s, xw, is_small(xw))
 
 
@@ -378,7 +378,7 @@ def gen_month_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
-    xw = D.xwalk_name_to_code(s.price).persist()
+    xw = stage(D.xwalk_name_to_code(s.price), "names")
     return R.feed_freshness(Q.feed_area_codes(s, xw, is_small(xw)))
 
 

@@ -82,8 +82,8 @@ def load_dims(star: Star, warehouse: Warehouse) -> DataFrame:
 
 
 def clean_outputs(star: Star) -> dict[str, DataFrame]:
-    name_to_code = D.xwalk_name_to_code(star.price).persist()
-    code_to_name = D.xwalk_code_to_name(star.price).persist()
+    name_to_code = stage(D.xwalk_name_to_code(star.price), "names")
+    code_to_name = stage(D.xwalk_code_to_name(star.price), "names")
     return {
         "gen_data": T.clean_gen(star.gen, name_to_code, is_small(name_to_code)),
         "price_data": T.clean_prices(star.price),
@@ -93,7 +93,7 @@ def clean_outputs(star: Star) -> dict[str, DataFrame]:
 
 def clean_csv(spark: SparkSession, star: Star, out_root: str) -> DataFrame:
     """Write the three labelled CSV folders only if all six unmapped counts are zero."""
-    outputs = {k: v.persist() for k, v in clean_outputs(star).items()}
+    outputs = {k: stage(v, k) for k, v in clean_outputs(star).items()}
     counts = Q.unmapped_counts(outputs["gen_data"], outputs["price_data"], outputs["fuel_data"])
     blocked = counts.where(F.col("unmapped") > 0).count() > 0
     report = []
@@ -106,7 +106,7 @@ def clean_csv(spark: SparkSession, star: Star, out_root: str) -> DataFrame:
 
 def land_raw(spark: SparkSession, pages: DataFrame, out_path: str) -> DataFrame:
     """Land the records of complete slices as one headed CSV folder of text columns."""
-    records = P.paged_scan(pages).persist()
+    records = P.paged_scan(pages)
     write_csv(records.select(*GEN_COLUMNS), out_path)
     return P.landing_summary(records)
 

@@ -1,7 +1,7 @@
 """The star schema built from the three raw feeds.
 
-``Star`` builds each dimension once per instance (persisted, with its size
-counted so joins can broadcast it safely) and derives facts lazily from
+``Star`` builds each dimension once per instance (staged in the shared work
+folder, with its size counted so joins can broadcast it safely) and derives facts lazily from
 them. Facts carry their surrogate ids only when asked for, because the
 analyses never read them and numbering needs a global order.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.operators import dimensions as D
 from wattline.operators import facts as T
 from wattline.operators.keys import KeyMap, is_small
+from wattline.session import stage
 from wattline.sources.feeds import RawFeeds
 
 STAR_TABLES = ["dim_date", "dim_state", "dim_fuel", "dim_pricesector", "dim_gensector",
@@ -50,56 +51,40 @@ class Star:
     # dimensions ----------------------------------------------------------
     @cached_property
     def price_labels(self) -> DataFrame:
-        """Distinct (area name, area code, sector name) of the price feed, counted once:
-        both price dimensions derive from it, and its size bounds theirs."""
-        labels = self.price.select("state_description", "stateid", "sector_name").distinct().persist()
-        self.small["price_labels"] = is_small(labels)
-        return labels
+        """Distinct (area name, area code, sector name) of the price feed: one scan serves both of its dimensions."""
+        return stage(self.price.select("state_description", "stateid", "sector_name").distinct(), "labels")
 
     @cached_property
     def dim_state(self) -> DataFrame:
-        labels = self.price_labels
-        return self._keep("dim_state", D.dim_state(labels, self.small["price_labels"]))
+        return D.dim_state(self.price_labels)
 
     @cached_property
     def dim_pricesector(self) -> DataFrame:
-        labels = self.price_labels
-        return self._keep("dim_pricesector", D.dim_pricesector(labels, self.small["price_labels"]))
+        return D.dim_pricesector(self.price_labels)
 
     @cached_property
     def gen_labels(self) -> DataFrame:
         """Distinct (sector, fuel description, fuel code) of the generation feed: one
         scan of the largest table serves both of its dimensions."""
-        labels = (self.gen.select("sector_description", "fuel_type_description", "fueltypeid")
-                  .distinct().persist())
-        self.small["gen_labels"] = is_small(labels)
-        return labels
+        return stage(self.gen.select("sector_description", "fuel_type_description", "fueltypeid").distinct(), "labels")
 
     @cached_property
     def dim_gensector(self) -> DataFrame:
-        labels = self.gen_labels
-        return self._keep("dim_gensector", D.dim_gensector(labels, self.small["gen_labels"]))
+        return D.dim_gensector(self.gen_labels)
 
     @cached_property
     def dim_fuel(self) -> DataFrame:
-        labels = self.gen_labels
-        return self._keep("dim_fuel", D.dim_fuel(labels, self.small["gen_labels"]))
+        return D.dim_fuel(self.gen_labels)
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self._keep("dim_date", D.dim_date(self.price))
+        return D.dim_date(stage(self.price.select("period").distinct(), "periods"))
 
     @cached_property
     def small(self) -> dict:
         """Which dimensions were counted and may be broadcast."""
         return {}
 
-    def _keep(self, name: str, dim: DataFrame) -> DataFrame:
-        known = D.is_counted_small(dim)
-        if known is not None:
-            self.small[name] = known
-        return dim.persist()
-
     def is_small(self, name: str) -> bool:
         if name not in self.small:
             self.small[name] = is_small(getattr(self, name))
