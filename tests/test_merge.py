@@ -7,6 +7,7 @@ delivery (then the largest batch) winning each grain, disagreeing winners
 keeping the base row, and the base reduced to one row per grain.
 """
 
+import datetime as dt
 import os
 import re
 from decimal import ROUND_HALF_UP, Decimal
@@ -14,8 +15,10 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from test_golden import make_star
 from wattline.operators import merge as M
 from wattline.operators import quality as Q
+from wattline.plans.merged_fact import MergedFact
 from wattline.plans.star import Star
 from wattline.sources.feeds import RawFeeds
 from wattline.streaming import deliveries as S
@@ -171,21 +174,54 @@ def case(request, spark, small_dir, odd_dir):
     return folder, raw, Star(raw), price, gen, dims(price, gen)
 
 
+def merged_at_once(spark, spec, star, deliveries, root):
+    fact = MergedFact(spark, spec, star, root)
+    fact.prepare()
+    fact.apply(deliveries, 0)
+    return fact
+
+
 @pytest.mark.parametrize("feed", ["price", "generation"])
-def test_upsert_matches_brute_force(case, feed):
+def test_merge_into_stored_fact_matches_brute_force(spark, case, scratch, feed):
     folder, raw, star, price, gen, d = case
     spec = M.PRICE if feed == "price" else M.GEN
     updates = raw.price_updates if feed == "price" else raw.gen_updates
-    merged, rejected, _ = M.upsert(spec, updates, star)
-    got = {tuple(r) for r in merged.collect()}
+    fact = merged_at_once(spark, spec, star, updates, scratch)
     upd = as_dicts(updates)
     want = brute_upsert(feed, price if feed == "price" else gen, upd, d)
-    assert got == want
-    got_reasons = sorted(((r["batch_id"], str(r["delivered_at"]), r["reason"]) for r in as_dicts(rejected)),
-                         key=str)
+    assert {tuple(r) for r in fact.result().collect()} == want
+    got_reasons = sorted(((r["batch_id"], str(r["delivered_at"]), r["reason"]) for r in as_dicts(fact.quarantined())
+                          if r["reason"] != "conflicting_winners"), key=str)
     want_reasons = sorted(((r["batch_id"], str(r["delivered_at"]), reason(feed, r, d)) for r in upd
                            if reason(feed, r, d) is not None), key=str)
     assert got_reasons == want_reasons
+    # The same deliveries again, under their own number and under a new one.
+    for number in (0, 1):
+        fact.apply(updates, number)
+        assert {tuple(r) for r in fact.result().collect()} == want
+
+
+def test_disagreeing_winners_go_to_quarantine(spark, scratch):
+    """A new month delivered once is merged; when a later delivery disagrees with itself, the month goes again."""
+    star = make_star(spark)
+    area, sector = star.dim_state.where("state_short = 'CA'").first(), star.dim_pricesector.where("sector_name IS NOT NULL").first()
+
+    def delivery(batch, *prices):
+        columns = "period string, stateid string, state_description string, sectorid string, sector_name string, " \
+                  "price string, price_units string, batch_id long, delivered_at timestamp_ntz"
+        return spark.createDataFrame([("2031-05", "CA", area.state_long, None, sector.sector_name, p, None, batch,
+                                       dt.datetime(2031, 6, batch)) for p in prices], columns)
+
+    fact = MergedFact(spark, M.PRICE, star, scratch)
+    fact.prepare()
+    before = sorted(map(str, fact.result().collect()))
+    fact.apply(delivery(1, "5"), 1)
+    assert [(r.state_short, r.price_per_kwh) for r in fact.result().where("date_id = 203105").collect()] == [("CA", 5)]
+    fact.apply(delivery(2, "6", "7"), 2)
+    assert sorted(map(str, fact.result().collect())) == before
+    rows = fact.quarantined().collect()
+    assert sorted((r.period, r.stateid, float(r.price), r.reason) for r in rows) == [
+        ("2031-05", "CA", 6.0, "conflicting_winners"), ("2031-05", "CA", 7.0, "conflicting_winners")]
 
 
 def test_quarantine_report(case):
@@ -228,28 +264,16 @@ def test_stream_equals_batch_after_restart(spark, case, scratch, feed):
         os.link(os.path.join(scratch, "all", f), os.path.join(staging, f))
     job = S.run_merge_stream(spark, spec, star, staging, root)
     streamed = {tuple(r) for r in job.result().collect()}
-    batch = {tuple(r) for r in M.upsert(spec, raw.price_updates if feed == "price" else raw.gen_updates,
-                                        star)[0].collect()}
-    assert streamed == batch
-    rejected = job.quarantined().count()
+    batch = merged_at_once(spark, spec, star, raw.price_updates if feed == "price" else raw.gen_updates, f"{scratch}/batch")
+    assert streamed == {tuple(r) for r in batch.result().collect()}
+    rejected = job.quarantined().where("reason <> 'conflicting_winners'").count()
     assert rejected == Q.quarantine_reason(feed, raw.price_updates if feed == "price" else raw.gen_updates,
                                            star).where("reason IS NOT NULL").count()
 
 
-def test_applying_deliveries_twice_changes_nothing(case):
-    folder, raw, star, *_ = case
-    accepted = M.accepted_updates(M.GEN, raw.gen_updates, star)
-    won = M.winners(M.GEN, accepted)
-    once = M.merge(M.GEN, star.fact_gen, won)
-    stored = once.select(*M.GEN.grain, "generation")
-    twice = M.merge(M.GEN, stored, won)
-    assert {tuple(r) for r in once.collect()} == {tuple(r) for r in twice.collect()}
-
-
 def test_winners_on_hand_made_deliveries(spark):
     """Latest delivery wins, then the largest batch; winners that disagree
     (also NULL beside a value) flag a conflict; winners that are all NULL agree."""
-    import datetime as dt
     from decimal import Decimal as D
 
     from pyspark.sql import types as T

@@ -25,10 +25,10 @@ def _rec(i):
             "fueltypeid": "NG", "generation": 1.25 * i}
 
 
-def read(service):
-    reader = PS.PagedFeedReader({"areas": "AA", "years": "2020"}, None)
-    (name, area, year), = reader._slices()
-    return list(reader._read_slice(service, name, area, year, 2, 0, 0))
+def read(service, **options):
+    reader = PS.PagedFeedReader(options or {"areas": "AA", "years": "2020"}, None)
+    (name, area, year, offset), = reader._slices()
+    return list(reader._read_slice(service, name, area, year, offset, 2, 0, 0))
 
 
 PAGES = {0: [_rec(1), _rec(2)], 2: [_rec(3), _rec(4)], 4: [_rec(5)]}
@@ -55,3 +55,8 @@ def test_client_error_and_exhausted_retries_fail():
 def test_generation_needs_areas():
     with pytest.raises(ValueError, match="areas"):
         PS.PagedFeedReader({"years": "2020"}, None)._slices()
+
+
+def test_stopped_slice_goes_on_at_its_offset():
+    rows = read(StandIn({k: v for k, v in PAGES.items() if k >= 2}), slices="AA:2020@2")
+    assert [r[0] for r in rows] == ["2020-03", "2020-04", "2020-05"]

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from conftest import PRICE_COLS, text_frame
 from test_golden import make_star
+from wattline.operators import analyses as A
 from wattline.operators.keys import number_rows
+from wattline.plans import jobs as J
 from wattline.plans import warehouse as W
+from wattline.plans.star import Star
 from wattline.sources.feeds import read_table
 
 
@@ -121,3 +124,36 @@ def test_replacing_one_table_leaves_the_others_readable(spark, scratch):
     assert wh.read("dim_date").count() == 1 and wh.read("fact_prices").count() == 13
     with pytest.raises(ValueError, match="fact_prices is stored as"):
         wh.replace("fact_prices", star.dim_date)
+
+
+@pytest.mark.parametrize("analysis", [
+    A.avg_price_by_state, A.generation_by_fuel, A.price_by_state_sector, A.top_fuel_price_states, A.high_price_states,
+    A.state_generation_mix, A.above_national_avg, A.generation_mix, A.peak_price_month, A.gas_vs_electricity,
+    A.state_price_rank, A.price_yoy, A.running_generation, A.dominant_fuel])
+def test_analyses_of_the_published_star(built_and_published, analysis):
+    built, published = built_and_published
+    rows = sorted(map(str, analysis(published).collect()))
+    assert rows == sorted(map(str, analysis(built).collect()))
+
+
+@pytest.fixture(scope="module")
+def built_and_published(spark, tmp_path_factory):
+    built = make_star(spark)
+    warehouse = W.Warehouse(spark, str(tmp_path_factory.mktemp("published")))
+    warehouse.write_version(built.tables())
+    return built, Star.from_warehouse(warehouse)
+
+
+def test_clean_files_appear_together_or_not_at_all(spark, scratch):
+    files = W.Warehouse(spark, scratch)
+    price = ["2020-01,CA,California,RES,residential,10,cents"]
+    gen = ["2020-01,CA,California,1,utility,NG,natural gas,5,MWh"]
+    gas = ["2020-01,SCA,Natural Gas,PEU,3"]
+    assert all(r.written for r in J.clean_csv(make_star(spark, price, gen, gas), files).collect())
+    folders = {name: files.folder(name) for name in ("gen_data", "price_data", "fuel_data")}
+    assert len({os.path.dirname(f) for f in folders.values()}) == 1
+    assert spark.read.option("header", True).csv(folders["price_data"]).count() == 1
+    # An area that the price feed does not know leaves a label open, so the earlier files stay.
+    unmapped = make_star(spark, price, [*gen, "2020-01,XX,Nowhere,1,utility,NG,natural gas,5,MWh"], gas)
+    assert not any(r.written for r in J.clean_csv(unmapped, files).collect())
+    assert {name: files.folder(name) for name in folders} == folders

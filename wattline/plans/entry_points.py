@@ -21,6 +21,7 @@ from wattline.operators import trends as R
 from wattline.operators.keys import is_small
 from wattline.plans import jobs as J
 from wattline.plans import warehouse as W
+from wattline.plans.merged_fact import MergedFact
 from wattline.plans.star import Star
 from wattline.session import new_work_folder, stage
 from wattline.sources import pages as P
@@ -241,7 +242,7 @@ def job_load_dims(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def job_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return J.clean_csv(spark, _star(spark, folder), new_work_folder(spark, "clean"))
+    return J.clean_csv(_star(spark, folder), W.Warehouse(spark, new_work_folder(spark, "clean")))
 
 
 def job_land_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,22 +303,20 @@ def io_table_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 # deliveries -----------------------------------------------------------------
 
-def _upsert_job(spark: SparkSession, folder: str, spec) -> DataFrame:
-    star = _star(spark, folder)
-    raw = RawFeeds(spark, folder)
-    updates = raw.gen_updates if spec is M.GEN else raw.price_updates
-    merged, rejected, conflicting = M.upsert(spec, updates, star)
-    wh = W.Warehouse(spark, new_work_folder(spark, f"upsert-{spec.feed}"))
-    wh.write_version({"quarantine": rejected, "conflicts": conflicting, "merged": merged})
-    return wh.read("merged")
+def _upsert_job(spark: SparkSession, folder: str, spec, deliveries: DataFrame) -> DataFrame:
+    """Store the fact, merge the deliveries into it and return it; what was not merged is in its quarantine."""
+    fact = MergedFact(spark, spec, _star(spark, folder), new_work_folder(spark, f"upsert-{spec.feed}"))
+    fact.prepare()
+    fact.apply(deliveries, 0)
+    return fact.result()
 
 
 def job_upsert_generation(spark: SparkSession, folder: str) -> DataFrame:
-    return _upsert_job(spark, folder, M.GEN)
+    return _upsert_job(spark, folder, M.GEN, RawFeeds(spark, folder).gen_updates)
 
 
 def job_upsert_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return _upsert_job(spark, folder, M.PRICE)
+    return _upsert_job(spark, folder, M.PRICE, RawFeeds(spark, folder).price_updates)
 
 
 def dq_quarantine_updates(spark: SparkSession, folder: str) -> DataFrame:

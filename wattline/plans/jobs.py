@@ -91,17 +91,18 @@ def clean_outputs(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def clean_csv(spark: SparkSession, star: Star, out_root: str) -> DataFrame:
-    """Write the three labelled CSV folders only if all six unmapped counts are zero."""
+def clean_csv(star: Star, files: Warehouse) -> DataFrame:
+    """Write the three labelled CSV folders as one version, only if all six unmapped counts are zero.
+
+    Readers open ``files.folder(name)`` and see the three of one run, or the earlier ones.
+    """
     outputs = {k: stage(v, k) for k, v in clean_outputs(star).items()}
     counts = Q.unmapped_counts(outputs["gen_data"], outputs["price_data"], outputs["fuel_data"])
     blocked = counts.where(F.col("unmapped") > 0).count() > 0
-    report = []
-    for name, df in outputs.items():
-        if not blocked:
-            write_csv(df, f"{out_root.rstrip('/')}/{name}")
-        report.append((name, df.count(), not blocked))
-    return spark.createDataFrame(report, "output_name string, rows bigint, written boolean")
+    if not blocked:
+        files.write_version(outputs, write=write_csv)
+    report = [(name, df.count(), not blocked) for name, df in outputs.items()]
+    return files.spark.createDataFrame(report, "output_name string, rows bigint, written boolean")
 
 
 def land_raw(spark: SparkSession, pages: DataFrame, out_path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The star schema built from the three raw feeds.
+"""The star schema, built from the three raw feeds or read as a refresh published it.
 
 ``Star`` builds each dimension once per instance (staged in the shared work
 folder, with its size counted so joins can broadcast it safely) and derives facts lazily from
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.operators import dimensions as D
 from wattline.operators import facts as T
 from wattline.operators.keys import KeyMap, is_small
+from wattline.plans.warehouse import Warehouse
 from wattline.session import stage
 from wattline.sources.feeds import RawFeeds
 
@@ -35,6 +36,15 @@ class Star:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Star":
         return cls(RawFeeds(spark, folder))
 
+    @classmethod
+    def from_warehouse(cls, warehouse: Warehouse) -> Star:
+        """The star that a refresh published: analyses of it read the stored tables and no raw feed."""
+        star = cls()
+        for name in DIM_TABLES:
+            setattr(star, name, warehouse.read(name))
+        star._keyed = {name: warehouse.read(name) for name in STAR_TABLES if name not in DIM_TABLES}
+        return star
+
     # raw feeds -----------------------------------------------------------
     @property
     def gen(self) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def write_parquet(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(path)
+
+
 class Warehouse:
     """A folder of versioned tables with a commit log."""
 
@@ -50,24 +55,28 @@ class Warehouse:
     def path(self, version: str, table: str) -> str:
         return _join(self.root, version, table)
 
-    def write_version(self, tables: dict[str, DataFrame]) -> str:
+    def folder(self, table: str) -> str:
+        """Where the newest committed version of a table is."""
+        version = self.latest_version(table)
+        if version is None:
+            raise FileNotFoundError(f"no committed version of {table} under {self.root}")
+        return self.path(version, table)
+
+    def write_version(self, tables: dict[str, DataFrame], write: Callable[[DataFrame, str], None] = write_parquet) -> str:
         """Write the given tables into a new version folder and commit it last; other tables keep theirs.
 
         Facts arrive sorted by month, so month filters skip files by their statistics.
         """
         version = "v-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(self.path(version, name))
+            write(df, self.path(version, name))
         commit = self.spark.createDataFrame(
             [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables))], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
-        version = version or self.latest_version(table)
-        if version is None:
-            raise FileNotFoundError(f"no committed version of {table} under {self.root}")
-        return self.spark.read.parquet(self.path(version, table))
+        return self.spark.read.parquet(self.path(version, table) if version else self.folder(table))
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Replace one table's contents, keeping its columns and types; readers switch when the write is committed."""

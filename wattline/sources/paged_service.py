@@ -12,8 +12,11 @@ Each page request is retried on HTTP 500, 502, 503 and 504 and on
 connection errors, up to three attempts with waits of 1, 2 and 4 seconds
 (scaled by ``retry_wait``); 403, 429 and other statuses fail at once. The
 offset advances by the rows received, and a slice whose pages run out
-before the declared total fails the read. A slice's rows are yielded only once it is
-complete, so a failed or retried task never emits half a slice.
+before the declared total fails the read. Rows are passed on page by page, so a
+task holds one page at a time; Spark discards the output of a task that fails.
+
+A landing run that stopped goes on where it was: the option ``slices`` takes
+names with an offset, such as ``CA:2020@10000``, and only later rows are fetched.
 
 The service is at ``base_url``; its API key is read on the executor from the
 environment variable named by ``api_key_env`` and never appears in options
@@ -77,7 +80,7 @@ class ServiceError(RuntimeError):
 
 class Slice(InputPartition):
     def __init__(self, slices):
-        self.slices = slices  # list of (slice name, area or None, year)
+        self.slices = slices  # list of (slice name, area or None, year, first offset)
 
 
 def _to_text(v):
@@ -136,11 +139,12 @@ class PagedFeedReader(DataSourceReader):
     def _slices(self):
         named = [x.strip() for x in self.options.get("slices", "").split(",") if x.strip()]
         if named:
-            # Explicit slice names: AREA:YEAR for generation, YEAR otherwise.
+            # Explicit slice names: AREA:YEAR for generation, YEAR otherwise, with @OFFSET to go on from there.
             out = []
             for n in named:
+                n, _, offset = n.partition("@")
                 area, _, year = n.rpartition(":")
-                out.append((n, area or None, int(year)))
+                out.append((n, area or None, int(year), int(offset or 0)))
             return out
         years = [int(y) for y in self.options.get("years", "").split(",") if y.strip()]
         if not years:
@@ -150,8 +154,8 @@ class PagedFeedReader(DataSourceReader):
             areas = [a.strip() for a in self.options.get("areas", "").split(",") if a.strip()]
             if not areas:
                 raise ValueError("the generation feed is read by area: name them in the option areas")
-            return [(f"{a}:{y}", a, y) for a in areas for y in years]
-        return [(str(y), None, y) for y in years]
+            return [(f"{a}:{y}", a, y, 0) for a in areas for y in years]
+        return [(str(y), None, y, 0) for y in years]
 
     def partitions(self):
         slices = self._slices()
@@ -181,13 +185,12 @@ class PagedFeedReader(DataSourceReader):
         length = int(self.options.get("page_length", 5000))
         wait = float(self.options.get("retry_wait", 1.0))
         pause = float(self.options.get("pause", 0.0))
-        for name, area, year in partition.slices:
-            yield from self._read_slice(transport, name, area, year, length, wait, pause)
+        for name, area, year, offset in partition.slices:
+            yield from self._read_slice(transport, name, area, year, offset, length, wait, pause)
 
-    def _read_slice(self, transport, name, area, year, length, wait, pause):
-        """All rows of one slice, or ServiceError if it cannot be read completely."""
+    def _read_slice(self, transport, name, area, year, offset, length, wait, pause):
+        """The rows of one slice from ``offset`` on; a ServiceError follows if it cannot be read completely."""
         keys, order = self.spec["keys"], self.spec["columns"]
-        rows, offset, total = [], 0, None
         while True:
             env = fetch_page(transport, name, offset, length, self._params(area, year), wait)
             response = env.get("response") or {}
@@ -195,15 +198,14 @@ class PagedFeedReader(DataSourceReader):
             data = response.get("data") or []
             for rec in data:
                 by_col = {col: _to_text(rec.get(key)) for key, col in keys.items()}
-                rows.append(tuple(by_col.get(c) for c in order))
+                yield tuple(by_col.get(c) for c in order)
             offset += len(data)
             if offset >= total or not data:
                 break
             if pause:
                 time.sleep(pause)
-        if len(rows) != total:
-            raise ServiceError(f"slice {name} ended at {len(rows)} of {total} rows")
-        return rows
+        if offset != total:
+            raise ServiceError(f"slice {name} ended at {offset} of {total} rows")
 
 
 class PagedFeedSource(DataSource):
