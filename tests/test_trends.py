@@ -207,6 +207,13 @@ def test_imputation_backtest(star):
     assert all(r.rollup_mae is not None and r.rollup_mae >= 0 for r in checked)
 
 
+def test_imputation_backtest_of_repeated_rows(spark):
+    from conftest import GEN_COLS, text_frame
+    months = [f"2020-0{m},AA,Area,1,S,NG,gas,{g}" for m, g in ((1, 10), (2, 26), (3, 30))]
+    row, = MD.gen_imputation_backtest(text_frame(spark, GEN_COLS, months * 2)).collect()
+    assert (row.fueltypeid, row.values_tested, row.interp_mae, row.carry_mae) == ("NG", 1, 6.0, 16.0)
+
+
 def test_withheld_estimates(spark):
     from conftest import GEN_COLS, text_frame
     # made-up generation rows: one withheld fuel under a reported roll-up, one gap inside a series

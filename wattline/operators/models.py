@@ -139,6 +139,13 @@ def price_forecast_next_month(series: DataFrame, window: int = 12) -> DataFrame:
 # ---------------------------------------------------------------------------
 # withheld generation values
 
+def generation_series(gen: DataFrame) -> DataFrame:
+    """One value ``g`` per area, sector, fuel and month; of repeated rows the largest counts."""
+    return (gen.where(valid_period("period"))
+            .select("location", "sectorid", "fueltypeid", "period", typed_measure("generation", GENERATION_TYPE).alias("g"))
+            .groupBy("location", "sectorid", "fueltypeid", "period").agg(F.max("g").alias("g")))
+
+
 def gen_withheld_imputation(gen: DataFrame) -> DataFrame:
     """Estimates for generation values the feed withholds (NULL or missing tokens).
 
@@ -155,11 +162,7 @@ def gen_withheld_imputation(gen: DataFrame) -> DataFrame:
 
     Rows with no estimate (a series never reported) are returned with NULL.
     """
-    rows = (gen.where(valid_period("period"))
-            .select("location", "sectorid", "fueltypeid", "period",
-                    typed_measure("generation", GENERATION_TYPE).alias("g"))
-            # The feed may repeat rows; a series has one value a month.
-            .groupBy("location", "sectorid", "fueltypeid", "period").agg(F.max("g").alias("g")))
+    rows = generation_series(gen)
     group = ["location", "sectorid", "period"]
     is_all = F.col("fueltypeid") == "ALL"
     per_group = rows.groupBy(*group).agg(
@@ -196,7 +199,6 @@ def gen_withheld_imputation(gen: DataFrame) -> DataFrame:
                            method.alias("method"))
 
 
-
 # ---------------------------------------------------------------------------
 # held-out accuracy
 
@@ -232,10 +234,7 @@ def gen_imputation_backtest(gen: DataFrame) -> DataFrame:
     determines (all other fuels and the roll-up reported) with the mean
     absolute error of rebuilding them from it.
     """
-    rows = (gen.where(valid_period("period"))
-            .select("location", "sectorid", "fueltypeid", "period",
-                    typed_measure("generation", GENERATION_TYPE).alias("g"))
-            .withColumn("t", period_to_month_index("period")))
+    rows = generation_series(gen).withColumn("t", period_to_month_index("period"))
     series = ["location", "sectorid", "fueltypeid"]
     known = F.when(F.col("g").isNotNull(), F.struct(F.col("t").alias("t"), F.col("g").alias("g")))
     w_before = Window.partitionBy(*series).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)

@@ -151,10 +151,12 @@ def gas_electric_correlation(star) -> DataFrame:
          .groupBy("state_short", "date_id").agg(exact_mean("price_per_mmbtu").cast("double").alias("g")))
     both = e.join(g, ["state_short", "date_id"]).where(F.col("e").isNotNull() & F.col("g").isNotNull())
     per = both.groupBy("state_short").agg(
-        F.count(F.lit(1)).alias("months"), F.corr("e", "g").alias("_corr"),
+        F.count(F.lit(1)).alias("months"), F.covar_pop("e", "g").alias("_cov"),
         F.stddev_pop("e").alias("_se"), F.stddev_pop("g").alias("_sg"))
     ok = (F.col("months") >= 3) & (F.col("_se") > 0) & (F.col("_sg") > 0)
-    return per.select("state_short", F.col("months").cast("int"), F.when(ok, F.col("_corr")).alias("corr"))
+    return per.select("state_short", F.col("months").cast("int"),
+                      # A constant series has no correlation.
+                      F.when(ok, F.try_divide("_cov", F.col("_se") * F.col("_sg"))).alias("corr"))
 
 
 def price_trend_slope(star) -> DataFrame:

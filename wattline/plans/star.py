@@ -27,6 +27,9 @@ DIM_TABLES = STAR_TABLES[:5]
 class Star:
     """Dimensions, key maps and facts of one set of raw feeds."""
 
+    labels_of = {"dim_state": "price_labels", "dim_pricesector": "price_labels", "dim_gensector": "gen_labels",
+                 "dim_fuel": "gen_labels"}
+
     def __init__(self, raw: RawFeeds | None = None, *, gen: DataFrame | None = None,
                  price: DataFrame | None = None, gas: DataFrame | None = None):
         self.raw = raw
@@ -42,6 +45,7 @@ class Star:
         star = cls()
         for name in DIM_TABLES:
             setattr(star, name, warehouse.read(name))
+        star.labels_of = {}
         star._keyed = {name: warehouse.read(name) for name in STAR_TABLES if name not in DIM_TABLES}
         return star
 
@@ -97,7 +101,9 @@ class Star:
 
     def is_small(self, name: str) -> bool:
         if name not in self.small:
-            self.small[name] = is_small(getattr(self, name))
+            # A dimension has no more members than the distinct labels it was built from, whose count is in their files.
+            labels = self.labels_of.get(name)
+            self.small[name] = is_small(getattr(self, labels or name))
         return self.small[name]
 
     # key maps used by the fact transforms -------------------------------

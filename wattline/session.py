@@ -80,7 +80,8 @@ def stage(df, purpose: str = "stage"):
     spark = df.sparkSession
     path = new_work_folder(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The known schema saves a look into the files.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_size_check(small: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
