@@ -82,7 +82,7 @@ def link_similar(left: SignatureTree, right: SignatureTree, labels: np.ndarray,
         if a.children or b.children:
             if a is b:
                 pairs += [(x, y) for i, x in enumerate(a.children) for y in a.children[i:]]
-            elif len(a.members) >= len(b.members) and a.children:
+            elif a.children and (len(a.members) >= len(b.members) or not b.children):
                 pairs += [(x, b) for x in a.children]
             else:
                 pairs += [(a, y) for y in b.children]
