@@ -29,8 +29,8 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares nine tenths of its three-word shingles."""
-    return keep_one_of_each_group(docs)
+    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    return keep_one_of_each_group(docs, size=5, percent=80)
 
 
 def benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

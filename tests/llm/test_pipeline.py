@@ -43,6 +43,13 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, folder):
     assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) <= 1
 
 
+def test_a_copy_with_an_appended_paragraph_goes(spark, folder):
+    words = [f"w{k}" for k in range(215)]
+    texts = [" ".join(words[:100]), " ".join(words[:115]), " ".join(words[60:160]), " ".join(words[160:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.near_copies(spark, docs, folder).collect()) == [0, 2, 3]
+
+
 def test_stages_take_empty_tables(spark, folder):
     docs = spark.createDataFrame([], COLUMNS)
     for name, stage in corpus_pipeline.STAGES:

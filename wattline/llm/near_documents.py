@@ -210,13 +210,14 @@ def near_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
             .select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id")))
 
 
-def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 3, percent: int = 90) -> DataFrame:
     """``docs`` without the near-copies of a document with a smaller key.
 
+    ``size`` and ``percent`` say what a near-copy is, as in ``near_documents``.
     Rows equal in key and text are one document and leave one row. Rows with a
     NULL key stay.
     """
-    groups = stage(near_documents(docs, key, text), "groups")
+    groups = stage(near_documents(docs, key, text, size, percent), "groups")
     copies = groups.where(F.col("component_id") != F.col(key)).select(key).distinct()
     repeated = groups.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
     kept = docs.join(with_size_check(copies), key, "left_anti").select(*docs.columns)
