@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept:
 
-1. language: texts in no language go, missing language labels are filled in.
+1. language: texts without a letter go, missing language labels are filled in.
 2. near_copies: one document of each group of near-copies stays.
 3. benchmark: documents that repeat a passage of a benchmark go.
 4. mix: small sources are used more than once, so that all meet their weights.
@@ -23,9 +23,9 @@ from wattline.session import stage, with_size_check
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told and label those that have no label."""
-    labelled = label_languages(docs, train_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without a letter and label those that have no label, as far as other labels teach how."""
+    labelled = label_languages(docs, train_languages(docs)).where(F.col("text").rlike(r"\p{L}"))
+    return labelled.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,6 +50,13 @@ def test_a_copy_with_an_appended_paragraph_goes(spark, folder):
     assert sorted(r["doc_id"] for r in corpus_pipeline.near_copies(spark, docs, folder).collect()) == [0, 2, 3]
 
 
+def test_documents_stay_where_no_language_is_labelled(spark, folder):
+    texts = ["the river", "река", None, "", "123 !!"]
+    docs = spark.createDataFrame([(k, text, None) for k, text in enumerate(texts)], "doc_id long, text string, lang string")
+    found = corpus_pipeline.language(spark, docs, folder).collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in found) == [(0, None), (1, None)]
+
+
 def test_stages_take_empty_tables(spark, folder):
     docs = spark.createDataFrame([], COLUMNS)
     for name, stage in corpus_pipeline.STAGES:
