@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattline.llm.words import LETTERS_AND_DIGITS, LOWER, add_text_columns, text_chunks
+from wattline.session import stage
 
 GRAM_BITS = 18
 GRAM_SIZES = (4, 5, 6)
@@ -115,17 +116,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
                    per_class: int = 2000) -> ToxicityModel:
     """Fit the model on labelled texts: at most ``per_class`` of each label, chosen by a hash of their key.
 
-    The sample is bounded, so its texts may be fitted on the driver. Rows
+    The sample is bounded, so its texts may be fitted on the driver; scores
+    still follow how common each label is among all labelled texts. Rows
     without a label, or with one other than 0 and 1, teach nothing.
     """
+    known = stage(labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("__label")).distinct()
+                  .join(docs.select(key), key, "left_semi"), "labels")
+    counts = {r["__label"]: r["count"] for r in known.groupBy("__label").count().collect()}
+    # A class of up to per_class texts is taken whole, a larger one is thinned by this factor.
+    clean, toxic = (max(counts.get(value, 0) / per_class, 1) for value in (0, 1))
+
     def chosen(value: int) -> DataFrame:
-        return (labels.where(F.col(label) == value).select(key, F.col(label).alias("__label")).dropDuplicates([key])
-                .orderBy(F.xxhash64(key), key).limit(per_class))
+        return known.where(F.col("__label") == value).orderBy(F.xxhash64(key), key).limit(per_class)
 
     sample = chosen(0).unionByName(chosen(1))
     rows = (docs.join(F.broadcast(sample), key).orderBy(F.xxhash64(key))
             .select(F.coalesce(F.col(text), F.lit("")).alias("text"), "__label").toPandas())
-    return fit_toxicity(rows["text"].tolist(), rows["__label"].to_numpy())
+    return fit_toxicity(rows["text"].tolist(), rows["__label"].to_numpy(), odds=toxic / clean)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
