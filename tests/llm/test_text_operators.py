@@ -157,6 +157,14 @@ def test_license_names_and_texts(spark):
     assert found == {1: [("mit", "name", 0), ("mit", "name", 3)], 2: [("mit", "text", 1)], 3: [], 4: [], 5: [("gpl", "name", 1)], 6: []}
 
 
+def test_a_licence_text_is_found_where_its_end_is_missing_everywhere(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    docs = spark.createDataFrame([(1, grant), (2, f"x {grant}"), (3, "free of charge")], "doc_id long, text string")
+    found = {r["doc_id"]: [(m["label"], m["first_word"]) for m in r["license_matches"]]
+             for r in scan_licenses(docs, index_licenses(docs)).collect()}
+    assert found == {1: [("mit", 0)], 2: [("mit", 1)], 3: []}
+
+
 def test_toxicity_of_unseen_spellings(spark):
     # Invented insults stand in for toxic text.
     rng = random.Random(3)

@@ -1,9 +1,9 @@
 """Licence names and licence texts inside documents.
 
-Licence wordings are indexed by the place of their rarest words, as counted
-over the whole corpus. A document's occurrences of those words say where a
-wording would have to begin; there its other words are compared in place, and
-a match counts only if the wording's key phrase stands whole.
+A match counts only if the wording's key phrase stands whole, so wordings are
+indexed by the rarest word of that phrase, as counted over the whole corpus. A
+document's occurrences of the word say where a wording would have to begin;
+there its other words are compared in place.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ class Wording:
     kind: str
     words: np.ndarray
     key: slice
-    anchors: np.ndarray
+    anchor: int
 
 
 def _hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
@@ -74,8 +74,8 @@ def _finder(wanted: np.ndarray) -> np.ndarray:
     return table
 
 
-def index_licenses(docs: DataFrame, text: str = "text", anchors: int = 3) -> list[Wording]:
-    """Index each wording by its ``anchors`` rarest words, by the number of documents that hold them."""
+def index_licenses(docs: DataFrame, text: str = "text") -> list[Wording]:
+    """Index each wording by the word of its key phrase that the fewest documents hold."""
     phrases = [(label, "name", phrase, phrase) for label, phrase in NAMES] + [(a, "text", b, c) for a, b, c in WORDINGS]
     vocabulary = np.unique(np.concatenate([_hash_phrase(x[2]) for x in phrases]))
     table = _finder(vocabulary)
@@ -100,10 +100,9 @@ def index_licenses(docs: DataFrame, text: str = "text", anchors: int = 3) -> lis
     for label, kind, phrase, key in phrases:
         words = _hash_phrase(phrase)
         first = phrase[:phrase.index(key)].count(" ")
-        rarity = frequency[np.searchsorted(vocabulary, words)]
-        # A name is matched whole, so one of its words finds every place.
-        chosen = np.argsort(rarity, kind="stable")[:1 if kind == "name" else anchors]
-        index.append(Wording(label, kind, words, slice(first, first + len(key.split())), chosen))
+        place = slice(first, first + len(key.split()))
+        rarity = frequency[np.searchsorted(vocabulary, words[place])]
+        index.append(Wording(label, kind, words, place, first + int(rarity.argmin())))
     return index
 
 
@@ -115,7 +114,7 @@ def scan_licenses(docs: DataFrame, index: list[Wording], text: str = "text", kee
     found, the word it starts at (from 0), and the share of the wording's words
     that stand in place: all for names, at least ``least`` for texts.
     """
-    table = _finder(np.concatenate([w.words[w.anchors] for w in index]))
+    table = _finder(np.array([w.words[w.anchor] for w in index]))
 
     def compute(column: pa.Array) -> list[pa.Array]:
         counts, found = [np.zeros(0, np.int64)], [(np.zeros(0, np.int64),) * 4]
@@ -125,10 +124,8 @@ def scan_licenses(docs: DataFrame, index: list[Wording], text: str = "text", kee
             at = np.flatnonzero(table[hashes & np.uint64(0xFFFF)])
             owner = np.searchsorted(words.offsets, at, "right") - 1
             for number, wording in enumerate(index):
-                placed = [(at[mine] - anchor, owner[mine]) for anchor in wording.anchors
-                          for mine in [hashes[at] == wording.words[anchor]]]
-                starts, first = np.unique(np.concatenate([x[0] for x in placed]), return_index=True)
-                own = np.concatenate([x[1] for x in placed])[first]
+                mine = hashes[at] == wording.words[wording.anchor]
+                starts, own = at[mine] - wording.anchor, owner[mine]
                 begin, end = words.offsets[own], words.offsets[own + 1]
                 place = starts[:, None] + np.arange(len(wording.words))
                 inside = (place >= begin[:, None]) & (place < end[:, None])
