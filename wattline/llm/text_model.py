@@ -4,8 +4,9 @@ The model predicts each byte from up to five before it by partial matching. A
 trie holds what follows each context of one to five bytes; a byte that is not
 known to follow a context is predicted by the next shorter one, at the price of
 an escape, and the bytes that the longer context had offered are left out there.
-A pair of context and byte is held if it makes up a fixed share of all bytes, so
-the trie has a bounded size for a corpus of any size.
+Every context that training holds counts. Short contexts are few and known to
+all tasks. Longer ones stay in a table that is dealt by their last bytes: a piece
+of text asks it once for each distinct run of bytes, and is scored by the answers.
 
 A word-frequency score stands beside it as a baseline.
 """
@@ -17,16 +18,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.words import LOWER, NOT_SPACE, Chunk, find_words, prefix_hash, span_hash, text_chunks
+from wattline.llm.groups import group_edges, whole_groups
+from wattline.llm.words import LOWER, NOT_SPACE, Chunk, find_words, mix, prefix_hash, span_hash, text_chunks
 from wattline.session import stage
 
 # The longest context, in bytes.
 DEPTH = 5
-# The share of all bytes from which a context and its next byte are held: at most 2**20 such pairs of each length exist.
-SHARE = 1 / (1 << 20)
+# Contexts up to this length are known to all tasks: at most 2**24 pairs of them and a next byte exist.
+SHORT = 2
+# Text that asks for its chances together, and text for each part of the table of contexts.
+PIECE_BYTES = 32 << 20
+PART_BYTES = 16 << 20
+# Counts that a task gathers before it hands them on.
+HELD_COUNTS = 4_000_000
 # Words at least this frequent are scored where the text is read; others by a join.
 FREQUENT = 1 / (1 << 17)
 # A byte that UTF-8 never uses marks the end of a text, and the time before it.
@@ -40,6 +48,14 @@ def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, place[found]
 
 
+def _summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, with the sum of their counts."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = group_edges(codes)[:-1]
+    return codes[first], np.add.reduceat(n[order], first) if len(codes) else n
+
+
 @dataclass
 class Level:
     """What follows contexts of one length: log10 chances of known bytes, and log10 of what an escape leaves for the others."""
@@ -68,6 +84,24 @@ class ByteModel:
             logs[known] = level.chances[at]
         return logs
 
+    def with_longer(self, codes: np.ndarray, n: np.ndarray, last: int) -> ByteModel:
+        """This model with further levels, up to contexts of ``last`` bytes, from how often each code occurs.
+
+        An escape from a context is as likely as if each kind of byte after it
+        had been seen once more in its place.
+        """
+        model = ByteModel(self.single, list(self.levels))
+        for length in range(len(self.levels) + 1, last + 1) if len(codes) else ():
+            pairs, seen = _summed(codes & (1 << 8 * (length + 1)) - 1, n)
+            edges = group_edges(pairs >> 8)
+            first, kinds = edges[:-1], np.diff(edges)
+            whole = np.add.reduceat(seen, first) + kinds
+            # The shorter context's chances of the bytes not offered here are scaled up to what the escape leaves.
+            others = 1 - np.add.reduceat(10 ** model.log_chances(pairs), first)
+            escapes = np.log10(kinds / whole / np.maximum(others, 1e-9))
+            model.levels.append(Level(pairs, np.log10(seen / np.repeat(whole, kinds)), pairs[first] >> 8, escapes))
+        return model
+
 
 def _byte_contexts(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of each text, and its end, with the bytes before it in one number; and each text's range."""
@@ -83,46 +117,105 @@ def _byte_contexts(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return codes[use], chunk.offsets + np.arange(len(chunk.offsets))
 
 
-def count_bytes(texts: DataFrame) -> DataFrame:
-    """How often each byte follows each ``DEPTH`` bytes: ``code`` and ``n``."""
+def _dealt(codes: np.ndarray, parts: int, *columns: np.ndarray) -> list[pa.Array]:
+    """Part numbers, and the codes of each part packed, with their values of other columns.
+
+    Codes with the same last bytes before the next one share a part, so a part
+    holds all that is known of its contexts.
+    """
+    last = (codes >> 8 & (1 << 8 * (SHORT + 1)) - 1).astype(np.uint64)
+    part = (mix(last + np.uint64(1)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    packed = [[c[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)] for c in (x[order] for x in (codes, *columns))]
+    return [pa.array(np.arange(parts), pa.int32()), *[pa.array(p, pa.binary()) for p in packed]]
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def count_bytes(texts: DataFrame, parts: int = 32) -> DataFrame:
+    """How often each byte follows each ``DEPTH`` bytes: packed ``codes`` and counts ``n``, by ``part`` of the table.
+
+    A code may come more than once; its counts add up.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, n, waiting = np.zeros(0, np.int64), np.zeros(0, np.int64), []
         for batch in batches:
-            for chunk in text_chunks(batch.column(0), 2 << 20):
-                codes, n = np.unique(_byte_contexts(chunk)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["code", "n"])
+            for chunk in text_chunks(batch.column(0), 4 << 20):
+                waiting.append(np.unique(_byte_contexts(chunk)[0], return_counts=True))
+                if sum(len(x) for x, _ in waiting) > HELD_COUNTS:
+                    codes, n = _summed(*(np.concatenate(x) for x in zip((codes, n), *waiting, strict=True)))
+                    waiting = []
+                    if len(codes) > HELD_COUNTS:
+                        yield pa.RecordBatch.from_arrays(_dealt(codes, parts, n), names=["part", "codes", "n"])
+                        codes, n = codes[:0], n[:0]
+        codes, n = _summed(*(np.concatenate(x) for x in zip((codes, n), *waiting, strict=True)))
+        if len(codes):
+            yield pa.RecordBatch.from_arrays(_dealt(codes, parts, n), names=["part", "codes", "n"])
 
-    return texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "part int, codes binary, n binary")
 
 
 def train_byte_model(counts: DataFrame) -> ByteModel:
-    """Build the trie from ``count_bytes``; without any text all bytes are equally likely.
+    """The levels of short contexts from ``count_bytes``; without any text all bytes are equally likely."""
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, n = _summed(_unpacked(batch.column(1)) & (1 << 8 * (SHORT + 1)) - 1, _unpacked(batch.column(2)))
+            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["code", "n"])
 
-    An escape from a context is as likely as if each kind of byte after it had
-    been seen once more in its place.
-    """
-    seen = np.zeros(256)
-    for row in counts.groupBy(F.col("code").bitwiseAND(255).alias("byte")).agg(F.sum("n").alias("n")).collect():
-        seen[row["byte"]] = row["n"]
-    kinds, total = np.count_nonzero(seen), seen.sum()
+    rows = counts.mapInArrow(shorten, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
+    codes, n = rows["code"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+    seen = np.bincount(codes & 255, n, 256)
+    kinds = np.count_nonzero(seen)
     chance = np.where(seen > 0, seen, max(kinds, 1) / max(256 - kinds, 1))
-    model = ByteModel(np.log10(chance / chance.sum()), [])
-    least = max(total * SHARE, 1)
-    for length in range(1, DEPTH + 1):
-        pairs = counts.groupBy(F.col("code").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("code")).agg(F.sum("n").alias("n"))
-        # A context has at most 256 followers.
-        contexts = pairs.groupBy(F.shiftright("code", 8).alias("context")).agg(
-            (F.sum("n") + F.count("*")).alias("whole"), F.collect_list(F.when(F.col("n") >= least, F.struct("code", "n"))).alias("known"))
-        known = contexts.select("context", "whole", F.explode("known").alias("k")).select("context", "whole", "k.code", "k.n")
-        rows = known.toPandas().sort_values("code")
-        if rows.empty:
-            break
-        code, own = rows["code"].to_numpy(), (rows["n"] / rows["whole"]).to_numpy()
-        context, first = np.unique(rows["context"].to_numpy(), return_index=True)
-        # The shorter context's chances of the bytes not offered here are scaled up to what the escape leaves.
-        others = 1 - np.add.reduceat(10 ** model.log_chances(code), first)
-        escapes = np.log10((1 - np.add.reduceat(own, first)) / np.maximum(others, 1e-9))
-        model.levels.append(Level(code, np.log10(own), context, escapes))
-    return model
+    return ByteModel(np.log10(chance / chance.sum()), []).with_longer(codes, n, SHORT)
+
+
+def score_bytes(texts: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
+    """``row`` and ``model_score`` for every ``row`` and ``text``, by ``count_bytes`` in as many ``parts``.
+
+    Texts with an equal ``piece`` are scored together.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(train_byte_model(counts))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "piece"):
+            found = [np.unique(_byte_contexts(chunk)[0], return_counts=True)[0]
+                     for column in table.column("text").chunks for chunk in text_chunks(column, 4 << 20)]
+            part, codes = _dealt(np.unique(np.concatenate(found)), parts)
+            yield pa.RecordBatch.from_arrays([part, codes, pa.array([table.column("piece")[0].as_py()] * parts, pa.int64())],
+                                             names=["part", "codes", "piece"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "part"):
+            known, asked = table.filter(pc.field("piece").is_null()), table.filter(pc.field("piece").is_valid())
+            model = shared.value.with_longer(_unpacked(known.column("codes")), _unpacked(known.column("n")), DEPTH)
+            codes, which = np.unique(_unpacked(asked.column("codes")), return_inverse=True)
+            chances = model.log_chances(codes)[which]
+            cuts = np.r_[0, np.cumsum([len(x) // 8 for x in asked.column("codes").to_pylist()])].astype(int)
+            packed = [chances[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            yield from pa.table({"piece": asked.column("piece"), "codes": asked.column("codes"),
+                                 "chances": pa.array(packed, pa.binary())}).to_batches()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "piece"):
+            answers, own = table.filter(pc.field("codes").is_valid()), table.filter(pc.field("codes").is_null())
+            codes, chances = pa.array(_unpacked(answers.column("codes"))), _unpacked(answers.column("chances"), np.float64)
+            for batch in own.select(["row", "text"]).to_batches():
+                for chunk in text_chunks(batch.column(1), 4 << 20):
+                    asked, at = _byte_contexts(chunk)
+                    place = pc.index_in(pa.array(asked), value_set=codes).to_numpy()
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.first, len(chunk)),
+                                                      pa.array(np.diff(np.r_[0, np.cumsum(chances[place])][at]))],
+                                                     names=["row", "model_score"])
+
+    asked = texts.select("piece", "text").mapInArrow(ask, "part int, codes binary, piece long")
+    answers = (counts.unionByName(asked, allowMissingColumns=True).repartition(parts, "part").sortWithinPartitions("part")
+               .mapInArrow(answer, "piece long, codes binary, chances binary"))
+    return (texts.select("piece", "row", "text").unionByName(answers, allowMissingColumns=True).repartition("piece")
+            .sortWithinPartitions("piece").mapInArrow(add_up, "row long, model_score double"))
 
 
 def _word_hashes(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -156,26 +249,27 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep:
     spark = docs.sparkSession
     learned = training.select(F.col(text).cast("string"))
     counts = stage(count_words(learned), "word-counts")
-    ends = training.count()
+    ends, trained = learned.agg(F.count("*"), F.sum(F.octet_length(text))).first()
     totals = counts.agg(F.sum("n"), F.count("*")).first()
     n, distinct = (totals[0] or 0) + ends, totals[1] + (ends > 0)
     frequent = counts.where(F.col("n") >= max(n * FREQUENT, 1)).orderBy("word").toPandas()
     words, logs = frequent["word"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(float) + 0.5)
-    shared = spark.sparkContext.broadcast((train_byte_model(stage(count_bytes(learned), "byte-counts")), words, logs))
+    shared = spark.sparkContext.broadcast((words, logs))
     names = ("model_score", "n_tokens", "n_known", "train_tokens", "word_score")
     kept = [c for c in (docs.columns if keep is None else keep) if c not in names]
     source = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("kept"), F.monotonically_increasing_id().alias("row"),
                          F.col(text).cast("string").alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, words, logs = shared.value
+        words, logs = shared.value
         finder = np.zeros(1 << 20, bool)
         finder[words & 0xFFFFF] = True
+        piece, held = 0, PIECE_BYTES
         for batch in batches:
             for chunk in text_chunks(batch.column(2)):
-                codes, at = _byte_contexts(chunk)
-                codes, which = np.unique(codes, return_inverse=True)
-                scores = np.diff(np.r_[0, np.cumsum(model.log_chances(codes)[which])][at])
+                if held >= PIECE_BYTES:
+                    piece, held = batch.column(1)[chunk.first].as_py(), 0
+                held += len(chunk.data)
                 hashes, offsets = _word_hashes(chunk)
                 known = np.zeros(len(hashes), bool)
                 maybe = np.flatnonzero(finder[hashes & 0xFFFFF])
@@ -187,18 +281,21 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep:
                 rare = np.r_[0, np.cumsum(~known)][offsets].astype(np.int32)
                 rows = batch.slice(chunk.first, len(chunk))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(scores), pa.array(np.diff(offsets) + 1),
+                    [*rows.columns, pa.array(np.full(len(chunk), piece)), pa.array(np.diff(offsets) + 1),
                      pa.array(np.diff(np.r_[0, np.cumsum(known)][offsets])), pa.array(np.diff(np.r_[0, np.cumsum(gained)][offsets])),
                      pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known]))],
-                    names=["kept", "row", "score", "n_tokens", "n_known", "logs", "rare"])
+                    names=["kept", "row", "text", "piece", "n_tokens", "n_known", "logs", "rare"])
 
     kind = source.schema["kept"].dataType.simpleString()
-    scored = stage(source.mapInArrow(score, f"kept {kind}, row long, score double, n_tokens long, n_known long, logs double, "
+    scored = stage(source.mapInArrow(score, f"kept {kind}, row long, text string, piece long, n_tokens long, n_known long, logs double, "
                                             "rare array<long>"), "scores")
+    size = (trained or 0) + (scored.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    parts = max(32, -(-size // PART_BYTES))
+    by_bytes = score_bytes(scored, stage(count_bytes(learned, parts), "byte-counts"), parts)
     rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
             .groupBy("row").agg(F.count("n").alias("found"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs")))
     whole = float(np.log10(n + 0.5 * (distinct + 1)))
     known = F.col("n_known") + F.coalesce("found", F.lit(0)) + int(ends > 0)
     word_score = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + float(np.log10(ends + 0.5)) - F.col("n_tokens") * whole
-    return scored.join(rare, "row", "left").select("kept.*", F.col("score").alias("model_score"), "n_tokens", known.alias("n_known"),
+    return scored.join(rare, "row", "left").join(by_bytes, "row").select("kept.*", "model_score", "n_tokens", known.alias("n_known"),
                                                    F.lit(n).cast("long").alias("train_tokens"), word_score.alias("word_score"))
