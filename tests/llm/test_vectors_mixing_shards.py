@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from wattline.llm.mixing import earliest_deadline_first, mix_sources, whole_shares
+from wattline.llm.mixing import mix_sources
 from wattline.llm.near_vectors import near_vectors
 from wattline.llm.shards import shuffle_into_shards
 
@@ -26,15 +26,29 @@ def test_near_vectors_equal_all_cosines(spark):
     assert 0.97 * (near.sum() - len(unit)) <= links <= near.sum() - len(unit)
 
 
-def test_every_stretch_of_the_mix_is_within_a_block_of_its_weights():
-    shares = whole_shares([5, 1, 1, 0.2, 3.3], 64)
-    plan = earliest_deadline_first(shares)
-    assert [slot for _, _, slot in plan] == list(range(64))
-    done = [0] * len(shares)
-    for source, block, slot in plan:
-        assert block == done[source]
-        done[source] += 1
-        assert all(abs(n - (slot + 1) * share / 64) < 1 for n, share in zip(done, shares, strict=True))
+def test_at_any_time_of_the_mix_each_source_is_within_a_block_of_its_weight(spark):
+    weights = {"a": 5, "b": 1, "c": 1, "d": 0.2, "e": 3.3}
+    docs = spark.createDataFrame([(f"{s}{k}", s) for s in weights for k in range(40)], "doc_id string, source string")
+    mixed = mix_sources(docs, "source", F.lit(1), F.xxhash64("doc_id"), weights, block_size=1).orderBy("mix_slot").collect()
+    done = dict.fromkeys(weights, 0)
+    for row in mixed:
+        targets = {s: row["mix_slot"] * w / 10.5 for s, w in weights.items()}
+        assert row["mix_round"] * 40 + row["mix_block"] == done[row["source"]]
+        assert all(abs(n - targets[s]) < 1 for s, n in done.items())
+        done[row["source"]] += 1
+        assert all(abs(n - targets[s]) < 1 + 1e-9 for s, n in done.items())
+    assert min(done.values()) == 40
+
+
+def test_a_tiny_source_is_used_as_often_as_its_weight_asks(spark):
+    docs = spark.createDataFrame([(k, "big" if k else "tiny", 1_000_000 if k else 100) for k in range(3000)],
+                                 "doc_id long, source string, size long")
+    mixed = mix_sources(docs, "source", F.col("size"), F.xxhash64("doc_id"), block_size=1_000_000)
+    # Its weight is (100 / 3e9) ** 0.8 of the large one's, far less than one block in the mix.
+    assert mixed.where("source = 'tiny'").count() == 1
+    # As many sources as there are web domains.
+    many = docs.withColumn("source", F.col("doc_id").cast("string"))
+    assert mix_sources(many, "source", F.lit(1), F.xxhash64("doc_id")).count() == 3000
 
 
 def test_mixing_keeps_every_row_and_lifts_small_sources(spark):

@@ -1,54 +1,22 @@
 """Interleaving of sources so that every stretch of the mix follows the target weights.
 
 Each source's rows are cut into blocks of equal text size. A source of weight w
-owes its k-th block after k / w slots and before (k + 1) / w slots; among the
-blocks released by a slot, the one due first takes it. At any slot each source
-is then less than one block away from its target. Small sources start over
-until the largest one has been used up once, so no row is left out.
+owes its k-th block after k / w blocks of the mix and before (k + 1) / w. Every
+source has a fixed place inside these windows, so that sources of equal weight
+do not come all at once, and blocks are ordered by the times that result. At any
+time each source is then less than one block away from its target. Small sources
+start over until the largest one has been used up once, so no row is left out.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-SLOTS = 4096
-MAX_SOURCES = SLOTS
-
-
-def whole_shares(weights: Sequence[float], slots: int = SLOTS) -> list[int]:
-    """Weights as whole numbers of slots, at least one each, that add up to ``slots``."""
-    total = sum(weights)
-    exact = [w / total * (slots - len(weights)) for w in weights]
-    shares = [int(x) + 1 for x in exact]
-    largest_rest = sorted(range(len(weights)), key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in largest_rest[:slots - sum(shares)]:
-        shares[s] += 1
-    return shares
-
-
-def earliest_deadline_first(shares: Sequence[int]) -> list[tuple[int, int, int]]:
-    """(source, block, slot) for one round in which source s gets ``shares[s]`` slots; later rounds repeat it."""
-    slots = sum(shares)
-    waiting = [(0, s, 0) for s in range(len(shares))]
-    heapq.heapify(waiting)
-    released: list[tuple[int, Fraction, int, int]] = []
-    plan = []
-    for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
-            _, s, block = heapq.heappop(waiting)
-            due = Fraction((block + 1) * slots, shares[s])
-            heapq.heappush(released, (-(-due.numerator // due.denominator), due, s, block))
-        _, _, s, block = heapq.heappop(released)
-        plan.append((s, block, slot))
-        if block + 1 < shares[s]:
-            heapq.heappush(waiting, ((block + 1) * slots // shares[s], s, block + 1))
-    return plan
+from wattline.session import stage, with_size_check
 
 
 def mix_sources(rows: DataFrame, source: str, size: Column, order: Column, weights: Mapping[str | None, float] | None = None,
@@ -56,10 +24,11 @@ def mix_sources(rows: DataFrame, source: str, size: Column, order: Column, weigh
     """Place blocks of every source in one sequence by target weights.
 
     Adds ``mix_block`` (the source's block), ``mix_round`` (0 for a row's first
-    use) and ``mix_slot`` (the block's place in the mix). Without ``weights``,
+    use) and ``mix_slot`` (the block's time in the mix, counted in blocks; rows
+    sorted by it are the mix). Without ``weights``,
     a source's target is its text size to the power ``tempering``, which lifts
     small sources. Rows of a NULL source form a source of their own; a source
-    without a weight is an error. A block holds ``block_size`` of text, give or
+    without a positive weight is an error. A block holds ``block_size`` of text, give or
     take one row: by default as much as the smallest source, at most 1 MB.
     ``order`` is a hash that fixes the order inside a source.
     """
@@ -68,38 +37,36 @@ def mix_sources(rows: DataFrame, source: str, size: Column, order: Column, weigh
     sized = rows.withColumn("__size", size.cast("long")).withColumn("__order", order)
     # A large source is numbered in many slices side by side.
     sized = sized.withColumn("__slice", F.pmod(F.hash("__order"), F.lit(512)))
-    parts = sized.groupBy(F.col(source).alias("__source"), "__slice").agg(F.sum("__size").alias("__bytes"))
+    parts = stage(sized.groupBy(F.col(source).alias("__source"), "__slice").agg(F.sum("__size").alias("__bytes")), "slices")
     slices = parts.withColumn("__start", F.sum("__bytes").over(W.partitionBy("__source").orderBy("__slice")) - F.col("__bytes"))
-    totals = [(r[0], r[1]) for r in parts.groupBy("__source").agg(F.sum("__bytes")).limit(MAX_SOURCES + 1).collect()]
-    if len(totals) > MAX_SOURCES // 2:
-        raise ValueError(f"at most {MAX_SOURCES // 2} sources can share {SLOTS} slots; group small ones first")
-    totals.sort(key=lambda x: (x[0] is not None, str(x[0])))
-    spark = rows.sparkSession
-    if not totals:
-        return rows.select("*", *[F.lit(0).cast("long").alias(n) for n in names])
-    shares = whole_shares([(weights[s] if weights is not None else float(n) ** tempering) for s, n in totals])
-    block_size = block_size or max(1, min(1 << 20, *[n for _, n in totals]))
-    used = [max(1, -(-n // block_size)) for _, n in totals]
-    rounds = max(-(-n // share) for n, share in zip(used, shares, strict=True))
-    slots: dict[int, list[int]] = {}
-    for s, _, slot in earliest_deadline_first(shares):
-        slots.setdefault(s, []).append(slot)
+    sources = parts.groupBy("__source").agg(F.greatest(F.sum("__bytes"), F.lit(1)).alias("__total"))
+    if weights is None:
+        sources = sources.withColumn("__weight", F.pow("__total", F.lit(tempering)))
+    else:
+        given = rows.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "__name string, __weight double")
+        sources = sources.join(given, F.col("__source").cast("string").eqNullSafe(F.col("__name")), "left").drop("__name")
+        if missing := sources.where("__weight is null or __weight <= 0").first():
+            raise ValueError(f"source {missing['__source']!r} has no positive weight")
+    whole, smallest = sources.agg(F.sum("__weight"), F.min("__total")).first()
+    if whole is None:
+        return rows.select("*", *[F.lit(0).cast(kind).alias(n) for n, kind in zip(names, ("long", "long", "double"), strict=True)])
+    block_size = block_size or min(1 << 20, smallest)
+
+    def time(number: Column) -> Column:
+        return (number + F.col("__phase")) / F.col("__weight")
+
+    sources = stage(sources.select("__source", (F.col("__weight") / whole).alias("__weight"),
+                                   F.ceil(F.col("__total") / block_size).alias("__blocks"),
+                                   (F.pmod(F.xxhash64("__source"), F.lit(1 << 32)) / (1 << 32)).alias("__phase")), "sources")
     # The mix ends when every source has been used up at least once.
-    length = max((n - 1) // len(slots[s]) * SLOTS + slots[s][(n - 1) % len(slots[s])] for s, n in enumerate(used)) + 1
-    plan = spark.createDataFrame([(totals[s][0], used[s], slots[s]) for s in range(len(totals))],
-                                 "__source string, __blocks long, __slots array<long>")
-    placed = (sized.withColumnRenamed("__slice", "__own_slice")
-              .withColumn("__before", F.sum("__size").over(W.partitionBy(source, "__own_slice").orderBy("__order").rowsBetween(
-                  W.unboundedPreceding, W.currentRow)) - F.col("__size")))
-    # At most 512 slices of each of a bounded number of sources.
-    placed = placed.join(F.broadcast(slices.select("__source", "__slice", "__start")),
-                         F.col(source).eqNullSafe(F.col("__source")) & (F.col("__own_slice") == F.col("__slice"))).drop("__source")
-    placed = placed.join(F.broadcast(plan), F.col(source).cast("string").eqNullSafe(F.col("__source")))
-    count = F.size("__slots")
+    end = sources.agg(F.max(time(F.col("__blocks") - 1))).first()[0]
+    plan = slices.join(with_size_check(sources.withColumnRenamed("__source", "__name")), F.col("__source").eqNullSafe(F.col("__name")))
+    plan = plan.select("__source", F.col("__slice").alias("__own_slice"), "__start", "__weight", "__blocks", "__phase")
+    placed = sized.withColumn("__before", F.sum("__size").over(W.partitionBy(source, "__slice").orderBy("__order").rowsBetween(
+        W.unboundedPreceding, W.currentRow)) - F.col("__size"))
+    placed = placed.join(with_size_check(plan), F.col(source).eqNullSafe(F.col("__source")) & (F.col("__slice") == F.col("__own_slice")))
     block = F.floor((F.col("__start") + F.col("__before")) / block_size)
-    placed = placed.withColumn("mix_block", F.least(block, F.col("__blocks") - 1))
-    uses = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(0), F.floor(F.lit(rounds) * count / F.col("__blocks")))))
-    place = F.col("mix_round") * F.col("__blocks") + F.col("mix_block")
-    slot = F.floor(place / count) * SLOTS + F.element_at("__slots", (place % count + 1).cast("int"))
-    return (placed.withColumn("mix_round", uses).withColumn("mix_slot", slot).where(F.col("mix_slot") < length)
+    uses = F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.lit(end) * F.col("__weight") / F.col("__blocks")) + 1))
+    return (placed.withColumn("mix_block", F.least(block, F.col("__blocks") - 1)).withColumn("mix_round", uses)
+            .withColumn("mix_slot", time(F.col("mix_round") * F.col("__blocks") + F.col("mix_block"))).where(F.col("mix_slot") <= end)
             .select(*rows.columns, *names))
