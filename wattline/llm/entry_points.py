@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.llm.byte_pairs import BytePairs, decode_tokens, encode_texts
 from wattline.llm.decontaminate import find_benchmark_passages
 from wattline.llm.languages import label_languages, train_languages
 from wattline.llm.licenses import index_licenses, scan_licenses
@@ -105,3 +108,11 @@ def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["first"])
     return cut.select("doc_id", (F.octet_length("kept_bytes") + removed).alias("n_bytes"), removed.alias("n_removed"),
                       F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document, and the text they decode to, by a vocabulary file (in ``TOKENIZER_DIR`` by default)."""
+    pairs = BytePairs.from_file(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found = decode_tokens(encode_texts(read_table(spark, folder, "documents"), pairs, keep=["doc_id"]), pairs)
+    return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded_text", 256).alias("decoded_sha256"))
