@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from wattline.llm.words import add_text_columns
 
 # Characters of text whose new words are merged together, and words that a task remembers.
-BLOCK_CHARS = 4 << 20
-KNOWN_WORDS = 1_000_000
+BLOCK_CHARS = 1 << 20
+KNOWN_WORDS = 500_000
 
 
 def byte_characters() -> list[str]:
@@ -113,7 +113,8 @@ class Encoder:
     def __init__(self, pairs: BytePairs):
         self.pairs = pairs
         self.ranks = {a << 32 | b: rank for rank, (a, b, _) in enumerate(pairs.merges)}
-        self.known: dict[str, array] = {}
+        # Tokens as packed 32-bit numbers.
+        self.known: dict[str, bytes] = {}
         self.find = regex.compile(pairs.split).findall
         self.special = regex.compile("(" + "|".join(map(regex.escape, pairs.special)) + ")") if pairs.special else None
 
@@ -139,20 +140,19 @@ class Encoder:
     def _learn(self, words: Iterable[str]) -> None:
         new = [w for w in dict.fromkeys(words) if w not in self.known]
         for word, tokens in zip(new, merge_words([w.encode() for w in new], self.pairs, self.ranks)):
-            self.known[word] = array("i", tokens)
+            self.known[word] = array("i", tokens).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        tokens, ends, block, held = array("i"), [0], [], 0
+        tokens, ends, block, held = bytearray(), [0], [], 0
 
         def settle() -> None:
             if len(self.known) > KNOWN_WORDS or not self.known:
-                self.known = {s: array("i", [i]) for s, i in self.pairs.special.items()}
+                self.known = {s: array("i", [i]).tobytes() for s, i in self.pairs.special.items()}
             self._learn(w for words, _ in block for w in words)
             for words, last in block:
-                for word in words:
-                    tokens.extend(self.known[word])
+                tokens.extend(b"".join([self.known[word] for word in words]))
                 if last:
-                    ends.append(len(tokens))
+                    ends.append(len(tokens) // 4)
             block.clear()
 
         for text in texts:
