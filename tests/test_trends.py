@@ -154,9 +154,14 @@ def test_approx_median_and_distinct(star, price_rows):
 
 
 def test_kmeans_matches_numpy(star):
-    vec = pd.DataFrame([r.asDict() for r in MD.fuel_share_vectors(star).collect()])
-    mat = vec.pivot_table(index="state_short", columns="fuel_short", values="x", fill_value=0.0).sort_index()
-    x = mat.to_numpy()
+    vectors = sorted((r.state_short, r.shares) for r in MD.fuel_share_vectors(star).collect())
+    areas, x = [a for a, _ in vectors], np.array([v for _, v in vectors])
+    sums = {}
+    for r in R._gen_with(star).where("fuel_short <> 'ALL'").collect():
+        sums[r.state_short, r.fuel_short] = sums.get((r.state_short, r.fuel_short), 0) + float(r.generation or 0)
+    fuels = sorted({f for _, f in sums})
+    own = np.array([[sums.get((a, f), 0) for f in fuels] for a in areas])
+    assert np.allclose(x, own / own.sum(axis=1, keepdims=True))
     k = min(3, len(x))
     centres = x[:k].copy()
     assign = None
@@ -171,7 +176,7 @@ def test_kmeans_matches_numpy(star):
                 centres[c] = x[assign == c].mean(axis=0)
     dist = np.sqrt(((x - centres[assign]) ** 2).sum(axis=1))
     got = {r.state_short: (r.cluster, r.distance) for r in MD.kmeans_fuel_mix(star, k=k).collect()}
-    for i, s in enumerate(mat.index):
+    for i, s in enumerate(areas):
         assert got[s][0] == assign[i]
         assert abs(got[s][1] - dist[i]) < 1e-9
 

@@ -9,7 +9,7 @@ months), never over fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions import exact_mean, not_in_keep_null, percent_of, round_to, rounded_mean
@@ -107,24 +107,18 @@ def _mix(star, exclude_fuels, state=None, unmatched_in_total=True) -> DataFrame:
             .where(F.col("_fuel_matched").isNotNull()))
 
 
-def first_generating_area(star, fuel: str | None = None):
-    """Scalar column: the smallest area code with generation rows (of one fuel, if given).
+def default_area(star, rows: DataFrame) -> Column:
+    """CA, or where no area has that code the smallest area code with generation among ``rows``."""
+    if not star.dim_state.where(F.col("state_short") == "CA").isEmpty():
+        return F.lit("CA")
+    return rows.where(F.col("generation").isNotNull()).agg(F.min("state_short")).scalar()
 
-    Used when a caller asks for one area's figures without naming the area.
-    """
-    rows = _gen_with(star, fuel=fuel is not None)
-    if fuel is not None:
-        rows = rows.where(F.col("fuel_short") == fuel)
-    return rows.agg(F.min("state_short")).scalar()
-
-
-def state_generation_mix(star, state: str | None = "CA", exclude_fuels=()) -> DataFrame:
-    """One area's generation per fuel and each fuel's percent of the area total.
 
-    ``state=None`` picks the smallest area code that has generation rows.
-    """
-    mix = _mix(star, exclude_fuels, first_generating_area(star) if state is None else state,
-               unmatched_in_total=False)
+def state_generation_mix(star, state: str | None = None, exclude_fuels=()) -> DataFrame:
+    """One area's generation per fuel and each fuel's percent of the area total; see ``default_area``."""
+    if state is None:
+        state = default_area(star, _gen_with(star).where(not_in_keep_null("fuel_short", exclude_fuels)))
+    mix = _mix(star, exclude_fuels, state, unmatched_in_total=False)
     return mix.select("state_short", "fuel_long",
                       F.col("fuel_gen").cast("decimal(22,2)").alias("total_gen"),
                       percent_of("fuel_gen", "state_gen").alias("percent_gen"))
@@ -192,13 +186,10 @@ def price_yoy(star, lag_default=0) -> DataFrame:
             .orderBy("state", "date_year"))
 
 
-def running_generation(star, state: str | None = "CA", fuel: str = "NG") -> DataFrame:
-    """Monthly generation of one fuel in one area with its running total.
-
-    ``state=None`` picks the smallest area code that has rows of the fuel.
-    """
-    area = first_generating_area(star, fuel) if state is None else F.lit(state)
-    rows = (_gen_with(star).where((F.col("state_short") == area) & (F.col("fuel_short") == fuel)))
+def running_generation(star, state: str | None = None, fuel: str = "NG") -> DataFrame:
+    """Monthly generation of one fuel in one area with its running total; see ``default_area``."""
+    rows = _gen_with(star).where(F.col("fuel_short") == fuel)
+    rows = rows.where(F.col("state_short") == (default_area(star, rows) if state is None else F.lit(state)))
     monthly = rows.groupBy("date_id").agg(F.sum("generation").cast("decimal(22,2)").alias("total_gen"))
     # One row per month of a single series.
     w = Window.orderBy("date_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -268,13 +259,12 @@ mix AS (
 )
 """
 
-_FIRST_AREA_SQL = """(SELECT min(s2.state_short) FROM fact_gen f2 JOIN dim_state s2 USING (state_id){join}
-  {where})"""
-FIRST_GENERATING_AREA_SQL = _FIRST_AREA_SQL.format(join="", where="")
-FIRST_NG_AREA_SQL = _FIRST_AREA_SQL.format(join=" JOIN dim_fuel d2 USING (fuel_id)", where="WHERE d2.fuel_short = 'NG'")
+_DEFAULT_AREA_SQL = """(SELECT coalesce((SELECT min(state_short) FROM dim_state WHERE state_short = 'CA'),
+  (SELECT min(s2.state_short) FROM fact_gen f2 JOIN dim_state s2 USING (state_id) JOIN dim_fuel d2 USING (fuel_id)
+   WHERE f2.generation IS NOT NULL{fuel})))"""
 
 STATE_GENERATION_MIX_SQL = S.star_sql(", " + _MIX_SQL.format(
-    state_filter=f"s.state_short = {FIRST_GENERATING_AREA_SQL}", fuel_join="JOIN") + f"""
+    state_filter=f"s.state_short = {_DEFAULT_AREA_SQL.format(fuel='')}", fuel_join="JOIN") + f"""
 SELECT state_short, fuel_long, fuel_gen::DECIMAL(22,2) AS total_gen,
        {S.percent('fuel_gen', 'state_gen')} AS percent_gen
 FROM mix WHERE matched
@@ -332,7 +322,7 @@ FROM y
 RUNNING_GENERATION_SQL = S.star_sql(f""",
 m AS (SELECT f.date_id, sum(f.generation)::DECIMAL(22,2) AS total_gen
       FROM fact_gen f JOIN dim_state s USING (state_id) JOIN dim_fuel d USING (fuel_id)
-      WHERE s.state_short = {FIRST_NG_AREA_SQL} AND d.fuel_short = 'NG'
+      WHERE s.state_short = {_DEFAULT_AREA_SQL.format(fuel=" AND d2.fuel_short = 'NG'")} AND d.fuel_short = 'NG'
       GROUP BY f.date_id)
 SELECT date_id, total_gen,
        (sum(total_gen) OVER (ORDER BY date_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DECIMAL(32,2)

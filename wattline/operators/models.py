@@ -1,96 +1,81 @@
 """Models over the star: area clusters by fuel mix, next-month price
 forecasts and estimates for withheld generation values.
 
-All three are DataFrame jobs. k-means keeps its centres as a tiny table
-(k rows per fuel) joined to the area vectors each round; every round's
-assignment is checkpointed to the shared work folder so lineage does not
-grow with the number of rounds, and only a count of changed assignments
-reaches the driver. Forecasts and estimates are window functions over one
+All are DataFrame jobs. k-means holds only its centres on the driver (k
+numbers per fuel); an area's cluster follows from them, so no round depends on
+what an earlier one wrote. Forecasts and estimates are window functions over one
 series at a time (bounded by the number of months).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions import (GENERATION_TYPE, date_id_to_month_index, exact_mean, typed_measure,
+from wattline.functions import (GENERATION_TYPE, PRICE_TYPE, date_id_to_month_index, exact_mean, typed_measure,
                                 valid_period, period_to_month_index)
 from wattline.operators.analyses import _gen_with
 from wattline.operators.trends import _prices_with
-from wattline.session import work_root
+from wattline.session import stage
 
 
 # ---------------------------------------------------------------------------
 # k-means of areas by fuel shares
 
 def fuel_share_vectors(star, fuels=None) -> DataFrame:
-    """Sparse vectors (state_short, fuel_short, x): each fuel's share of the area total.
+    """``state_short`` and ``shares``, each fuel's share of the area's total, in the order of the fuel codes.
 
     ``fuels`` lists the fuel codes of the vector; by default every fuel code
     except the ALL roll-up. Areas whose total is zero or NULL are left out.
     """
     rows = _gen_with(star).where(F.col("fuel_short").isNotNull())
-    if fuels is None:
-        rows = rows.where(F.col("fuel_short") != "ALL")
-    else:
-        rows = rows.where(F.col("fuel_short").isin(*list(fuels)))
-    sums = rows.groupBy("state_short", "fuel_short").agg(
-        F.coalesce(F.sum("generation"), F.lit(0)).cast("double").alias("g"))
-    total = F.sum("g").over(Window.partitionBy("state_short"))
-    return (sums.withColumn("_total", total).where(F.col("_total") != 0)
-            .select("state_short", "fuel_short", (F.col("g") / F.col("_total")).alias("x")))
-
-
-def _assign(vectors: DataFrame, norms: DataFrame, centres: DataFrame, k: int) -> DataFrame:
-    """Nearest centre per area by squared distance; ties go to the lower cluster number."""
-    cc = centres.groupBy("cluster").agg(F.sum(F.col("c") * F.col("c")).alias("cc"))
-    dots = (vectors.join(F.broadcast(centres), "fuel_short")
-            .groupBy("state_short", "cluster").agg(F.sum(F.col("x") * F.col("c")).alias("dot")))
-    candidates = norms.select("state_short", "xx", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("cluster"))
-    d = (candidates.join(dots, ["state_short", "cluster"], "left").join(F.broadcast(cc), "cluster", "left")
-         .select("state_short", "cluster",
-                 (F.col("xx") - 2 * F.coalesce("dot", F.lit(0.0)) + F.coalesce("cc", F.lit(0.0))).alias("d2")))
-    best = d.groupBy("state_short").agg(F.min(F.struct("d2", "cluster")).alias("m"))
-    return best.select("state_short", F.col("m.cluster").alias("cluster"), F.col("m.d2").alias("d2"))
-
-
-def _update(vectors: DataFrame, assign: DataFrame, old: DataFrame) -> DataFrame:
-    """Member means per cluster; a cluster without members keeps its centre."""
-    members = assign.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    sums = (vectors.join(assign.select("state_short", "cluster"), "state_short")
-            .groupBy("cluster", "fuel_short").agg(F.sum("x").alias("s")))
-    new = sums.join(members, "cluster").select("cluster", "fuel_short", (F.col("s") / F.col("size")).alias("c"))
-    kept = old.join(members.select("cluster"), "cluster", "left_anti")
-    return new.unionByName(kept)
+    rows = rows.where(F.col("fuel_short") != "ALL" if fuels is None else F.col("fuel_short").isin(*list(fuels)))
+    sums = stage(rows.groupBy("state_short", "fuel_short").agg(F.coalesce(F.sum("generation"), F.lit(0)).alias("g")), "fuel-sums")
+    # There are no more codes than the fuel dimension has members.
+    codes = F.lit(sorted(row[0] for row in sums.select("fuel_short").distinct().collect()) or [""])
+    own = sums.groupBy("state_short").agg(F.sum("g").cast("double").alias("total"),
+                                          F.map_from_entries(F.collect_list(F.struct("fuel_short", F.col("g").cast("double")))).alias("of"))
+    share = F.transform(codes, lambda code: F.coalesce(F.try_element_at("of", code), F.lit(0.0)) / F.col("total"))
+    return own.where("total <> 0").select("state_short", share.alias("shares"))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """Squared distance and number of the nearest centre.
+
+    Differences are summed in the order of the fuels, so equal distances are equal and the lower number wins.
+    """
+    def distance(centre: list[float]) -> Column:
+        squares = F.zip_with("shares", F.lit(centre), lambda x, c: (x - c) * (x - c))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    return F.array_min(F.array(*[F.struct(distance(c).alias("d2"), F.lit(n).alias("cluster")) for n, c in enumerate(centres)]))
 
 
 def kmeans_fuel_mix(star, k: int = 5, fuels=None, max_rounds: int = 100) -> DataFrame:
     """Lloyd's k-means of areas by fuel shares, seeded with the first k areas by code.
 
     Returns state_short, cluster (0..k-1, numbered by seed area) and the
-    Euclidean distance to the cluster's final centre.
+    Euclidean distance to the cluster's final centre. A cluster that loses all
+    its members keeps its centre.
     """
-    spark = star.price.sparkSession
-    work_root(spark)
-    vectors = fuel_share_vectors(star, fuels).checkpoint(eager=True)
-    norms = vectors.groupBy("state_short").agg(F.sum(F.col("x") * F.col("x")).alias("xx")).checkpoint(eager=True)
-    seeds = (norms.select("state_short").orderBy("state_short").limit(k)
-             .withColumn("cluster", (F.row_number().over(Window.orderBy("state_short")) - 1).cast("int")))
-    centres = (vectors.join(F.broadcast(seeds), "state_short")
-               .select("cluster", "fuel_short", F.col("x").alias("c"))).checkpoint(eager=True)
-    k_used = max(seeds.count(), 1)
-    assign = _assign(vectors, norms, centres, k_used).checkpoint(eager=True)
+    vectors = stage(fuel_share_vectors(star, fuels), "fuel-shares")
+    centres = [row["shares"] for row in vectors.orderBy("state_short").limit(k).collect()]
+    if not centres:
+        return vectors.select("state_short", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     for _ in range(max_rounds - 1):
-        centres = _update(vectors, assign, centres).checkpoint(eager=True)
-        new = _assign(vectors, norms, centres, k_used).checkpoint(eager=True)
-        changed = (new.join(assign.select("state_short", F.col("cluster").alias("_old")), "state_short")
-                   .where(F.col("cluster") != F.col("_old")).count())
-        assign = new
-        if changed == 0:
+        members = vectors.select(_nearest(centres)["cluster"].alias("cluster"), F.posexplode("shares").alias("fuel", "share"))
+        # Decimal sums are the same in any order. One number for each cluster and fuel reaches the driver.
+        means = members.groupBy("cluster", "fuel").agg((F.sum(F.col("share").cast("decimal(28,20)")).cast("double") / F.count("*")).alias("mean"))
+        moved = [list(c) for c in centres]
+        for row in means.collect():
+            moved[row["cluster"]][row["fuel"]] = row["mean"]
+        stayed = _nearest(moved)["cluster"] == _nearest(centres)["cluster"]
+        changed, centres = not vectors.where(~stayed).isEmpty(), moved
+        if not changed:
             break
-    return assign.select("state_short", F.col("cluster").cast("int"),
-                         F.sqrt(F.greatest(F.col("d2"), F.lit(0.0))).alias("distance"))
+    nearest = _nearest(centres)
+    return vectors.select("state_short", nearest["cluster"].alias("cluster"), F.sqrt(nearest["d2"]).alias("distance"))
 
 
 # ---------------------------------------------------------------------------
@@ -266,3 +251,64 @@ def gen_imputation_backtest(gen: DataFrame) -> DataFrame:
                     "interp_mae", "carry_mae",
                     F.coalesce("rollup_checked", F.lit(0)).cast("long").alias("rollup_checked"),
                     "rollup_mae"))
+
+
+# ---------------------------------------------------------------------------
+# areas whose prices move alike
+
+# Areas that are compared with as many others at a time.
+BLOCK_AREAS = 512
+FEWEST_MONTHS = 12
+
+
+def _correlations(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Correlation of every row of ``x`` with every row of ``y`` over the months both know, and the number of those.
+
+    A month without a value is NaN. Without enough months, or where a series is constant over them, the correlation is NaN.
+    """
+    known_x, known_y = (~np.isnan(m) * 1.0 for m in (x, y))
+    x, y = np.nan_to_num(x), np.nan_to_num(y)
+    n, sum_x, sum_y = known_x @ known_y.T, x @ known_y.T, known_x @ y.T
+    # Prices are whole numbers of their smallest unit here, so these sums are exact and a constant series has a spread of zero.
+    spread_x, spread_y = n * (x * x @ known_y.T) - sum_x ** 2, n * (known_x @ (y * y).T) - sum_y ** 2
+    valid = (n >= FEWEST_MONTHS) & (spread_x > 0) & (spread_y > 0)
+    root = np.sqrt(np.where(valid, spread_x, 1)) * np.sqrt(np.where(valid, spread_y, 1))
+    return np.where(valid, (n * (x @ y.T) - sum_x * sum_y) / root, np.nan), n.astype(int)
+
+
+def similar_price_areas(star, sector: str = "residential", k: int = 3) -> DataFrame:
+    """For each area, the ``k`` areas whose monthly prices in one customer sector correlate best with its own.
+
+    Areas are compared in blocks, and each pair of blocks hands on only the best
+    ``k`` partners of every area, so the pairs themselves are never written.
+    Equal correlations are ordered by the partner's code.
+    """
+    monthly = (_prices_with(star, non_null=True).where(F.col("sector_name") == sector).groupBy("state_short", "date_id")
+               .agg((F.avg("price_per_kwh") * 10 ** PRICE_TYPE.scale).cast("double").alias("price")))
+    series = stage(monthly.groupBy("state_short").agg(F.collect_list(F.struct("date_id", "price")).alias("months")), "series")
+    blocks = -(-series.count() // BLOCK_AREAS) or 1
+    own, other = F.pmod(F.xxhash64("state_short"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    dealt = series.select("state_short", "months", own.alias("own"), other).withColumns(
+        {"pair": F.least("own", "other") * blocks + F.greatest("own", "other"), "alone": F.col("own") == F.col("other")})
+
+    def best_partners(group: pd.DataFrame) -> pd.DataFrame:
+        dates = {d: k for k, d in enumerate(sorted({m["date_id"] for months in group["months"] for m in months}))}
+        values = np.full((len(group), len(dates)), np.nan)
+        for row, months in enumerate(group["months"]):
+            values[row, [dates[m["date_id"]] for m in months]] = [m["price"] for m in months]
+        names, first = group["state_short"].to_numpy(), group["own"].to_numpy() == group["own"].min()
+        sides = [(first, first)] if group["alone"].all() else [(first, ~first), (~first, first)]
+        found = []
+        for a, b in sides:
+            sims, months = _correlations(values[a], values[b])
+            order = np.argsort(names[b])
+            for name, sim, n in zip(names[a], sims[:, order], months[:, order], strict=True):
+                sim = np.where(names[b][order] == name, np.nan, sim)
+                best = [j for j in np.argsort(-sim, kind="stable")[:k] if not np.isnan(sim[j])]
+                found += [(name, names[b][order][j], float(sim[j]), int(n[j])) for j in best]
+        return pd.DataFrame(found, columns=["state_short", "other_state", "sim", "months"])
+
+    # Of two different blocks, each area meets only those of the other; inside one block all meet.
+    partners = dealt.groupBy("pair").applyInPandas(best_partners, "state_short string, other_state string, sim double, months int")
+    rank = F.row_number().over(Window.partitionBy("state_short").orderBy(F.col("sim").desc(), "other_state"))
+    return partners.withColumn("rank", rank).where(F.col("rank") <= k).select("state_short", "rank", "other_state", "sim", "months")

@@ -247,7 +247,7 @@ def rollup_consistency(gen: DataFrame) -> DataFrame:
     """All-fuels roll-up against the sum of the single fuels per area, sector and month."""
     from wattline.functions import typed_measure
     g = typed_measure("generation", GENERATION_TYPE)
-    is_all = F.col("fueltypeid") == "ALL"
+    is_all = F.col("fueltypeid").eqNullSafe("ALL")
     sums = (gen.groupBy("location", "sectorid", "period")
             .agg(F.sum(F.when(is_all, g)).alias("all_fuels"),
                  F.sum(F.when(~is_all, g)).alias("sum_fuels"),
@@ -371,8 +371,8 @@ SELECT lookup, source_value, count(*) AS rows FROM m GROUP BY lookup, source_val
     rollup = f"""
 SELECT location, sectorid, period,
        sum(CASE WHEN fueltypeid = 'ALL' THEN g END)::DECIMAL(22,2) AS all_fuels,
-       sum(CASE WHEN fueltypeid <> 'ALL' THEN g END)::DECIMAL(22,2) AS sum_fuels,
-       (sum(CASE WHEN fueltypeid = 'ALL' THEN g END) - sum(CASE WHEN fueltypeid <> 'ALL' THEN g END))::DECIMAL(23,2)
+       sum(CASE WHEN fueltypeid IS DISTINCT FROM 'ALL' THEN g END)::DECIMAL(22,2) AS sum_fuels,
+       (sum(CASE WHEN fueltypeid = 'ALL' THEN g END) - sum(CASE WHEN fueltypeid IS DISTINCT FROM 'ALL' THEN g END))::DECIMAL(23,2)
          AS diff
 FROM (SELECT location, sectorid, period, fueltypeid, {S.typed('generation', 12, 2)} AS g FROM gen_feed)
 GROUP BY location, sectorid, period

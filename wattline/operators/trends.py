@@ -348,3 +348,49 @@ SELECT a.feed, a.area, a.latest_period,
         - (substr(a.latest_period, 1, 4)::INT * 12 + substr(a.latest_period, 6, 2)::INT))::INT AS months_behind
 FROM per_area a LEFT JOIN per_feed f USING (feed)
 """
+
+
+def lead_fuel_spells(star, exclude_fuels=("ALL",)) -> DataFrame:
+    """Per area, the runs of consecutive years in which the same fuel generated most, and the leader before each run.
+
+    On a tie the smaller fuel code leads. A year without any generation has no leader and ends a run.
+    """
+    rows = _gen_with(star, date=True).where(F.col("fuel_short").isNotNull() & not_in_keep_null("fuel_short", exclude_fuels))
+    yearly = rows.groupBy("state_short", "year", "fuel_short").agg(F.sum("generation").alias("gen")).where("gen is not null")
+    leaders = (yearly.groupBy("state_short", "year").agg(F.min(F.struct((-F.col("gen")).alias("less"), "fuel_short")).alias("top"))
+               .select("state_short", "year", "top.fuel_short", (-F.col("top.less")).alias("gen")))
+    in_time = Window.partitionBy("state_short").orderBy("year")
+    before = F.when(F.lag("year").over(in_time) == F.col("year") - 1, F.lag("fuel_short").over(in_time))
+    marked = leaders.withColumn("before", before)
+    run = F.sum(F.when(F.col("before").eqNullSafe(F.col("fuel_short")), 0).otherwise(1)).over(in_time)
+    return (marked.withColumn("run", run).groupBy("state_short", "run", "fuel_short")
+            .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+                 F.sum("gen").cast("decimal(22,2)").alias("total_gen"), F.min_by("before", "year").alias("previous_fuel"))
+            .select("state_short", "first_year", "last_year", "fuel_short", "total_gen", "previous_fuel"))
+
+
+def gas_switching_response(star, fuel: str = "NG") -> DataFrame:
+    """How an area's share of gas-fired generation moves with the gas price, both against the same month a year before.
+
+    ``slope`` is in points of share per percent of price, ``corr`` their
+    correlation, over the ``months`` for which both changes are known. Fewer than
+    three months, or a constant change, give no slope and no correlation.
+    """
+    def change(rows: DataFrame, value: str, compare) -> DataFrame:
+        # One row per area and month; the row of the same month a year before is twelve months back.
+        back = Window.partitionBy("state_short").orderBy(date_id_to_month_index("date_id")).rangeBetween(-12, -12)
+        return rows.select("state_short", "date_id", compare(F.col(value), F.max(value).over(back)).alias(value)).where(F.col(value).isNotNull())
+
+    own = F.sum(F.when(F.col("fuel_short") == fuel, F.col("generation")))
+    shares = (_gen_with(star).where(not_in_keep_null("fuel_short", ["ALL"])).groupBy("state_short", "date_id")
+              .agg(F.try_divide(own * 100, F.sum("generation")).alias("share")))
+    gas = dim_join(star.fact_fuel_prices, star.dim_state.select("state_id", "state_short"), "state_id", star.is_small("dim_state"))
+    gas = dim_join(gas, star.dim_fuel.where(F.col("fuel_short") == fuel).select("fuel_id"), "fuel_id", star.is_small("dim_fuel"))
+    prices = gas.groupBy("state_short", "date_id").agg(round_to(exact_mean("price_per_mmbtu"), 10, 18).alias("price"))
+    both = change(shares, "share", lambda now, then: (now - then).cast("double")).join(
+        change(prices, "price", lambda now, then: (F.try_divide(now, then) * 100 - 100).cast("double")), ["state_short", "date_id"])
+    varied = (F.count("*") >= 3) & (F.min("price") != F.max("price"))
+    return both.groupBy("state_short").agg(
+        F.count("*").cast("int").alias("months"), F.when(varied, F.regr_slope("share", "price")).alias("slope"),
+        F.when(varied & (F.min("share") != F.max("share")), F.try_divide(
+            F.covar_pop("share", "price"), F.stddev_pop("share") * F.stddev_pop("price"))).alias("corr"))

@@ -20,8 +20,10 @@ from wattline.operators import quality as Q
 from wattline.operators import trends as R
 from wattline.operators.keys import is_small
 from wattline.plans import jobs as J
+from wattline.plans import reports
 from wattline.plans import warehouse as W
 from wattline.plans.merged_fact import MergedFact
+from wattline.plans.monthly import monthly_update
 from wattline.plans.star import Star
 from wattline.session import new_work_folder, stage
 from wattline.sources import pages as P
@@ -56,8 +58,7 @@ def high_price_states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_generation_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The mix of the first area (by code) that reports generation."""
-    return A.state_generation_mix(_star(spark, folder), state=None)
+    return A.state_generation_mix(_star(spark, folder))
 
 
 def above_national_avg(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +86,7 @@ def price_yoy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_generation(spark: SparkSession, folder: str) -> DataFrame:
-    """Natural-gas generation of the first area (by code) that reports it."""
-    return A.running_generation(_star(spark, folder), state=None)
+    return A.running_generation(_star(spark, folder))
 
 
 def dominant_fuel(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,6 +237,33 @@ def job_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return J.full_refresh(_star(spark, folder), W.Warehouse(spark, root), report_root=root + "/_gate_reports")
 
 
+def _published(spark: SparkSession, folder: str) -> W.Warehouse:
+    """A fresh warehouse that holds the star of the given feeds; a failed gate raises."""
+    warehouse = W.Warehouse(spark, new_work_folder(spark, "warehouse"))
+    J.full_refresh(_star(spark, folder), warehouse)
+    return warehouse
+
+
+def job_monthly_update(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawFeeds(spark, folder)
+    return monthly_update(_star(spark, folder), raw.gen_updates, raw.price_updates, W.Warehouse(spark, new_work_folder(spark, "warehouse")))
+
+
+def job_refresh_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    raw, root = RawFeeds(spark, folder), new_work_folder(spark, "fetched")
+    return J.refresh_from_pages(raw.pages, raw.price_pages, W.Warehouse(spark, root + "/files"), W.Warehouse(spark, root + "/warehouse"))
+
+
+def job_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.analysis_report(_published(spark, folder), W.Warehouse(spark, new_work_folder(spark, "reports")))
+
+
+def job_area_year_mart(spark: SparkSession, folder: str) -> DataFrame:
+    marts = W.Warehouse(spark, new_work_folder(spark, "marts"))
+    marts.replace("area_year", reports.area_year_mart(Star.from_warehouse(_published(spark, folder))))
+    return marts.read("area_year")
+
+
 def job_load_dims(spark: SparkSession, folder: str) -> DataFrame:
     return J.load_dims(_star(spark, folder), W.Warehouse(spark, new_work_folder(spark, "dims")))
 
@@ -328,6 +355,10 @@ def dq_quarantine_updates(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def gen_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    return M.value_history(_star(spark, folder), RawFeeds(spark, folder).gen_updates)
+
+
 def revision_report(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
     accepted = M.accepted_updates(M.GEN, RawFeeds(spark, folder).gen_updates, star)
@@ -407,6 +438,14 @@ def renewable_share_rank(spark: SparkSession, folder: str) -> DataFrame:
     return R.renewable_share_rank(s, R.renewable_fuels(s))
 
 
+def lead_fuel_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return R.lead_fuel_spells(_star(spark, folder))
+
+
+def gas_switching_response(spark: SparkSession, folder: str) -> DataFrame:
+    return R.gas_switching_response(_star(spark, folder))
+
+
 def approx_price_median(spark: SparkSession, folder: str) -> DataFrame:
     return X.approx_price_median(_star(spark, folder))
 
@@ -425,6 +464,10 @@ def kmeans_fuel_mix(spark: SparkSession, folder: str) -> DataFrame:
     return MD.kmeans_fuel_mix(_star(spark, folder))
 
 
+def similar_price_areas(spark: SparkSession, folder: str) -> DataFrame:
+    return MD.similar_price_areas(_star(spark, folder))
+
+
 def price_forecast_next_month(spark: SparkSession, folder: str) -> DataFrame:
     return MD.price_forecast_next_month(MD.monthly_price_series(_star(spark, folder)))
 

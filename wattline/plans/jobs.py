@@ -7,6 +7,8 @@ violations and a few example rows ever reach the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,11 @@ from wattline.operators import dimensions as D
 from wattline.operators import facts as T
 from wattline.operators import quality as Q
 from wattline.operators.keys import is_small
-from wattline.plans.star import DIM_TABLES, STAR_TABLES, Star
+from wattline.plans.star import DIM_TABLES, FACT_TABLES, STAR_TABLES, Star
 from wattline.plans.warehouse import Warehouse, read_csv_text, write_csv
 from wattline.session import stage
 from wattline.sources import pages as P
-from wattline.sources.feeds import GEN_COLUMNS
+from wattline.sources.feeds import GAS_COLUMNS, GEN_COLUMNS, PRICE_COLUMNS
 
 
 class GateFailed(RuntimeError):
@@ -68,7 +70,7 @@ def full_refresh(star: Star, warehouse: Warehouse, report_root: str | None = Non
     run_gates({"dq_domains": Q.domains(star.gen, star.price, star.gas)}, report_root)
     star.freeze()
     run_gates(refresh_gates(star), report_root)
-    version = warehouse.write_version(star.tables(keyed=True))
+    version = warehouse.write_version(star.tables(keyed=True), by_year=FACT_TABLES)
     spark = warehouse.spark
     counts = [(name, warehouse.read(name, version).count()) for name in STAR_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -112,5 +114,44 @@ def land_raw(spark: SparkSession, pages: DataFrame, out_path: str) -> DataFrame:
     return P.landing_summary(records)
 
 
+# What is landed: file name, feed in the fetch log, its record fields, the columns of its file.
+LANDED = {
+    "gen_data": ("generation", P.RECORD_FIELDS, GEN_COLUMNS),
+    "price_data": ("price", P.PRICE_FIELDS, PRICE_COLUMNS),
+    "fuel_data": ("fuel", P.GAS_FIELDS, GAS_COLUMNS),
+}
+MEASURES = {"fact_gen": "generation", "fact_prices": "price_per_kwh", "fact_fuel_prices": "price_per_mmbtu"}
+
+
+def land_feeds(gen_pages: DataFrame, price_pages: DataFrame, files: Warehouse) -> str:
+    """Land the raw records of all three feeds as headed CSV folders of text; returns their version.
+
+    Slices that end short of their declared total are left out and listed in
+    ``incomplete_slices`` beside the files. The folders replace those of the
+    last landing together.
+    """
+    logs = gen_pages.unionByName(price_pages)
+    landed = {name: P.paged_scan(logs.where(F.col("feed") == feed), fields).select(*columns)
+              for name, (feed, fields, columns) in LANDED.items()}
+    return files.write_version({**landed, "incomplete_slices": P.resume_points(logs)}, write=write_csv)
+
+
+def refresh_from_pages(gen_pages: DataFrame, price_pages: DataFrame, files: Warehouse, warehouse: Warehouse,
+                       report_root: str | None = None) -> DataFrame:
+    """Land all fetched pages as files, then build, gate and publish the star from those files alone.
+
+    Returns each star table's row count and, for facts, a control total: the
+    exact sum of the measure. A failed gate raises and leaves the earlier star
+    as it was; the files stay, so that the violations can be looked into.
+    """
+    landing = land_feeds(gen_pages, price_pages, files)
+    feeds = [read_csv_text(files.spark, files.path(landing, name), columns) for name, (_, _, columns) in LANDED.items()]
+    counts = full_refresh(Star(**dict(zip(("gen", "price", "gas"), feeds))), warehouse, report_root)
+    star = Star.from_warehouse(warehouse)
+    totals = {name: F.sum(measure).cast("decimal(38,4)") for name, measure in MEASURES.items()}
+    sums = [star.tables()[name].agg(total.alias("control_total")).withColumn("table_name", F.lit(name)) for name, total in totals.items()]
+    return counts.join(F.broadcast(reduce(DataFrame.unionByName, sums)), "table_name", "left")
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_text(spark, path, GEN_COLUMNS)

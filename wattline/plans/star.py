@@ -21,7 +21,7 @@ from wattline.sources.feeds import RawFeeds
 
 STAR_TABLES = ["dim_date", "dim_state", "dim_fuel", "dim_pricesector", "dim_gensector",
                "fact_gen", "fact_prices", "fact_fuel_prices"]
-DIM_TABLES = STAR_TABLES[:5]
+DIM_TABLES, FACT_TABLES = STAR_TABLES[:5], STAR_TABLES[5:]
 
 
 class Star:
@@ -40,13 +40,20 @@ class Star:
         return cls(RawFeeds(spark, folder))
 
     @classmethod
-    def from_warehouse(cls, warehouse: Warehouse) -> Star:
-        """The star that a refresh published: analyses of it read the stored tables and no raw feed."""
+    def from_warehouse(cls, warehouse: Warehouse, version: str | None = None) -> Star:
+        """The star of one published refresh, by default the newest: analyses read its stored tables and no raw feed.
+
+        All eight tables come from one version, also while others are published
+        and after a later load of dimensions alone.
+        """
+        version = version or warehouse.latest_version(*STAR_TABLES)
+        if version is None:
+            raise FileNotFoundError(f"no star is published under {warehouse.root}")
         star = cls()
         for name in DIM_TABLES:
-            setattr(star, name, warehouse.read(name))
+            setattr(star, name, warehouse.read(name, version))
         star.labels_of = {}
-        star._keyed = {name: warehouse.read(name) for name in STAR_TABLES if name not in DIM_TABLES}
+        star._keyed = {name: warehouse.read(name, version) for name in FACT_TABLES}
         return star
 
     # raw feeds -----------------------------------------------------------

@@ -4,15 +4,18 @@ Files are written by Spark's parallel writers. A refresh or a replace is made
 visible by appending one commit row to a small commit log next to the data,
 after every file of it has been written; readers open the newest committed
 version, so they never see a half-written table or tables of two refreshes.
+Facts are kept in one folder per year, and a new version may take over folders
+of the one before, so that a small change rewrites only the years it touches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +25,14 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("folders", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
 ])
 
+
+def year_of(date_id: str) -> Column:
+    return F.floor(F.col(date_id) / 100).cast("int")
+
+
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
@@ -38,19 +47,31 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._folders: dict[str, dict[str, list[str]]] = {}
 
     @property
     def log_path(self) -> str:
         return _join(self.root, "_commits")
 
-    def latest_version(self, table: str | None = None) -> str | None:
-        """The newest committed version, or the newest that holds ``table``."""
+    def latest_version(self, *tables: str) -> str | None:
+        """The newest committed version, or the newest that holds all of ``tables``."""
         if not table_exists(self.spark, self.log_path):
             return None
         log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        if table is not None:
+        for table in tables:
             log = log.where(F.array_contains("tables", table))
-        return log.agg(F.max_by("version", F.struct("committed_at", "version"))).first()[0]
+        commit = log.agg(F.max_by(F.struct("version", "folders"), F.struct("committed_at", "version"))).first()[0]
+        if commit is None:
+            return None
+        self._folders[commit["version"]] = commit["folders"] or {}
+        return commit["version"]
+
+    def folders(self, version: str) -> dict[str, list[str]]:
+        """The folders under the root that make up each table of a version."""
+        if version not in self._folders:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+            self._folders[version] = log.where(F.col("version") == version).first()["folders"] or {}
+        return self._folders[version]
 
     def path(self, version: str, table: str) -> str:
         return _join(self.root, version, table)
@@ -62,21 +83,41 @@ class Warehouse:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
         return self.path(version, table)
 
-    def write_version(self, tables: dict[str, DataFrame], write: Callable[[DataFrame, str], None] = write_parquet) -> str:
+    def write_version(self, tables: dict[str, DataFrame], write: Callable[[DataFrame, str], None] = write_parquet,
+                      by_year: Collection[str] = (), taken_over: dict[str, list[str]] | None = None) -> str:
         """Write the given tables into a new version folder and commit it last; other tables keep theirs.
 
-        Facts arrive sorted by month, so month filters skip files by their statistics.
+        Tables in ``by_year`` are cut into years by their ``date_id``; they arrive sorted by month, so month
+        filters also skip files by their statistics. ``taken_over`` names folders of earlier versions that
+        belong to this one too, alone or beside newly written ones.
         """
         version = "v-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        for name, df in tables.items():
-            write(df, self.path(version, name))
+        folders = {name: list(own) for name, own in (taken_over or {}).items()}
+
+        def save(name: str) -> None:
+            path, df = self.path(version, name), tables[name]
+            years = [r[0] for r in df.select(year_of("date_id")).distinct().collect()] if name in by_year else []
+            if years:
+                df.withColumn("year", year_of("date_id")).write.partitionBy("year").parquet(path)
+            else:
+                write(df, path)
+            folders.setdefault(name, []).extend([f"{version}/{name}/year={y}" for y in sorted(years)] or [f"{version}/{name}"])
+
+        # Small tables leave most of a cluster idle, so a few are written at a time.
+        with ThreadPoolExecutor(4) as pool:
+            list(pool.map(save, tables))
         commit = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables))], COMMIT_SCHEMA)
+            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(folders), folders)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._folders[version] = folders
         return version
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
-        return self.spark.read.parquet(self.path(version, table) if version else self.folder(table))
+        """A table of the given version, or of the newest that holds it."""
+        version = version or self.latest_version(table)
+        if version is None:
+            raise FileNotFoundError(f"no committed version of {table} under {self.root}")
+        return self.spark.read.parquet(*[_join(self.root, f) for f in self.folders(version).get(table, [f"{version}/{table}"])])
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Replace one table's contents, keeping its columns and types; readers switch when the write is committed."""

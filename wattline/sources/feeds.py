@@ -51,6 +51,7 @@ SCHEMAS = {
     "gen_updates": _delivery_schema(GEN_COLUMNS),
     "price_updates": _delivery_schema(PRICE_COLUMNS),
     "feed_pages": FEED_PAGES_SCHEMA,
+    "price_pages": FEED_PAGES_SCHEMA,
 }
 
 
@@ -97,3 +98,7 @@ class RawFeeds:
     @property
     def pages(self) -> DataFrame:
         return self._read("feed_pages")
+
+    @property
+    def price_pages(self) -> DataFrame:
+        return self._read("price_pages")
