@@ -49,7 +49,7 @@ def _nearest(centres: list[list[float]]) -> Column:
     def distance(centre: list[float]) -> Column:
         squares = F.zip_with("shares", F.lit(centre), lambda x, c: (x - c) * (x - c))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return F.array_min(F.array(*[F.struct(distance(c).alias("d2"), F.lit(n).alias("cluster")) for n, c in enumerate(centres)]))
+    return F.array_min(F.array(*[F.named_struct(F.lit("d2"), distance(c), F.lit("cluster"), F.lit(n)) for n, c in enumerate(centres)]))
 
 
 def kmeans_fuel_mix(star, k: int = 5, fuels=None, max_rounds: int = 100) -> DataFrame:
