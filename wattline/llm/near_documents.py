@@ -1,10 +1,10 @@
 """Groups of documents that share most of their word shingles.
 
 Documents with many shingles in common are brought together first: the hash
-range of shingles is cut into more parts than two similar sets can differ in,
-so at least one part is the same in both. Documents connected by equal parts
-form neighbourhoods, and inside each a signature tree finds the pairs that
-really reach the similarity, exactly.
+range of shingles is cut into parts, and a set that fills more of them than two
+similar sets can differ in has one part that is the same in every similar set.
+Documents connected by equal parts form neighbourhoods, and inside each a
+signature tree finds the pairs that really reach the similarity, exactly.
 """
 
 from __future__ import annotations
@@ -50,12 +50,14 @@ def shingle_sets(chunk: Chunk, size: int) -> list[np.ndarray]:
 
 
 def part_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of the parts of every set, with the number of the set.
+    """Fingerprints of the parts of every set, with the number of the set; empty parts have none.
 
     Two sets of a similarity of ``percent`` / 100 differ in at most
     (100 - percent) / percent of the smaller one's size. Parts are counted for
     the size class of the smaller one, so a set is also cut as the classes
-    below ask, down to the smallest set that can still be similar.
+    below ask, down to the smallest set that can still be similar. A set that
+    fills no more parts than it may differ in is cut again into smaller ones,
+    which a similar set then has too unless they already met.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     tokens = np.concatenate([np.zeros(0, np.uint64), *sets])
@@ -66,19 +68,20 @@ def part_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndar
     keys, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for below in range(int((own - lowest).max(initial=0)) + 1):
         at = np.flatnonzero((sizes > 0) & (own - below >= lowest))
-        kind = own[at] - below
-        parts = (CLASSES[kind + 1] - 1) * (100 - percent) // percent + 1
-        of_token = np.repeat(np.arange(len(at)), sizes[at])
-        token = np.repeat(starts[at] - np.r_[0, np.cumsum(sizes[at])[:-1]], sizes[at]) + np.arange(sizes[at].sum())
-        first = np.r_[0, np.cumsum(parts)]
-        part = first[of_token] + ((tokens[token] >> np.uint64(32)) * parts[of_token].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        cuts = np.searchsorted(part, np.arange(first[-1] + 1))
-        edge = np.r_[token, 0][cuts[:-1]]
-        total = sums[edge + np.diff(cuts)] - sums[edge]
-        owner = np.repeat(np.arange(len(at)), parts)
-        number = np.arange(first[-1]) - first[owner]
-        keys.append(mix(total + mix((kind[owner] << 32 | number).astype(np.uint64) + np.uint64(1))))
-        rows.append(at[owner])
+        finer = 0
+        while len(at):
+            kind = own[at] - below
+            differ = (CLASSES[kind + 1] - 1) * (100 - percent) // percent
+            parts = differ + 1 + differ // 8 + (differ > 0) << 2 * finer
+            of_token = np.repeat(np.arange(len(at)), sizes[at])
+            token = np.repeat(starts[at] - np.r_[0, np.cumsum(sizes[at])[:-1]], sizes[at]) + np.arange(sizes[at].sum())
+            number = ((tokens[token] >> np.uint64(32)) * parts[of_token].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+            edge = np.flatnonzero(np.r_[True, (number[1:] != number[:-1]) | (of_token[1:] != of_token[:-1])])
+            total = sums[np.r_[token[edge[1:] - 1], token[-1]] + 1] - sums[token[edge]]
+            owner = of_token[edge]
+            keys.append(mix(total + mix(((kind[owner] << 4 | finer) << 32 | number[edge]).astype(np.uint64) + np.uint64(1))))
+            rows.append(at[owner])
+            at, finer = at[np.bincount(owner, minlength=len(at)) <= differ], finer + 1
     return np.concatenate(keys), np.concatenate(rows)
 
 
@@ -135,8 +138,10 @@ def near_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     smallest key reachable over links. A text of fewer words is one shingle. A
     NULL text, or one without words, has none and is linked with nothing. Rows
     with the same key count as one document with several texts; a NULL key
-    stays without a component.
+    stays without a component. ``percent`` is 60 at least.
     """
+    if percent < 60:
+        raise ValueError("sets that share less than three fifths are not brought together")
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,15 +219,21 @@ def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "te
     """``docs`` without the near-copies of a document with a smaller key.
 
     ``size`` and ``percent`` say what a near-copy is, as in ``near_documents``.
-    Rows equal in key and text are one document and leave one row. Rows with a
-    NULL key stay.
+    Rows are told apart by key and text: those equal in both are one document
+    and leave one row, and other texts under the key of a copy stay. A NULL key
+    is smaller than all others.
     """
-    groups = stage(near_documents(docs, key, text, size, percent), "groups")
-    copies = groups.where(F.col("component_id") != F.col(key)).select(key).distinct()
-    repeated = groups.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
-    kept = docs.join(with_size_check(copies), key, "left_anti").select(*docs.columns)
+    named = docs.withColumn("__row", F.xxhash64(key, text))
+    groups = stage(near_documents(named.select("__row", text), "__row", text, size, percent).groupBy("__row").agg(
+        F.min("component_id").alias("group"), F.count("*").alias("times")), "groups")
+    linked = groups.join(with_size_check(groups.where(F.col("group") != F.col("__row")).select("group").distinct()), "group", "left_semi")
+    linked = stage(named.select("__row", key).join(with_size_check(linked), "__row").select("group", "__row", F.col(key).alias("key")).distinct(), "linked")
+    first = linked.groupBy("group").agg(F.min(F.struct("key", "__row"))["__row"].alias("first"))
+    copies = stage(linked.join(first, "group").where(F.col("first") != F.col("__row")).select("__row"), "copies")
+    kept = named.join(with_size_check(copies), "__row", "left_anti")
+    repeated = groups.where("times > 1").select("__row")
     if repeated.isEmpty():
-        return kept
+        return kept.select(*docs.columns)
     repeated = with_size_check(repeated)
-    once = kept.join(repeated, key, "left_semi").select(*docs.columns).dropDuplicates([key, text])
-    return kept.join(repeated, key, "left_anti").select(*docs.columns).unionByName(once)
+    once = kept.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+    return kept.join(repeated, "__row", "left_anti").unionByName(once).select(*docs.columns)
