@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wattline.llm import passages
 from wattline.llm.decontaminate import find_benchmark_passages
 from wattline.llm.languages import label_languages, train_languages
 from wattline.llm.licenses import index_licenses, scan_licenses
@@ -72,25 +73,39 @@ def test_near_documents_equal_all_pairs(docs, empty):
     assert near_documents(empty).count() == 0
 
 
-def test_repeated_passages_equal_byte_by_byte(docs, empty):
+@pytest.mark.parametrize("length", [50, 200])
+def test_repeated_passages_equal_byte_by_byte(docs, empty, length):
     least = {}
     for k, text in invented_texts():
         body = (text or "").encode()
-        for i in range(len(body) - 49):
-            least.setdefault(body[i:i + 50], k)
+        for i in range(len(body) - length + 1):
+            least.setdefault(body[i:i + length], k)
     expected = {}
     for k, text in invented_texts():
         body = (text or "").encode()
         gone = set()
-        for i in range(len(body) - 49):
-            if least[body[i:i + 50]] < k:
-                gone.update(range(i, i + 50))
+        for i in range(len(body) - length + 1):
+            if least[body[i:i + length]] < k:
+                gone.update(range(i, i + length))
         expected[k] = bytes(b for i, b in enumerate(body) if i not in gone)
-    found = {r["doc_id"]: bytes(r["kept_bytes"]) for r in remove_repeated_passages(docs).collect()}
+    found = {r["doc_id"]: bytes(r["kept_bytes"]) for r in remove_repeated_passages(docs, length=length).collect()}
     assert found == expected
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_sorting_in_small_slices_finds_the_same_repeats(monkeypatch):
+    rng = np.random.default_rng(1)
+    body = rng.integers(97, 99, 40_000).astype(np.uint8)
+    runs = passages.Runs(rng.integers(0, 50, 400), np.zeros(400, np.int64), np.arange(400) * 100, np.full(400, 100), body)
+    seen = {}
+    for slice_bytes, sort_bytes in ((1 << 20, 1 << 20), (350, 1000)):
+        monkeypatch.setattr(passages, "SLICE_BYTES", slice_bytes)
+        monkeypatch.setattr(passages, "SORT_BYTES", sort_bytes)
+        seen[slice_bytes] = {(d, k) for b in runs.repeats(np.arange(400), 12)
+                             for d, f, e in zip(*(b.column(n).to_pylist() for n in ("doc", "first", "end"))) for k in range(f, e)}
+    assert seen[350] == seen[1 << 20] != set()
+
+
 def test_benchmark_passages_equal_every_window(spark, docs, empty):
     texts = dict(invented_texts())
     items = [(1, " ".join(texts[20].split(" ")[2:17])), (2, "x"), (3, None), (4, ""), (5, texts[79]), (5, texts[79]), (None, texts[21])]

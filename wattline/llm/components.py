@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from wattline.session import stage
 
 
-def _stars(edges: DataFrame, larger: bool) -> DataFrame:
+def _stars(edges: DataFrame, larger: bool, crowd: int) -> DataFrame:
     """Point each node's larger (or smaller) neighbours at the smallest node next to it.
 
-    The smallest neighbour is an aggregate and comes back by a join, so a node
-    with very many neighbours is shared out among tasks.
+    The smallest neighbour is an aggregate and comes back by a join. For nodes
+    with more than ``crowd`` neighbours it is sent to every task, so that their
+    edges stay where they are.
     """
     both = edges if not larger else edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    met = both.join(least, "a")
+    least = both.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n")).withColumn("least", F.least("a", "least"))
+    crowded = F.broadcast(least.where(F.col("n") > crowd).drop("n"))
+    least = least.where(F.col("n") <= crowd).drop("n")
+    met = both.join(crowded.select("a"), "a", "left_anti").join(least, "a").unionByName(both.join(crowded, "a"))
+    least = least.unionByName(crowded)
     if larger:
         out = met.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
@@ -42,4 +46,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         before = mark
         if mark[0]:
-            now = stage(_stars(_stars(now, larger=True), larger=False), "edges")
+            # At most two million nodes can have more neighbours than this.
+            crowd = max(1000, mark[0] // 1_000_000)
+            now = stage(_stars(_stars(now, True, crowd), False, crowd), "edges")

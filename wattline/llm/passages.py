@@ -8,25 +8,31 @@ digit first, and those alone in their group drop out after each digit:
    (the one with the smallest hash). Equal windows have equal anchors, so the
    anchor is a first digit. Windows whose anchor no other document has drop out.
 2. The others travel to the bucket of their anchor, where the halves of the
-   window are the next two digits. What is still together then is equal.
+   window are the next two digits. What is still together then is equal. A
+   bucket is sorted a few anchors at a time, and an anchor with very many
+   windows by one share of the next digit after another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.groups import whole_groups
+from wattline.llm.groups import group_edges, whole_groups
 from wattline.llm.words import Chunk, powers, prefix_hash, span_hash, text_chunks
 
 ANCHOR = 20
 # Size of the map of shared anchors. A fuller map lets more windows through; it never loses one.
 MAP_BITS = 28
 BUCKET_BYTES = 8 << 20
+# Text of a bucket that is hashed at a time, and that is sorted at a time.
+SLICE_BYTES = 1 << 20
+SORT_BYTES = 8 << 20
 
 
 def _windows(chunk: Chunk, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -134,26 +140,77 @@ def _merge(doc: np.ndarray, mark: np.ndarray, first: np.ndarray, end: np.ndarray
                                       names=["doc", "mark", "first", "end"])
 
 
-def _repeats(body: np.ndarray, at: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
-    """Which of the windows starting at ``at`` equal one of a smaller document: two digits, most significant first."""
-    total, half = prefix_hash(body), length // 2
-    repeated, open_, group = np.zeros(len(at), bool), np.arange(len(at)), None
-    for low, high in ((0, half), (half, length)):
-        digit = span_hash(total, at[open_] + low, at[open_] + high)
-        order = np.argsort(digit, kind="stable") if group is None else np.lexsort((digit, group))
-        digit, open_ = digit[order], open_[order]
-        new = np.r_[True, digit[1:] != digit[:-1]][:len(digit)]
-        if group is not None:
-            group = group[order]
-            new[1:] |= group[1:] != group[:-1]
+@dataclass
+class Runs:
+    """Runs of windows: their document, the mark of its text, where they start in it, and their bytes, one after another."""
+
+    doc: np.ndarray
+    mark: np.ndarray
+    first: np.ndarray
+    width: np.ndarray
+    body: np.ndarray
+
+    def __post_init__(self):
+        self.starts = np.cumsum(self.width) - self.width
+
+    def texts(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows in blocks of about ``SLICE_BYTES``, with a running hash of their bytes and where each starts in it."""
+        block = (np.cumsum(self.width[rows]) - self.width[rows]) // SLICE_BYTES
+        for own in np.split(rows, np.flatnonzero(block[1:] != block[:-1]) + 1):
+            width = self.width[own]
+            starts = np.cumsum(width) - width
+            yield own, prefix_hash(self.body[np.repeat(self.starts[own] - starts, width) + np.arange(width.sum())]), starts
+
+    def repeats(self, rows: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+        """Spans of ``rows``, all that have certain anchors, that a smaller document has too."""
+        # Equal runs, now from all batches: only the smallest document's windows are looked at.
+        prints = np.concatenate([span_hash(total, at, at + self.width[own]) for own, total, at in self.texts(rows)])
+        repeated = _later(self.doc[rows], prints)
+        whole, rest = rows[repeated], rows[~repeated]
+        if len(whole):
+            yield _merge(self.doc[whole], self.mark[whole], self.first[whole], self.first[whole] + self.width[whole])
+        shares, half = -(-int(self.width[rest].sum()) // SORT_BYTES), length // 2
+        for share in range(shares):
+            found = []
+            for own, total, at in self.texts(rest):
+                windows = self.width[own] - length + 1
+                run = np.repeat(np.arange(len(own)), windows)
+                shift = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
+                digit = span_hash(total, at[run] + shift, at[run] + shift + half)
+                mine = np.flatnonzero(digit % np.uint64(shares) == share)
+                start = at[run[mine]] + shift[mine]
+                found.append((digit[mine], span_hash(total, start + half, start + length), own[run[mine]], shift[mine]))
+            digit, last, run, shift = (np.concatenate(x) for x in zip(*found, strict=True))
+            again = _later(self.doc[run], digit, last)
+            run, first = run[again], self.first[run[again]] + shift[again]
+            if len(run):
+                yield _merge(self.doc[run], self.mark[run], first, first + length)
+
+
+def _later(doc: np.ndarray, *digits: np.ndarray) -> np.ndarray:
+    """Which rows have the digits (most significant first) of a row of a smaller document; rows alone drop out after each digit."""
+    left, group = np.arange(len(doc)), np.zeros(len(doc), np.int64)
+    for digit in digits:
+        order = np.lexsort((digit[left], group))
+        left, group = left[order], group[order]
+        new = np.r_[True, (group[1:] != group[:-1]) | (digit[left[1:]] != digit[left[:-1]])][:len(left)]
         group = np.cumsum(new) - 1
-        alone = np.bincount(group, minlength=1)[group] == 1
-        open_, group = open_[~alone], group[~alone]
-    if len(open_):
-        edge = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-        least = np.repeat(np.minimum.reduceat(doc[open_], edge), np.diff(np.r_[edge, len(open_)]))
-        repeated[open_[doc[open_] > least]] = True
-    return repeated
+        several = np.bincount(group, minlength=1)[group] > 1
+        left, group = left[several], group[several]
+    later = np.zeros(len(doc), bool)
+    if len(left):
+        edge = group_edges(group)
+        later[left] = doc[left] > np.repeat(np.minimum.reduceat(doc[left], edge[:-1]), np.diff(edge))
+    return later
+
+
+def _anchor_slices(piece: np.ndarray, width: np.ndarray) -> list[np.ndarray]:
+    """Rows with equal ``piece`` stay together, in slices of about ``SLICE_BYTES``."""
+    order = np.argsort(piece, kind="stable")
+    before = np.cumsum(width[order]) - width[order]
+    edges = group_edges(piece[order])[:-1]
+    block = before[edges] // SLICE_BYTES
+    return np.split(order, edges[1:][block[1:] != block[:-1]])
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -170,7 +227,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     bucket_bits = max(4, min(16, int(size // BUCKET_BYTES // 4).bit_length()))
     shared = docs.sparkSession.sparkContext.broadcast(_shared_anchors(source.select("text"), length, bucket_bits))
     buckets = max(12, -(-size // BUCKET_BYTES))
-    names = ("doc", "mark", "first", "width", "body")
+    names = ("doc", "mark", "first", "width", "piece", "body")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = shared.value
@@ -193,7 +250,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                     columns = {n: spans.column(n).to_numpy() for n in ("doc", "mark", "first", "end")}
                     yield _packed(np.full(len(spans), columns["doc"][0] % buckets), buckets,
                                   {"doc": columns["doc"], "mark": columns["mark"], "first": columns["first"],
-                                   "width": np.zeros(0, np.uint8), "body": columns["end"]})
+                                   "width": np.zeros(0, np.uint32), "piece": np.zeros(0, np.uint16),
+                                   "body": columns["end"]})
                 go = order[doc[order] == least]
                 bucket = (anchors[go] & np.uint64(0xFFFFFFFF)) * np.uint64(buckets) >> np.uint64(32)
                 by = np.argsort(bucket, kind="stable")
@@ -201,7 +259,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 width = end[go] - first[go]
                 from_ = np.repeat(first[go] - np.cumsum(width) + width, width) + np.arange(width.sum())
                 rows = _packed(bucket, buckets, {"doc": doc[go], "mark": marks[own[go] + chunk.first],
-                                                 "first": first[go] - chunk.offsets[own[go]], "width": width.astype(np.uint8)})
+                                                 "first": first[go] - chunk.offsets[own[go]], "width": width.astype(np.uint32),
+                                                 "piece": (anchors[go] >> np.uint64(32)).astype(np.uint16)})
                 body, sizes = chunk.data[from_], np.bincount(bucket.astype(np.int64), width, buckets).astype(np.int64)
                 ends = np.cumsum(sizes)
                 parts = [body[ends[k] - sizes[k]:ends[k]].tobytes() for k in rows.column("bucket").to_pylist()]
@@ -217,25 +276,12 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                                                  names=["doc", "mark", "first", "end"])
             for bucket in np.unique(ids[~settled]):
                 own = table.filter(pa.array((ids == bucket) & ~settled))
-                doc, mark, first = (_column(own, n, np.int64) for n in ("doc", "mark", "first"))
-                width, body = _column(own, "width", np.uint8).astype(np.int64), _column(own, "body", np.uint8)
-                starts = np.cumsum(width) - width
-                # Equal runs once more, now from all batches.
-                prints = span_hash(prefix_hash(body), starts, starts + width)
-                order = np.lexsort((doc, prints))
-                new = np.r_[True, prints[order][1:] != prints[order][:-1]]
-                least = doc[order][new][np.cumsum(new) - 1]
-                whole = order[doc[order] != least]
-                rest = order[doc[order] == least]
-                windows = width[rest] - length + 1
-                run = np.repeat(rest, windows)
-                shift = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
-                again = _repeats(body, starts[run] + shift, doc[run], length)
-                run, shift = run[again], shift[again]
-                yield _merge(np.r_[doc[whole], doc[run]], np.r_[mark[whole], mark[run]], np.r_[first[whole], first[run] + shift],
-                             np.r_[first[whole] + width[whole], first[run] + shift + length])
+                runs = Runs(*(_column(own, n, np.int64) for n in ("doc", "mark", "first")), _column(own, "width", np.uint32).astype(np.int64),
+                            _column(own, "body", np.uint8))
+                for rows in _anchor_slices(_column(own, "piece", np.uint16), runs.width):
+                    yield from runs.repeats(rows, length)
 
-    return (source.mapInArrow(deal, "bucket int, doc binary, mark binary, first binary, width binary, body binary")
+    return (source.mapInArrow(deal, "bucket int, doc binary, mark binary, first binary, width binary, piece binary, body binary")
             .repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(sort, "doc long, mark long, first long, end long"))
 
 
