@@ -37,3 +37,11 @@ def group_edges(keys: np.ndarray) -> np.ndarray:
     if not len(keys):
         return np.zeros(1, np.int64)
     return np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
+
+
+def single_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """One table for each group of equal ``key``, from batches in which equal keys stand together."""
+    for table in whole_groups(batches, key):
+        edges = group_edges(table.column(key).to_numpy())
+        for first, last in zip(edges[:-1], edges[1:], strict=True):
+            yield table.slice(first, last - first)

@@ -8,7 +8,8 @@ Every context that training holds counts. Short contexts are few and known to
 all tasks. Longer ones stay in a table that is dealt by their last bytes: a piece
 of text asks it once for each distinct run of bytes, and is scored by the answers.
 
-A word-frequency score stands beside it as a baseline.
+A word-frequency score stands beside it as a baseline; its counts are asked for
+in the same way.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.groups import group_edges, whole_groups
+from wattline.llm.groups import group_edges, single_groups
 from wattline.llm.words import LOWER, NOT_SPACE, Chunk, find_words, mix, prefix_hash, span_hash, text_chunks
 from wattline.session import stage
 
@@ -35,8 +36,6 @@ PIECE_BYTES = 32 << 20
 PART_BYTES = 16 << 20
 # Counts that a task gathers before it hands them on.
 HELD_COUNTS = 4_000_000
-# Words at least this frequent are scored where the text is read; others by a join.
-FREQUENT = 1 / (1 << 17)
 # A byte that UTF-8 never uses marks the end of a text, and the time before it.
 END = 255
 
@@ -117,18 +116,28 @@ def _byte_contexts(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return codes[use], chunk.offsets + np.arange(len(chunk.offsets))
 
 
-def _dealt(codes: np.ndarray, parts: int, *columns: np.ndarray) -> list[pa.Array]:
-    """Part numbers, and the codes of each part packed, with their values of other columns.
-
-    Codes with the same last bytes before the next one share a part, so a part
-    holds all that is known of its contexts.
-    """
+def _code_parts(codes: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each code: those with the same last bytes before the next one share it, so a part knows its contexts whole."""
     last = (codes >> 8 & (1 << 8 * (SHORT + 1)) - 1).astype(np.uint64)
-    part = (mix(last + np.uint64(1)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    return ((mix(last + np.uint64(1)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _word_parts(words: np.ndarray, parts: int) -> np.ndarray:
+    return ((words.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _dealt(part: np.ndarray, parts: int, **columns: np.ndarray) -> dict[str, list[bytes]]:
+    """The values of each part packed, in the order given."""
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    packed = [[c[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)] for c in (x[order] for x in (codes, *columns))]
-    return [pa.array(np.arange(parts), pa.int32()), *[pa.array(p, pa.binary()) for p in packed]]
+    return {name: [c[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)] for name, c in ((n, x[order]) for n, x in columns.items())}
+
+
+def _packed_rows(columns: dict[str, list[bytes]], **more: pa.Array) -> pa.RecordBatch:
+    """One row for each part that holds anything."""
+    some = [k for k, row in enumerate(zip(*columns.values(), strict=True)) if any(row)]
+    return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *[pa.array([c[k] for k in some], pa.binary()) for c in columns.values()],
+                                       *[pa.array([v] * len(some), pa.int64()) for v in more.values()]], names=["part", *columns, *more])
 
 
 def _unpacked(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
@@ -149,11 +158,11 @@ def count_bytes(texts: DataFrame, parts: int = 32) -> DataFrame:
                     codes, n = _summed(*(np.concatenate(x) for x in zip((codes, n), *waiting, strict=True)))
                     waiting = []
                     if len(codes) > HELD_COUNTS:
-                        yield pa.RecordBatch.from_arrays(_dealt(codes, parts, n), names=["part", "codes", "n"])
+                        yield _packed_rows(_dealt(_code_parts(codes, parts), parts, codes=codes, n=n))
                         codes, n = codes[:0], n[:0]
         codes, n = _summed(*(np.concatenate(x) for x in zip((codes, n), *waiting, strict=True)))
         if len(codes):
-            yield pa.RecordBatch.from_arrays(_dealt(codes, parts, n), names=["part", "codes", "n"])
+            yield _packed_rows(_dealt(_code_parts(codes, parts), parts, codes=codes, n=n))
 
     return texts.mapInArrow(count, "part int, codes binary, n binary")
 
@@ -173,49 +182,97 @@ def train_byte_model(counts: DataFrame) -> ByteModel:
     return ByteModel(np.log10(chance / chance.sum()), []).with_longer(codes, n, SHORT)
 
 
-def score_bytes(texts: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
-    """``row`` and ``model_score`` for every ``row`` and ``text``, by ``count_bytes`` in as many ``parts``.
+def _piece_questions(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes and words of a piece of text, in order."""
+    codes, words = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for column in texts.chunks:
+        for chunk in text_chunks(column, 4 << 20):
+            codes.append(np.unique(_byte_contexts(chunk)[0], return_counts=True)[0])
+            words.append(np.unique(_word_hashes(chunk)[0]))
+    return np.unique(np.concatenate(codes)), np.unique(np.concatenate(words))
+
+
+def score_pieces(texts: DataFrame, counts: DataFrame, word_counts: DataFrame, parts: int) -> DataFrame:
+    """``kept`` and the scores of every text, by ``count_bytes`` and ``count_words`` in as many ``parts``.
 
-    Texts with an equal ``piece`` are scored together.
+    Texts with an equal ``piece`` are scored together; they stand together in
+    ``texts``, in the order of ``row``. ``word_logs`` sums log10(c + 0.5) over the
+    words of a text, c being a word's count.
     """
     shared = texts.sparkSession.sparkContext.broadcast(train_byte_model(counts))
 
+    def deal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("word").to_numpy()
+            yield _packed_rows(_dealt(_word_parts(words, parts), parts, words=words, word_n=batch.column("n").to_numpy()))
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "piece"):
-            found = [np.unique(_byte_contexts(chunk)[0], return_counts=True)[0]
-                     for column in table.column("text").chunks for chunk in text_chunks(column, 4 << 20)]
-            part, codes = _dealt(np.unique(np.concatenate(found)), parts)
-            yield pa.RecordBatch.from_arrays([part, codes, pa.array([table.column("piece")[0].as_py()] * parts, pa.int64())],
-                                             names=["part", "codes", "piece"])
+        for table in single_groups(batches, "piece"):
+            codes, words = _piece_questions(table.column("text"))
+            yield _packed_rows({**_dealt(_code_parts(codes, parts), parts, codes=codes), **_dealt(_word_parts(words, parts), parts, words=words)},
+                               piece=table.column("piece")[0].as_py(), first=table.column("row")[0].as_py())
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "part"):
-            known, asked = table.filter(pc.field("piece").is_null()), table.filter(pc.field("piece").is_valid())
-            model = shared.value.with_longer(_unpacked(known.column("codes")), _unpacked(known.column("n")), DEPTH)
-            codes, which = np.unique(_unpacked(asked.column("codes")), return_inverse=True)
-            chances = model.log_chances(codes)[which]
-            cuts = np.r_[0, np.cumsum([len(x) // 8 for x in asked.column("codes").to_pylist()])].astype(int)
-            packed = [chances[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield from pa.table({"piece": asked.column("piece"), "codes": asked.column("codes"),
-                                 "chances": pa.array(packed, pa.binary())}).to_batches()
+        # The counts of a part come first, so its questions are answered one by one, however many there are.
+        known, now, model = [], None, None
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                if row["part"] != now:
+                    known, now, model = [], row["part"], None
+                if row["piece"] is None:
+                    known.append(row)
+                    continue
+                if model is None:
+                    read = lambda name: np.frombuffer(b"".join([r[name] or b"" for r in known]), np.int64)
+                    model = shared.value.with_longer(*_summed(read("codes"), read("n")), DEPTH)
+                    words, n = _summed(read("words"), read("word_n"))
+                    known = []
+                asked, times = np.frombuffer(row["words"], np.int64), np.zeros(len(row["words"]) // 8, np.int64)
+                if len(words):
+                    own, at = _places(words, asked)
+                    times[own] = n[at]
+                found.append((row["piece"], row["first"], now, model.log_chances(np.frombuffer(row["codes"], np.int64)).tobytes(), times.tobytes()))
+            if found:
+                columns = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
+                    columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()), strict=True)],
+                                                 names=["piece", "first", "part", "chances", "times"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "piece"):
-            answers, own = table.filter(pc.field("codes").is_valid()), table.filter(pc.field("codes").is_null())
-            codes, chances = pa.array(_unpacked(answers.column("codes"))), _unpacked(answers.column("chances"), np.float64)
-            for batch in own.select(["row", "text"]).to_batches():
-                for chunk in text_chunks(batch.column(1), 4 << 20):
-                    asked, at = _byte_contexts(chunk)
-                    place = pc.index_in(pa.array(asked), value_set=codes).to_numpy()
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.first, len(chunk)),
-                                                      pa.array(np.diff(np.r_[0, np.cumsum(chances[place])][at]))],
-                                                     names=["row", "model_score"])
-
-    asked = texts.select("piece", "text").mapInArrow(ask, "part int, codes binary, piece long")
-    answers = (counts.unionByName(asked, allowMissingColumns=True).repartition(parts, "part").sortWithinPartitions("part")
-               .mapInArrow(answer, "piece long, codes binary, chances binary"))
-    return (texts.select("piece", "row", "text").unionByName(answers, allowMissingColumns=True).repartition("piece")
-            .sortWithinPartitions("piece").mapInArrow(add_up, "row long, model_score double"))
+        for table in single_groups(batches, "piece"):
+            answers, own = table.filter(pc.field("part").is_valid()).sort_by("part"), table.filter(pc.field("part").is_null())
+            # A piece that was read by several tasks asked several times, each time for the texts from one row on.
+            firsts = np.unique(answers.column("first").to_numpy())
+            asker = np.searchsorted(firsts, own.column("row").to_numpy(), "right") - 1
+            for k, first in enumerate(firsts):
+                yield from score(own.filter(pa.array(asker == k)) if len(firsts) > 1 else own, answers.filter(pc.field("first") == int(first)))
+
+    def score(own: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch]:
+        codes, words = _piece_questions(own.column("text"))
+        # Answers come in the order in which the questions were dealt.
+        chances, times = np.zeros(len(codes)), np.zeros(len(words), np.int64)
+        chances[np.argsort(_code_parts(codes, parts), kind="stable")] = _unpacked(answers.column("chances"), np.float64)
+        times[np.argsort(_word_parts(words, parts), kind="stable")] = _unpacked(answers.column("times"))
+        logs = np.log10(times + 0.5)
+        for batch in own.select(["kept", "text"]).to_batches():
+            for chunk in text_chunks(batch.column(1), 4 << 20):
+                asked, at = _byte_contexts(chunk)
+                hashes, offsets = _word_hashes(chunk)
+                word = np.searchsorted(words, hashes)
+                sums = [np.diff(np.r_[0, np.cumsum(x)][ends]) for x, ends in (
+                    (chances[np.searchsorted(codes, asked)], at), (times[word] > 0, offsets), (logs[word], offsets))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(chunk.first, len(chunk)), pa.array(sums[0]), pa.array(np.diff(offsets)), pa.array(sums[1]), pa.array(sums[2])],
+                    names=["kept", "model_score", "n_words", "n_known", "word_logs"])
+
+    known = counts.unionByName(word_counts.mapInArrow(deal_words, "part int, words binary, word_n binary"), allowMissingColumns=True)
+    asked = texts.select("piece", "row", "text").mapInArrow(ask, "part int, codes binary, words binary, piece long, first long")
+    answers = (known.unionByName(asked, allowMissingColumns=True).repartition(parts, "part").sortWithinPartitions("part", F.col("piece").asc_nulls_first())
+               .mapInArrow(answer, "piece long, first long, part int, chances binary, times binary"))
+    kind = texts.schema["kept"].dataType.simpleString()
+    return (texts.select("piece", "row", "kept", "text").unionByName(answers, allowMissingColumns=True).repartition("piece").sortWithinPartitions("piece")
+            .mapInArrow(add_up, f"kept {kind}, model_score double, n_words long, n_known long, word_logs double"))
 
 
 def _word_hashes(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -246,56 +303,32 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep:
     count as empty. Without training texts nothing is known and all tokens are
     equally likely.
     """
-    spark = docs.sparkSession
     learned = training.select(F.col(text).cast("string"))
-    counts = stage(count_words(learned), "word-counts")
+    word_counts = stage(count_words(learned), "word-counts")
     ends, trained = learned.agg(F.count("*"), F.sum(F.octet_length(text))).first()
-    totals = counts.agg(F.sum("n"), F.count("*")).first()
+    totals = word_counts.agg(F.sum("n"), F.count("*")).first()
     n, distinct = (totals[0] or 0) + ends, totals[1] + (ends > 0)
-    frequent = counts.where(F.col("n") >= max(n * FREQUENT, 1)).orderBy("word").toPandas()
-    words, logs = frequent["word"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(float) + 0.5)
-    shared = spark.sparkContext.broadcast((words, logs))
     names = ("model_score", "n_tokens", "n_known", "train_tokens", "word_score")
     kept = [c for c in (docs.columns if keep is None else keep) if c not in names]
-    source = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("kept"), F.monotonically_increasing_id().alias("row"),
-                         F.col(text).cast("string").alias("text"))
+    source = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in kept]).alias("kept"), F.monotonically_increasing_id().alias("row"),
+                         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, logs = shared.value
-        finder = np.zeros(1 << 20, bool)
-        finder[words & 0xFFFFF] = True
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece, held = 0, PIECE_BYTES
         for batch in batches:
             for chunk in text_chunks(batch.column(2)):
                 if held >= PIECE_BYTES:
                     piece, held = batch.column(1)[chunk.first].as_py(), 0
                 held += len(chunk.data)
-                hashes, offsets = _word_hashes(chunk)
-                known = np.zeros(len(hashes), bool)
-                maybe = np.flatnonzero(finder[hashes & 0xFFFFF])
-                place = np.searchsorted(words, hashes[maybe])
-                found = words[np.minimum(place, len(words) - 1)] == hashes[maybe] if len(words) else np.zeros(0, bool)
-                known[maybe[found]] = True
-                gained = np.zeros(len(hashes))
-                gained[maybe[found]] = logs[place[found]]
-                rare = np.r_[0, np.cumsum(~known)][offsets].astype(np.int32)
                 rows = batch.slice(chunk.first, len(chunk))
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(np.full(len(chunk), piece)), pa.array(np.diff(offsets) + 1),
-                     pa.array(np.diff(np.r_[0, np.cumsum(known)][offsets])), pa.array(np.diff(np.r_[0, np.cumsum(gained)][offsets])),
-                     pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known]))],
-                    names=["kept", "row", "text", "piece", "n_tokens", "n_known", "logs", "rare"])
-
-    kind = source.schema["kept"].dataType.simpleString()
-    scored = stage(source.mapInArrow(score, f"kept {kind}, row long, text string, piece long, n_tokens long, n_known long, logs double, "
-                                            "rare array<long>"), "scores")
-    size = (trained or 0) + (scored.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.full(len(chunk), piece))], names=["kept", "row", "text", "piece"])
+
+    texts = stage(source.mapInArrow(cut, source.withColumn("piece", F.col("row")).schema), "pieces")
+    size = (trained or 0) + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     parts = max(32, -(-size // PART_BYTES))
-    by_bytes = score_bytes(scored, stage(count_bytes(learned, parts), "byte-counts"), parts)
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.count("n").alias("found"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs")))
-    whole = float(np.log10(n + 0.5 * (distinct + 1)))
-    known = F.col("n_known") + F.coalesce("found", F.lit(0)) + int(ends > 0)
-    word_score = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + float(np.log10(ends + 0.5)) - F.col("n_tokens") * whole
-    return scored.join(rare, "row", "left").join(by_bytes, "row").select("kept.*", "model_score", "n_tokens", known.alias("n_known"),
-                                                   F.lit(n).cast("long").alias("train_tokens"), word_score.alias("word_score"))
+    scored = score_pieces(texts, stage(count_bytes(learned, parts), "byte-counts"), word_counts, parts)
+    # The end of a text is a token too.
+    tokens, whole = F.col("n_words") + 1, float(np.log10(n + 0.5 * (distinct + 1)))
+    return scored.select("kept.*", "model_score", tokens.alias("n_tokens"), (F.col("n_known") + int(ends > 0)).alias("n_known"),
+                         F.lit(n).cast("long").alias("train_tokens"),
+                         (F.col("word_logs") + float(np.log10(ends + 0.5)) - tokens * whole).alias("word_score")).drop("_")
