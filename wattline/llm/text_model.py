@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -184,12 +183,16 @@ def train_byte_model(counts: DataFrame) -> ByteModel:
 
 def _piece_questions(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct codes and words of a piece of text, in order."""
-    codes, words = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    found = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)]]
     for column in texts.chunks:
-        for chunk in text_chunks(column, 4 << 20):
-            codes.append(np.unique(_byte_contexts(chunk)[0], return_counts=True)[0])
-            words.append(np.unique(_word_hashes(chunk)[0]))
-    return np.unique(np.concatenate(codes)), np.unique(np.concatenate(words))
+        for chunk in text_chunks(column):
+            for own, new in zip(found, (_byte_contexts(chunk)[0], _word_hashes(chunk)[0]), strict=True):
+                own.append(np.unique(new))
+                # Repeats go early, so that no more is held than about twice what is distinct.
+                if sum(map(len, own[1:])) > max(len(own[0]), 1 << 20):
+                    own[:] = [np.unique(np.concatenate(own))]
+    codes, words = (np.unique(np.concatenate(own)) for own in found)
+    return codes, words
 
 
 def score_pieces(texts: DataFrame, counts: DataFrame, word_counts: DataFrame, parts: int) -> DataFrame:
@@ -241,12 +244,15 @@ def score_pieces(texts: DataFrame, counts: DataFrame, word_counts: DataFrame, pa
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in single_groups(batches, "piece"):
-            answers, own = table.filter(pc.field("part").is_valid()).sort_by("part"), table.filter(pc.field("part").is_null())
+            # Texts come first, then the answers by the row they were asked from.
+            texts_end = table.column("first").null_count
+            own, answers = table.slice(0, texts_end), table.slice(texts_end)
             # A piece that was read by several tasks asked several times, each time for the texts from one row on.
-            firsts = np.unique(answers.column("first").to_numpy())
+            edges = group_edges(answers.column("first").to_numpy())
+            firsts = answers.column("first").to_numpy()[edges[:-1]]
             asker = np.searchsorted(firsts, own.column("row").to_numpy(), "right") - 1
-            for k, first in enumerate(firsts):
-                yield from score(own.filter(pa.array(asker == k)) if len(firsts) > 1 else own, answers.filter(pc.field("first") == int(first)))
+            for k in range(len(firsts)):
+                yield from score(own.filter(pa.array(asker == k)) if len(firsts) > 1 else own, answers.slice(edges[k], edges[k + 1] - edges[k]))
 
     def score(own: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch]:
         codes, words = _piece_questions(own.column("text"))
@@ -256,7 +262,7 @@ def score_pieces(texts: DataFrame, counts: DataFrame, word_counts: DataFrame, pa
         times[np.argsort(_word_parts(words, parts), kind="stable")] = _unpacked(answers.column("times"))
         logs = np.log10(times + 0.5)
         for batch in own.select(["kept", "text"]).to_batches():
-            for chunk in text_chunks(batch.column(1), 4 << 20):
+            for chunk in text_chunks(batch.column(1)):
                 asked, at = _byte_contexts(chunk)
                 hashes, offsets = _word_hashes(chunk)
                 word = np.searchsorted(words, hashes)
@@ -271,8 +277,8 @@ def score_pieces(texts: DataFrame, counts: DataFrame, word_counts: DataFrame, pa
     answers = (known.unionByName(asked, allowMissingColumns=True).repartition(parts, "part").sortWithinPartitions("part", F.col("piece").asc_nulls_first())
                .mapInArrow(answer, "piece long, first long, part int, chances binary, times binary"))
     kind = texts.schema["kept"].dataType.simpleString()
-    return (texts.select("piece", "row", "kept", "text").unionByName(answers, allowMissingColumns=True).repartition("piece").sortWithinPartitions("piece")
-            .mapInArrow(add_up, f"kept {kind}, model_score double, n_words long, n_known long, word_logs double"))
+    return (texts.select("piece", "row", "kept", "text").unionByName(answers, allowMissingColumns=True).repartition("piece")
+            .sortWithinPartitions("piece", F.col("first").asc_nulls_first(), "part").mapInArrow(add_up, f"kept {kind}, model_score double, n_words long, n_known long, word_logs double"))
 
 
 def _word_hashes(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
