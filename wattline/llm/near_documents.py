@@ -1,10 +1,8 @@
 """Groups of documents that share most of their word shingles.
 
-Documents with many shingles in common are brought together first: the hash
-range of shingles is cut into parts, and a set that fills more of them than two
-similar sets can differ in has one part that is the same in every similar set.
-Documents connected by equal parts form neighbourhoods, and inside each a
-signature tree finds the pairs that really reach the similarity, exactly.
+Documents are brought together by the rarest shingles that they share. Those
+connected in this way form neighbourhoods, and inside each a signature tree
+finds the pairs that really reach the similarity, exactly.
 """
 
 from __future__ import annotations
@@ -18,73 +16,15 @@ from pyspark.sql import functions as F
 
 from wattline.llm.components import connected_components
 from wattline.llm.groups import group_edges, whole_groups
+from wattline.llm.rare_shingles import rarest_shared, shingle_sets
 from wattline.llm.signature_tree import SignatureTree, link_similar
-from wattline.llm.words import LOWER, NOT_SPACE, Chunk, find_words, mix, prefix_hash, shingle_hashes, span_hash, text_chunks
+from wattline.llm.words import mix, text_chunks
 from wattline.session import stage, with_size_check
 
 # Shingles of a neighbourhood that one task holds at a time, for each of two sides.
 PART_SHINGLES = 1_000_000
 
 
-def _size_classes(limit: int) -> np.ndarray:
-    """Lower bounds of size classes, each a fifth wider than the last."""
-    bounds = [1]
-    while bounds[-1] <= limit:
-        bounds.append(max(bounds[-1] + 1, bounds[-1] * 6 // 5))
-    return np.array(bounds)
-
-
-CLASSES = _size_classes(1 << 40)
-
-
-def shingle_sets(chunk: Chunk, size: int) -> list[np.ndarray]:
-    """Sorted distinct shingles of each text."""
-    data = LOWER[chunk.data]
-    words = find_words(data, chunk.offsets, NOT_SPACE)
-    tokens, offsets = shingle_hashes(span_hash(prefix_hash(data), words.starts, words.ends), words.offsets, size)
-    sets = []
-    for first, last in zip(offsets[:-1], offsets[1:], strict=True):
-        own = np.sort(tokens[first:last])
-        sets.append(own[np.r_[True, own[1:] != own[:-1]][:len(own)]])
-    return sets
-
-
-def part_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of the parts of every set, with the number of the set; empty parts have none.
-
-    Two sets of a similarity of ``percent`` / 100 differ in at most
-    (100 - percent) / percent of the smaller one's size. Parts are counted for
-    the size class of the smaller one, so a set is also cut as the classes
-    below ask, down to the smallest set that can still be similar. A set that
-    fills no more parts than it may differ in is cut again into smaller ones,
-    which a similar set then has too unless they already met.
-    """
-    sizes = np.array([len(s) for s in sets], np.int64)
-    tokens = np.concatenate([np.zeros(0, np.uint64), *sets])
-    sums = np.r_[np.zeros(1, np.uint64), np.cumsum(mix(tokens + np.uint64(1)))]
-    starts = np.r_[0, np.cumsum(sizes)]
-    own = np.searchsorted(CLASSES, sizes, "right") - 1
-    lowest = np.searchsorted(CLASSES, -(-sizes * percent // 100), "right") - 1
-    keys, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for below in range(int((own - lowest).max(initial=0)) + 1):
-        at = np.flatnonzero((sizes > 0) & (own - below >= lowest))
-        finer = 0
-        while len(at):
-            kind = own[at] - below
-            differ = (CLASSES[kind + 1] - 1) * (100 - percent) // percent
-            parts = differ + 1 + differ // 8 + (differ > 0) << 2 * finer
-            of_token = np.repeat(np.arange(len(at)), sizes[at])
-            token = np.repeat(starts[at] - np.r_[0, np.cumsum(sizes[at])[:-1]], sizes[at]) + np.arange(sizes[at].sum())
-            number = ((tokens[token] >> np.uint64(32)) * parts[of_token].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-            edge = np.flatnonzero(np.r_[True, (number[1:] != number[:-1]) | (of_token[1:] != of_token[:-1])])
-            total = sums[np.r_[token[edge[1:] - 1], token[-1]] + 1] - sums[token[edge]]
-            owner = of_token[edge]
-            keys.append(mix(total + mix(((kind[owner] << 4 | finer) << 32 | number[edge]).astype(np.uint64) + np.uint64(1))))
-            rows.append(at[owner])
-            at, finer = at[np.bincount(owner, minlength=len(at)) <= differ], finer + 1
-    return np.concatenate(keys), np.concatenate(rows)
-
-
 def _first_holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each key with its smallest id, and the (id, smallest id) pairs of all other holders, once each."""
     order = np.lexsort((ids, keys))
@@ -97,10 +37,10 @@ def _first_holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _neighbour_edges(sets: DataFrame, buckets: int) -> DataFrame:
-    """Edges between documents with an equal part.
+    """Edges between documents with an equal key.
 
     Keys travel packed by bucket. A batch sends each key once and settles its
-    own repeats, so a part that very many copies share is not gathered whole.
+    own repeats, so a key that very many copies share is not gathered whole.
     """
     packed = "bucket int, keys binary, ids binary, a binary, b binary"
 
@@ -138,30 +78,26 @@ def near_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     smallest key reachable over links. A text of fewer words is one shingle. A
     NULL text, or one without words, has none and is linked with nothing. Rows
     with the same key count as one document with several texts; a NULL key
-    stays without a component. ``percent`` is 60 at least.
+    stays without a component. ``percent`` is 1 at least.
     """
-    if percent < 60:
-        raise ValueError("sets that share less than three fifths are not brought together")
+    if percent < 1:
+        raise ValueError("texts that share nothing are not brought together")
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column(1)):
                 sets = shingle_sets(chunk, size)
-                keys, rows = part_keys(sets, percent)
-                order = np.argsort(rows, kind="stable")
-                cuts = np.searchsorted(rows[order], np.arange(len(sets) + 1))
-                keys = keys[order]
                 sums = [(int(s.sum()), int(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum())) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.first, len(chunk)), pa.array([len(s) for s in sets], pa.int64()),
-                     *[pa.array(np.array(column, np.uint64).view(np.int64)) for column in zip(*sums, strict=True)],
-                     pa.array([keys[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())],
-                    names=["id", "n_shingles", "x", "y", "keys"])
+                     *[pa.array(np.array(column, np.uint64).view(np.int64)) for column in zip(*sums, strict=True)]],
+                    names=["id", "n_shingles", "x", "y"])
 
-    sets = stage(source.mapInArrow(describe, "id long, n_shingles long, x long, y long, keys binary"), "shingle-sets")
-    total = sets.agg(F.sum(F.octet_length("keys"))).first()[0] or 0
-    neighbourhoods = connected_components(_neighbour_edges(sets, max(12, -(-total // (8 << 20)))))
+    sets = stage(source.mapInArrow(describe, "id long, n_shingles long, x long, y long"), "shingle-sets")
+    keys = stage(rarest_shared(source, sets.agg(F.sum("n_shingles")).first()[0] or 0, size, percent), "rare-shingles")
+    total = keys.agg(F.sum(F.octet_length("keys"))).first()[0] or 0
+    neighbourhoods = connected_components(_neighbour_edges(keys, max(12, -(-total // (8 << 20)))))
     same_set = ["n_shingles", "x", "y"]
     copies = stage(sets.where("n_shingles > 0 and id is not null").groupBy(*same_set).agg(F.min("id").alias("first")), "copies")
     members = (sets.select("id", *same_set).join(copies.withColumnRenamed("first", "id"), ["id", *same_set])
