@@ -26,6 +26,17 @@ def test_near_vectors_equal_all_cosines(spark):
     assert 0.97 * (near.sum() - len(unit)) <= links <= near.sum() - len(unit)
 
 
+def test_vectors_with_one_id_are_told_apart(spark):
+    axis = lambda k, second=0.0: [1.0 if j == k else second for j in range(6)]
+    rows = [(1, axis(0)), (1, axis(1)), (2, axis(0, 0.01)), (3, axis(1, 0.01)), (3, axis(1)), (None, axis(2)), (7, axis(2, 0.01)),
+            (None, axis(3)), (None, None), (9, axis(4))]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(map(str, (tuple(r) for r in near_vectors(docs).collect())))
+    assert found == sorted(map(str, [(1, 1, 1, True), (1, 2, 1, True), (2, 1, 1, False), (3, 2, 1, False), (3, 2, 1, False), (None, 1, 7, None),
+                                     (7, 1, 7, True), (None, 0, None, None), (None, 0, None, None), (9, 0, 9, True)]))
+    assert near_vectors(docs.where("false")).count() == 0
+
+
 def test_at_any_time_of_the_mix_each_source_is_within_a_block_of_its_weight(spark):
     weights = {"a": 5, "b": 1, "c": 1, "d": 0.2, "e": 3.3}
     docs = spark.createDataFrame([(f"{s}{k}", s) for s in weights for k in range(40)], "doc_id string, source string")

@@ -93,7 +93,9 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     ``component_id`` is the smallest key reachable over links. A vector that is
     NULL, empty, all zeros, or holds a NULL or a component that is not finite
     has no link. Vectors of different lengths are never linked. Equal vectors
-    are compared once, however often they occur.
+    are compared once, however often they occur. Rows with the same key are
+    vectors of their own. A NULL key never counts as the smallest; a component
+    of NULL keys alone has a NULL ``component_id``.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
@@ -102,7 +104,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     print_of = F.when(usable, F.struct(F.xxhash64("vector").alias("x"), F.xxhash64(F.lit(seed), "vector").alias("y")))
     rows = rows.withColumn("print", print_of)
     distinct = stage(rows.where("print is not null").groupBy("print").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
+        F.min("id").alias("least"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .withColumn("id", F.monotonically_increasing_id()), "vectors")
     width, tables = hash_plan(distinct.count(), threshold, recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +145,11 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     compared = stage(blocks.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "id long, links long, label long"), "links")
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(compared.select(F.col("id").alias("a"), F.col("label").alias("b")))
-    named = (distinct.select("print", "copies", F.col("id").alias("node")).join(links.withColumnRenamed("id", "node"), "node", "left")
+    named = (distinct.select("print", "copies", "least", F.col("id").alias("node")).join(links.withColumnRenamed("id", "node"), "node", "left")
              .join(components, "node", "left"))
+    smallest = named.where("component is not null").groupBy("component").agg(F.min("least").alias("smallest"))
+    named = named.join(smallest, "component", "left")
     return (rows.select("id", "print").join(named, "print", "left")
             .select(F.col("id").alias(key), (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
-                    F.coalesce("component", "node", "id").alias("component_id"))
+                    F.coalesce("smallest", "least", "id").alias("component_id"))
             .withColumn("kept", F.col(key) == F.col("component_id")))
