@@ -22,7 +22,7 @@ from wattline.llm.words import LETTERS_AND_DIGITS, LOWER, Words, add_text_column
 GRAM_BITS = 17
 UNKNOWN = "und"
 MAX_LANGUAGES = 250
-PATH_WORDS = 1_500_000
+PATH_WORDS = 500_000
 
 # Unicode ranges of the scripts told apart: first and last code point.
 SCRIPTS = {

@@ -26,7 +26,7 @@ from wattline.llm.words import LOWER, NOT_SPACE, Chunk, find_words, mix, prefix_
 
 PIECE_BYTES = 8 << 20
 PIECE_DOCUMENTS = 60_000
-PART_SHINGLES = 4_000_000
+PART_SHINGLES = 2_000_000
 # A shingle's holder is its number in the piece; from here on it says how many hold it, as 65535 - log2.
 SEVERAL = 65_520
 
@@ -116,9 +116,10 @@ def rarest_shared(texts: DataFrame, shingles: int, size: int, percent: int) -> D
             tokens, mark = _read(table.column("tokens"), np.uint32), _read(table.column("holders"), np.uint16)
             order = np.argsort(tokens, kind="stable")
             first, times = _runs(tokens[order])
-            holders = np.where(mark >= SEVERAL, 1 << np.maximum(65535 - mark.astype(np.int32), 0) % 16, 1)[order]
+            holders = np.ones(len(mark), np.uint16)
+            holders[mark >= SEVERAL] <<= 65535 - mark[mark >= SEVERAL]
             levels = np.empty(len(tokens), np.uint8)
-            levels[order] = np.repeat(np.log2(np.add.reduceat(holders, first, dtype=np.int64)).astype(np.uint8), times)
+            levels[order] = np.repeat(np.log2(np.add.reduceat(holders[order], first, dtype=np.int64), dtype=np.float32).astype(np.uint8), times)
             ends = np.cumsum([len(t) // 4 for t in table.column("tokens").to_pylist()])
             part, found = table.column("part")[0].as_py(), []
             for piece, a, b in zip(table.column("piece").to_pylist(), np.r_[0, ends[:-1]], ends, strict=True):
