@@ -1,11 +1,13 @@
 """Vector near-copies, source mixing and shards, on small invented rows."""
 
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from wattline.llm.mixing import mix_sources
+from wattline.llm.mixing import earliest_deadline_first, mix_sources
 from wattline.llm.near_vectors import near_vectors
-from wattline.llm.shards import shuffle_into_shards
+from wattline.llm.shards import draw_count, shuffle_into_shards
 
 
 def test_near_vectors_equal_all_cosines(spark):
@@ -37,26 +39,36 @@ def test_vectors_with_one_id_are_told_apart(spark):
     assert near_vectors(docs.where("false")).count() == 0
 
 
-def test_at_any_time_of_the_mix_each_source_is_within_a_block_of_its_weight(spark):
+def test_at_every_place_of_the_mix_each_source_is_within_a_block_of_its_weight(spark):
     weights = {"a": 5, "b": 1, "c": 1, "d": 0.2, "e": 3.3}
     docs = spark.createDataFrame([(f"{s}{k}", s) for s in weights for k in range(40)], "doc_id string, source string")
     mixed = mix_sources(docs, "source", F.lit(1), F.xxhash64("doc_id"), weights, block_size=1).orderBy("mix_slot").collect()
     done = dict.fromkeys(weights, 0)
-    for row in mixed:
-        targets = {s: row["mix_slot"] * w / 10.5 for s, w in weights.items()}
-        assert row["mix_round"] * 40 + row["mix_block"] == done[row["source"]]
-        assert all(abs(n - targets[s]) < 1 for s, n in done.items())
+    assert [r["mix_slot"] for r in mixed] == list(range(len(mixed)))
+    for place, row in enumerate(mixed, 1):
+        assert row["mix_block"] == done[row["source"]] and row["mix_round"] == done[row["source"]] // 40
         done[row["source"]] += 1
-        assert all(abs(n - targets[s]) < 1 + 1e-9 for s, n in done.items())
+        assert all(abs(n - place * weights[s] / 10.5) < 1 for s, n in done.items())
     assert min(done.values()) == 40
 
 
+def test_deadlines_hold_for_thousands_of_sources_and_tiny_weights():
+    rng = np.random.default_rng(4)
+    weights = [int(w) for w in np.exp(rng.uniform(0, 30, 3000)).astype(np.int64) + 1]
+    order = earliest_deadline_first(weights, 20_000)
+    done, share = np.zeros(len(weights)), np.array(weights) / sum(weights)
+    for place, source in enumerate(order, 1):
+        done[source] += 1
+        assert np.abs(done - place * share).max() < 1
+
+
 def test_a_tiny_source_is_used_as_often_as_its_weight_asks(spark):
     docs = spark.createDataFrame([(k, "big" if k else "tiny", 1_000_000 if k else 100) for k in range(3000)],
                                  "doc_id long, source string, size long")
     mixed = mix_sources(docs, "source", F.col("size"), F.xxhash64("doc_id"), block_size=1_000_000)
-    # Its weight is (100 / 3e9) ** 0.8 of the large one's, far less than one block in the mix.
-    assert mixed.where("source = 'tiny'").count() == 1
+    # Its weight asks for 100 ** 0.8 * 2.999e9 ** 0.2 bytes, about 31 times its size.
+    uses = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert uses == {"big": 2999, "tiny": math.ceil(100 ** 0.8 * 2.999e9 ** 0.2 / 100)}
     # As many sources as there are web domains.
     many = docs.withColumn("source", F.col("doc_id").cast("string"))
     assert mix_sources(many, "source", F.lit(1), F.xxhash64("doc_id")).count() == 3000
@@ -81,3 +93,13 @@ def test_shards_are_even_and_gapless(spark):
     assert max(map(len, sizes)) - min(map(len, sizes)) <= 1
     assert sorted(str(r["doc_id"]) for r in found) == sorted(str(k) for k, _ in rows)
     assert shuffle_into_shards(docs.where("false"), 8, F.xxhash64("doc_id")).count() == 0
+
+
+def test_counts_are_drawn_exactly_from_more_rows_than_numpy_takes():
+    rng = np.random.default_rng(8)
+    drawn = np.array([draw_count(rng, 2 * 10**11, 6 * 10**11, 40_000) for _ in range(4000)])
+    # Mean and variance of the hypergeometric law.
+    assert abs(drawn.mean() - 10_000) < 6 * (7500 / 4000) ** 0.5 and 0.88 < drawn.var() / 7500 < 1.12
+    few = np.bincount([draw_count(rng, 10**9, 3 * 10**9, 2) for _ in range(8000)], minlength=3) / 8000
+    assert np.abs(few - [9 / 16, 6 / 16, 1 / 16]).max() < 0.03
+    assert draw_count(rng, 2 * 10**9, 0, 7) == 7 and draw_count(rng, 0, 2 * 10**9, 7) == 0

@@ -15,6 +15,22 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 
+def draw_count(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
+    """How many of ``drawn`` rows, taken from ``good + bad`` without return, are good ones."""
+    if not drawn or not good or not bad:
+        return drawn if good else 0
+    if good + bad < 10**9:
+        return int(rng.hypergeometric(good, bad, drawn))
+    # numpy draws from fewer rows only. The law's own chances are summed here, as far from the mean as doubles can tell them from 0.
+    share = good / (good + bad)
+    reach = 40 + int(12 * (drawn * share * (1 - share)) ** 0.5)
+    n = np.arange(max(0, drawn - bad, int(drawn * share) - reach), min(drawn, good, int(drawn * share) + reach) + 1, dtype=float)
+    step = np.log(good - n[:-1]) + np.log(drawn - n[:-1]) - np.log(n[1:]) - np.log(bad - drawn + n[1:])
+    chance = np.r_[0, np.cumsum(step)]
+    total = np.cumsum(np.exp(chance - chance.max()))
+    return int(n[np.searchsorted(total, rng.random() * total[-1], "right")])
+
+
 def _communication_matrix(blocks: list[int], shards: int, seed: int) -> list[list[int]]:
     """Rows each block sends to each shard: row sums are the blocks, column sums differ by one at most."""
     rng = np.random.default_rng(seed)
@@ -26,13 +42,7 @@ def _communication_matrix(blocks: list[int], shards: int, seed: int) -> list[lis
         for s in range(shards):
             others = int(room[s + 1:].sum())
             due = rows - sum(sent)
-            # numpy draws from fewer than 10**9 rows; beyond that, the counts are so large that the normal law fits them.
-            if int(room[s]) + others < 10**9:
-                n = int(rng.hypergeometric(int(room[s]), others, due)) if due else 0
-            else:
-                p = room[s] / (room[s] + others)
-                spread = (due * p * (1 - p) * (1 - due / (room[s] + others))) ** 0.5
-                n = int(min(max(round(rng.normal(due * p, spread)), due - others, 0), due, room[s]))
+            n = draw_count(rng, int(room[s]), others, due)
             sent.append(n)
         room -= np.array(sent)
         matrix.append(sent)
