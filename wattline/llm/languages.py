@@ -21,8 +21,11 @@ from wattline.llm.words import LETTERS_AND_DIGITS, LOWER, Words, add_text_column
 
 GRAM_BITS = 17
 UNKNOWN = "und"
-MAX_LANGUAGES = 250
-PATH_WORDS = 500_000
+# Scores (one for each word and language) that are held at a time, and languages counted at a time.
+PATH_SCORES = 2_000_000
+COUNTED_LANGUAGES = 64
+# Longer texts are labelled in stretches side by side, each with so many words of context before and after it.
+STRETCH, CONTEXT = 2000, 100
 
 # Unicode ranges of the scripts told apart: first and last code point.
 SCRIPTS = {
@@ -92,6 +95,14 @@ def train_languages(docs: DataFrame, text: str = "text", language: str = "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for label, total in totals.items():
+                at = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array([label] * len(at), pa.string()), pa.array(at, pa.int32()),
+                                                  pa.array(total[at])], names=["label", "gram", "n"])
+            totals.clear()
+
         for batch in batches:
             labels = np.array(batch.column(0).to_pylist(), dtype=object)
             for chunk in text_chunks(batch.column(1)):
@@ -100,21 +111,18 @@ def train_languages(docs: DataFrame, text: str = "text", language: str = "lang")
                 inside = LETTERS_AND_DIGITS[LOWER[chunk.data]]
                 sizes, counts = np.diff(chunk.offsets), words.counts()
                 for label in set(own):
+                    if label not in totals and len(totals) == COUNTED_LANGUAGES:
+                        yield from counted()
                     total = totals.setdefault(label, np.zeros(grams + 256, np.int64))
                     mine = own == label
                     total[:grams] += np.bincount(code[np.repeat(mine, sizes) & inside], minlength=grams)
                     total[grams:] += np.bincount(script[np.repeat(mine, counts)], minlength=256)
-        for label, total in totals.items():
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array([label] * len(at), pa.string()), pa.array(at, pa.int32()),
-                                              pa.array(total[at])], names=["label", "gram", "n"])
+        yield from counted()
 
     labelled = docs.where(F.col(language).isNotNull()).select(F.col(language).cast("string"), F.col(text).cast("string"))
     counts = labelled.mapInArrow(count, "label string, gram int, n long").groupBy("label", "gram").agg(F.sum("n").alias("n"))
     found = counts.toPandas()
     languages = sorted(found["label"].unique())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; at most {MAX_LANGUAGES} are supported")
     table = np.zeros((grams + 256, len(languages)))
     table[found["gram"], np.searchsorted(languages, found["label"].to_numpy(str))] = found["n"] if languages else 0
     share = (table[:grams] + 0.5) / (table[:grams] + 0.5).sum(0)
@@ -124,22 +132,20 @@ def train_languages(docs: DataFrame, text: str = "text", language: str = "lang")
     return LanguageModel(languages, np.log(share).astype(np.float32), uses)
 
 
-def _score_words(model: LanguageModel, data: np.ndarray, offsets: np.ndarray):
-    """Log-probability of each word per language, relative to the best one that may claim it."""
-    words, code, script = _word_grams(data, offsets)
-    n, k = len(words.starts), len(model.languages)
-    if n == 0:
-        return words, np.zeros((0, k), np.float32)
-    scores = np.empty((n, k), np.float32)
-    spans = np.stack([words.starts, words.ends], 1).ravel()
-    for j in range(k):
+def _score_words(model: LanguageModel, words: Words, code: np.ndarray, script: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Log-probability of the words ``at`` per language, relative to the best one that may claim each."""
+    begin = words.starts[at[0]]
+    code = code[begin:words.ends[at[-1]]]
+    spans = np.stack([words.starts[at], words.ends[at]], 1).ravel() - begin
+    scores = np.empty((len(at), len(model.languages)), np.float32)
+    for j in range(len(model.languages)):
         total = np.r_[0, np.cumsum(model.weights[:, j][code], dtype=np.float64)][spans]
         scores[:, j] = total[1::2] - total[::2]
-    allowed = model.uses_script[script]
+    allowed = model.uses_script[script[at]]
     allowed[~allowed.any(1)] = True
     scores[~allowed] = -np.inf
     scores -= scores.max(1, keepdims=True)
-    return words, np.maximum(scores, np.float32(-30))
+    return np.maximum(scores, np.float32(-30))
 
 
 def _best_path(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
@@ -175,6 +181,27 @@ def _best_path(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.nd
     return path
 
 
+def _label_words(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, penalty: float) -> tuple[Words, np.ndarray]:
+    """Words of some texts and the language of each, with a bounded number of scores at a time."""
+    words, code, script = _word_grams(data, offsets)
+    pieces = -(-words.counts() // STRETCH)
+    text = np.repeat(np.arange(len(pieces)), pieces)
+    first = words.offsets[text] + STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    last = np.minimum(first + STRETCH, words.offsets[text + 1])
+    begin, end = np.maximum(first - CONTEXT, words.offsets[text]), np.minimum(last + CONTEXT, words.offsets[text + 1])
+    part = np.cumsum(end - begin) * len(model.languages) // PATH_SCORES
+    path = np.empty(len(words.starts), np.int16)
+    for own in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
+        if len(own):
+            sizes = end[own] - begin[own]
+            where = np.r_[0, np.cumsum(sizes)]
+            at = np.arange(where[-1]) + np.repeat(begin[own] - where[:-1], sizes)
+            found = _best_path(_score_words(model, words, code, script, at), where, penalty)
+            inner = (at >= np.repeat(first[own], sizes)) & (at < np.repeat(last[own], sizes))
+            path[at[inner]] = found[inner]
+    return words, path
+
+
 def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None,
                     penalty: float = 12.0) -> DataFrame:
     """Add each text's main language, its share of the text's letters, and its language spans.
@@ -182,7 +209,9 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", k
     ``lang_pred`` is the language with most bytes of words, ``und`` for a NULL
     text or one without a letter; ``lang_score`` is its share (0 for ``und``).
     ``spans`` lists runs of words in one language with first and last word,
-    counted from 0. Equal shares go to the first language in order.
+    counted from 0. Equal shares go to the first language in order, and repeated
+    rows each get their result. Texts of over 2000 words are labelled in
+    stretches that see 100 words of context on either side.
     """
     span = T.StructType([T.StructField("lang", T.StringType()), T.StructField("first_word", T.IntegerType()),
                          T.StructField("last_word", T.IntegerType())])
@@ -191,13 +220,10 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", k
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
-    def label(model: LanguageModel, scored: list[tuple[Words, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    def label(model: LanguageModel, words: Words, path: np.ndarray) -> tuple[np.ndarray, ...]:
         """Best language and share for some texts, and their spans: text, language, first and last word."""
-        k = len(model.languages)
-        length = np.concatenate([w.ends - w.starts for w, _ in scored])
-        per_text = np.concatenate([w.counts() for w, _ in scored])
+        k, length, per_text = len(model.languages), words.ends - words.starts, words.counts()
         offsets, texts = np.r_[0, np.cumsum(per_text)], len(per_text)
-        path = _best_path(np.concatenate([s for _, s in scored]), offsets, penalty)
         owner = np.repeat(np.arange(texts), per_text)
         weight = np.bincount(owner * k + path, weights=length, minlength=texts * k).reshape(-1, k)
         best, total = weight.argmax(1), weight.sum(1)
@@ -214,13 +240,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", k
             nothing = np.zeros(len(column), np.int64)
             done = [(nothing, nothing / 1.0, nothing, *[np.zeros(0, np.int64)] * 3)]
         else:
-            done, waiting = [], []
-            for chunk in text_chunks(column):
-                waiting.append(_score_words(model, chunk.data, chunk.offsets))
-                # Texts advance together, so the more of them the better, as far as memory allows.
-                if sum(len(s) for _, s in waiting) > PATH_WORDS or chunk.last == len(column):
-                    done.append(label(model, waiting))
-                    waiting = []
+            done = [label(model, *_label_words(model, chunk.data, chunk.offsets, penalty)) for chunk in text_chunks(column)]
         best, share, spans, language, first, last = (np.concatenate(x) for x in zip(*done, strict=True))
         entries = pa.StructArray.from_arrays([pa.array(names[language], pa.string()), pa.array(first, pa.int32()),
                                               pa.array(last, pa.int32())], fields=list(SPAN))
