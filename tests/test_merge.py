@@ -308,3 +308,17 @@ def test_winners_on_hand_made_deliveries(spark):
     assert got[5] == (None, 5, False)
     assert got[6] == (D("-2.5000"), 7, False)
     assert got[7] == (D("0.5000"), 1, False)
+
+
+def test_stored_fact_and_winners_meet_in_one_shuffle(spark, scratch):
+    fact = MergedFact(spark, M.GEN, None, scratch)
+    keys = "date_id int, state_long string, sector_name string, fuel_short string, generation decimal(12,2), year int, part int"
+    base = spark.createDataFrame([(202001, "A", "S", "NG", Decimal(5), 2020, 0, True), (202002, "A", "S", "NG", Decimal(6), 2020, 0, True)],
+                                 keys + ", present boolean")
+    won = spark.createDataFrame([(202001, "A", "S", "NG", None, 2020, 0, 7, False), (202002, "A", "S", "NG", Decimal(8), 2020, 0, 7, True),
+                                 (202003, "A", "S", "NG", Decimal(9), 2020, 0, 7, True)], keys + ", batch_id bigint, conflict boolean")
+    merged = fact._merged(base, won)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    # A withheld value replaces the old one; winners that disagree leave it, or an absent row.
+    assert {(r.date_id, r.generation, r.batch_id, r.present) for r in merged.collect()} == {
+        (202001, None, 7, True), (202002, Decimal(6), None, True), (202003, None, None, False)}
