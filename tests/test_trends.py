@@ -234,3 +234,13 @@ def test_withheld_estimates(spark):
     assert got[("BB", "NG", "2020-02")] == (Decimal("20.00"), "interpolated")
     assert got[("BB", "NG", "2020-03")] == (Decimal("30.00"), "interpolated")
     assert got[("BB", "NG", "2020-05")] == (Decimal("40.00"), "carried")
+
+
+def _shuffles(df):
+    """How often the rows of a plan cross the network."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_imputation_backtest_moves_rows_once(star):
+    # The second shuffle holds one row per fuel and task.
+    assert _shuffles(MD.gen_imputation_backtest(star.gen)) == 2

@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions import (GENERATION_TYPE, PRICE_TYPE, date_id_to_month_index, exact_mean, typed_measure,
-                                valid_period, period_to_month_index)
+from wattline.functions import (GENERATION_TYPE, PRICE_TYPE, date_id_to_month_index, exact_mean, month_index_to_period,
+                                typed_measure, valid_period, period_to_month_index)
 from wattline.operators.analyses import _gen_with
 from wattline.operators.trends import _prices_with
 from wattline.session import stage
@@ -124,11 +124,42 @@ def price_forecast_next_month(series: DataFrame, window: int = 12) -> DataFrame:
 # ---------------------------------------------------------------------------
 # withheld generation values
 
+SERIES = ["location", "sectorid", "fueltypeid"]
+
+
 def generation_series(gen: DataFrame) -> DataFrame:
-    """One value ``g`` per area, sector, fuel and month; of repeated rows the largest counts."""
-    return (gen.where(valid_period("period"))
-            .select("location", "sectorid", "fueltypeid", "period", typed_measure("generation", GENERATION_TYPE).alias("g"))
-            .groupBy("location", "sectorid", "fueltypeid", "period").agg(F.max("g").alias("g")))
+    """One value ``g`` per area, sector, fuel and month ``t``; of repeated rows the largest counts.
+
+    Beside it stand the nearest reported months of its series, ``_prev`` and
+    ``_next``, and what the fuels of its area, sector and month add up to.
+    Rows cross the network once: all fuels and months of an area's sector
+    come together, and everything here is found among them.
+    """
+    rows = (gen.where(valid_period("period"))
+            .select(*SERIES, period_to_month_index("period").alias("t"), typed_measure("generation", GENERATION_TYPE).alias("g"))
+            .repartition("location", "sectorid").groupBy(*SERIES, "t").agg(F.max("g").alias("g")))
+    month = Window.partitionBy("location", "sectorid", "t")
+    is_all = F.col("fueltypeid") == "ALL"
+    in_month = {"_all_value": F.sum(F.when(is_all, F.col("g"))), "_all_rows": F.count_if(is_all),
+                "_all_missing": F.count_if(is_all & F.col("g").isNull()),
+                "_fuel_sum": F.sum(F.when(~is_all, F.col("g"))), "_fuel_missing": F.count_if(~is_all & F.col("g").isNull()),
+                "_missing": F.count_if(F.col("g").isNull())}
+    # Without an area or a sector there is no roll-up to compare with.
+    placed = F.col("location").isNotNull() & F.col("sectorid").isNotNull()
+    rows = rows.select("*", *[F.when(placed, value.over(month)).alias(name) for name, value in in_month.items()])
+    known = F.when(F.col("g").isNotNull(), F.struct("t", "g"))
+    before = Window.partitionBy(*SERIES).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    # The next reported month is the last one before it in reversed time, which needs no look at all later rows.
+    after = Window.partitionBy(*SERIES).orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("_prev", F.last(known, ignorenulls=True).over(before))
+            .withColumn("_next", F.last(known, ignorenulls=True).over(after)))
+
+
+def _interpolated() -> Column:
+    """The value at ``t`` on the line between the nearest reported months."""
+    span = (F.col("_next.t") - F.col("_prev.t")).cast("double")
+    return (F.col("_prev.g").cast("double")
+            + (F.col("_next.g") - F.col("_prev.g")).cast("double") * (F.col("t") - F.col("_prev.t")) / span)
 
 
 def gen_withheld_imputation(gen: DataFrame) -> DataFrame:
@@ -147,40 +178,20 @@ def gen_withheld_imputation(gen: DataFrame) -> DataFrame:
 
     Rows with no estimate (a series never reported) are returned with NULL.
     """
-    rows = generation_series(gen)
-    group = ["location", "sectorid", "period"]
     is_all = F.col("fueltypeid") == "ALL"
-    per_group = rows.groupBy(*group).agg(
-        F.sum(F.when(is_all, F.col("g"))).alias("_all_value"),
-        F.count_if(is_all & F.col("g").isNull()).alias("_all_missing"),
-        F.count_if(is_all).alias("_all_rows"),
-        F.sum(F.when(~is_all, F.col("g"))).alias("_fuel_sum"),
-        F.count_if(~is_all & F.col("g").isNull()).alias("_fuel_missing"))
+    withheld = generation_series(gen).where(F.col("g").isNull())
     residual = F.when((~is_all) & (F.col("_all_rows") == 1) & (F.col("_all_missing") == 0)
                       & (F.col("_fuel_missing") == 1),
                       F.col("_all_value") - F.coalesce(F.col("_fuel_sum"), F.lit(0)))
     rollup = F.when(is_all & (F.col("_fuel_missing") == 0) & (F.col("_all_missing") == 1), F.col("_fuel_sum"))
-
-    series = ["location", "sectorid", "fueltypeid"]
-    t = period_to_month_index("period")
-    w_before = Window.partitionBy(*series).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    w_after = Window.partitionBy(*series).orderBy("t").rowsBetween(1, Window.unboundedFollowing)
-    known = F.when(F.col("g").isNotNull(), F.struct(F.col("t").alias("t"), F.col("g").alias("g")))
-    withheld = (rows.withColumn("t", t)
-                .withColumn("_prev", F.last(known, ignorenulls=True).over(w_before))
-                .withColumn("_next", F.first(known, ignorenulls=True).over(w_after))
-                .where(F.col("g").isNull())
-                .join(per_group, group, "left"))
-    span = (F.col("_next.t") - F.col("_prev.t")).cast("double")
-    interp = (F.col("_prev.g").cast("double")
-              + (F.col("_next.g") - F.col("_prev.g")).cast("double") * (F.col("t") - F.col("_prev.t")) / span)
+    interp = _interpolated()
     carried = F.coalesce(F.col("_prev.g"), F.col("_next.g")).cast("double")
     estimate = F.coalesce(residual.cast("double"), rollup.cast("double"), interp, carried)
     method = (F.when(residual.isNotNull(), F.lit("rollup_residual"))
               .when(rollup.isNotNull(), F.lit("rollup_sum"))
               .when(interp.isNotNull(), F.lit("interpolated"))
               .when(carried.isNotNull(), F.lit("carried")))
-    return withheld.select(*series, "period", F.round(estimate, 2).cast("decimal(12,2)").alias("estimate"),
+    return withheld.select(*SERIES, month_index_to_period("t").alias("period"), F.round(estimate, 2).cast("decimal(12,2)").alias("estimate"),
                            method.alias("method"))
 
 
@@ -219,38 +230,16 @@ def gen_imputation_backtest(gen: DataFrame) -> DataFrame:
     determines (all other fuels and the roll-up reported) with the mean
     absolute error of rebuilding them from it.
     """
-    rows = generation_series(gen).withColumn("t", period_to_month_index("period"))
-    series = ["location", "sectorid", "fueltypeid"]
-    known = F.when(F.col("g").isNotNull(), F.struct(F.col("t").alias("t"), F.col("g").alias("g")))
-    w_before = Window.partitionBy(*series).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    w_after = Window.partitionBy(*series).orderBy("t").rowsBetween(1, Window.unboundedFollowing)
-    loo = (rows.withColumn("_prev", F.last(known, ignorenulls=True).over(w_before))
-           .withColumn("_next", F.first(known, ignorenulls=True).over(w_after))
-           .where(F.col("g").isNotNull() & F.col("_prev").isNotNull() & F.col("_next").isNotNull()))
-    span = (F.col("_next.t") - F.col("_prev.t")).cast("double")
-    interp = (F.col("_prev.g").cast("double")
-              + (F.col("_next.g") - F.col("_prev.g")).cast("double") * (F.col("t") - F.col("_prev.t")) / span)
-    err = loo.groupBy("fueltypeid").agg(
-        F.count(F.lit(1)).alias("values_tested"),
-        F.avg(F.abs(interp - F.col("g").cast("double"))).alias("interp_mae"),
-        F.avg(F.abs(F.col("_prev.g") - F.col("g")).cast("double")).alias("carry_mae"))
-    group = ["location", "sectorid", "period"]
-    is_all = F.col("fueltypeid") == "ALL"
-    per_group = rows.groupBy(*group).agg(
-        F.sum(F.when(is_all, F.col("g"))).alias("_all"), F.count_if(is_all).alias("_all_rows"),
-        F.count_if(F.col("g").isNull()).alias("_missing"),
-        F.sum(F.when(~is_all, F.col("g"))).alias("_fuels"))
-    complete = (rows.where(~is_all & F.col("g").isNotNull()).join(per_group, group)
-                .where((F.col("_all_rows") == 1) & (F.col("_missing") == 0)))
-    rebuilt = F.col("_all") - (F.col("_fuels") - F.col("g"))
-    roll = complete.groupBy("fueltypeid").agg(
-        F.count(F.lit(1)).alias("rollup_checked"),
-        F.avg(F.abs(rebuilt - F.col("g")).cast("double")).alias("rollup_mae"))
-    return (err.join(roll, "fueltypeid", "full")
-            .select("fueltypeid", F.coalesce("values_tested", F.lit(0)).cast("long").alias("values_tested"),
-                    "interp_mae", "carry_mae",
-                    F.coalesce("rollup_checked", F.lit(0)).cast("long").alias("rollup_checked"),
-                    "rollup_mae"))
+    rows = generation_series(gen).where(F.col("g").isNotNull())
+    between = F.col("_prev").isNotNull() & F.col("_next").isNotNull()
+    determined = (F.col("fueltypeid") != "ALL") & (F.col("_all_rows") == 1) & (F.col("_missing") == 0)
+    rebuilt = F.col("_all_value") - (F.col("_fuel_sum") - F.col("g"))
+    return (rows.where(between | determined).groupBy("fueltypeid").agg(
+        F.count_if(between).alias("values_tested"),
+        F.avg(F.when(between, F.abs(_interpolated() - F.col("g").cast("double")))).alias("interp_mae"),
+        F.avg(F.when(between, F.abs(F.col("_prev.g") - F.col("g")).cast("double"))).alias("carry_mae"),
+        F.count_if(determined).alias("rollup_checked"),
+        F.avg(F.when(determined, F.abs(rebuilt - F.col("g")).cast("double"))).alias("rollup_mae")))
 
 
 # ---------------------------------------------------------------------------
