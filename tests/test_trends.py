@@ -244,3 +244,7 @@ def _shuffles(df):
 def test_imputation_backtest_moves_rows_once(star):
     # The second shuffle holds one row per fuel and task.
     assert _shuffles(MD.gen_imputation_backtest(star.gen)) == 2
+
+
+def test_withheld_estimates_move_rows_once(star):
+    assert _shuffles(MD.gen_withheld_imputation(star.gen)) == 1
