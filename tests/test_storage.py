@@ -157,3 +157,11 @@ def test_clean_files_appear_together_or_not_at_all(spark, scratch):
     unmapped = make_star(spark, price, [*gen, "2020-01,XX,Nowhere,1,utility,NG,natural gas,5,MWh"], gas)
     assert not any(r.written for r in J.clean_csv(unmapped, files).collect())
     assert {name: files.folder(name) for name in folders} == folders
+
+
+def test_clean_files_are_packed(spark, scratch):
+    files = W.Warehouse(spark, scratch)
+    J.clean_csv(make_star(spark, ["2020-01,CA,California,RES,residential,10,cents"], ["2020-01,CA,California,1,utility,NG,natural gas,5,MWh"],
+                          ["2020-01,SCA,Natural Gas,PEU,3"]), files)
+    written = [name for name in os.listdir(files.folder("gen_data")) if name.startswith("part-")]
+    assert written and all(name.endswith(".csv.gz") for name in written)

@@ -17,7 +17,7 @@ from wattline.operators import facts as T
 from wattline.operators import quality as Q
 from wattline.operators.keys import is_small
 from wattline.plans.star import DIM_TABLES, FACT_TABLES, STAR_TABLES, Star
-from wattline.plans.warehouse import Warehouse, read_csv_text, write_csv
+from wattline.plans.warehouse import Warehouse, read_csv_text, write_csv, write_packed_csv
 from wattline.session import stage
 from wattline.sources import pages as P
 from wattline.sources.feeds import GAS_COLUMNS, GEN_COLUMNS, PRICE_COLUMNS
@@ -94,7 +94,7 @@ def clean_outputs(star: Star) -> dict[str, DataFrame]:
 
 
 def clean_csv(star: Star, files: Warehouse) -> DataFrame:
-    """Write the three labelled CSV folders as one version, only if all six unmapped counts are zero.
+    """Write the three labelled folders of gzipped CSV as one version, only if all six unmapped counts are zero.
 
     Readers open ``files.folder(name)`` and see the three of one run, or the earlier ones.
     """
@@ -102,7 +102,7 @@ def clean_csv(star: Star, files: Warehouse) -> DataFrame:
     counts = Q.unmapped_counts(outputs["gen_data"], outputs["price_data"], outputs["fuel_data"])
     blocked = counts.where(F.col("unmapped") > 0).count() > 0
     if not blocked:
-        files.write_version(outputs, write=write_csv)
+        files.write_version(outputs, write=write_packed_csv)
     report = [(name, df.count(), not blocked) for name, df in outputs.items()]
     return files.spark.createDataFrame(report, "output_name string, rows bigint, written boolean")
 
