@@ -165,3 +165,9 @@ def test_clean_files_are_packed(spark, scratch):
                           ["2020-01,SCA,Natural Gas,PEU,3"]), files)
     written = [name for name in os.listdir(files.folder("gen_data")) if name.startswith("part-")]
     assert written and all(name.endswith(".csv.gz") for name in written)
+
+
+def test_numbered_facts_store_one_helper_column(spark, small_dir):
+    numbered = Star.from_folder(spark, small_dir).fact_prices_keyed()
+    stored = {c for f in numbered.inputFiles() for c in spark.read.parquet(f).columns}
+    assert len(stored - set(numbered.columns)) == 1
