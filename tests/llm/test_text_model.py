@@ -3,9 +3,10 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from wattline.llm.text_model import score_texts
+from wattline.llm.text_model import MOST_TEXTS, _text_sums, score_texts
 
 
 def log_chances(training, text):
@@ -39,3 +40,10 @@ def test_contexts_seen_once_count_in_a_large_corpus(spark):
     docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
     found = {r["doc_id"]: r["model_score"] for r in score_texts(docs, corpus).collect()}
     assert found == pytest.approx({k: log_chances(training, text) for k, text in enumerate(asked)}, rel=1e-6)
+
+
+def test_chances_add_up_for_as_many_texts_as_are_scored_at_a_time(spark):
+    codes, chances = np.array([5, 7, (1 << 48) - 1]), np.array([-1.0, -2.0, -4.0])
+    asked = np.tile([(1 << 48) - 1, 5, 5, 7], MOST_TEXTS // 2)
+    offsets = np.r_[np.arange(MOST_TEXTS) * 2, len(asked)]
+    assert _text_sums(codes, chances, asked, offsets).tolist() == [-5.0, -3.0] * (MOST_TEXTS // 2)

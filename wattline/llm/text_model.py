@@ -33,6 +33,8 @@ SHORT = 2
 # Text that asks for its chances together, and text for each part of the table of contexts.
 PIECE_BYTES = 32 << 20
 PART_BYTES = 16 << 20
+# Texts that are scored at a time, so that two bytes number them.
+MOST_TEXTS = 1 << 16
 # Counts that a task gathers before it hands them on.
 HELD_COUNTS = 4_000_000
 # A byte that UTF-8 never uses marks the end of a text, and the time before it.
@@ -46,6 +48,12 @@ def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, place[found]
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """The distinct numbers in order. For many numbers, sorting is several times as fast as the set that ``np.unique`` builds."""
+    numbers = np.sort(numbers)
+    return numbers[group_edges(numbers)[:-1]]
+
+
 def _summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes in order, with the sum of their counts."""
     order = np.argsort(codes, kind="stable")
@@ -187,14 +195,28 @@ def _piece_questions(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     for column in texts.chunks:
         for chunk in text_chunks(column):
             for own, new in zip(found, (_byte_contexts(chunk)[0], _word_hashes(chunk)[0]), strict=True):
-                own.append(np.unique(new))
+                own.append(_distinct(new))
                 # Repeats go early, so that no more is held than about twice what is distinct.
                 if sum(map(len, own[1:])) > max(len(own[0]), 1 << 20):
-                    own[:] = [np.unique(np.concatenate(own))]
-    codes, words = (np.unique(np.concatenate(own)) for own in found)
+                    own[:] = [_distinct(np.concatenate(own))]
+    codes, words = (_distinct(np.concatenate(own)) for own in found)
     return codes, words
 
 
+def _text_sums(codes: np.ndarray, chances: np.ndarray, asked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each text's chances: ``asked`` holds its codes, ``codes`` all of them in order.
+
+    A code fills six bytes of a number, so the text it stands in fits beside it.
+    Sorted together, equal codes are looked up once, and in order.
+    """
+    texts = len(offsets) - 1
+    placed = np.sort(asked.view(np.uint64) << np.uint64(16) | np.repeat(np.arange(texts, dtype=np.uint64), np.diff(offsets)))
+    found = (placed >> np.uint64(16)).view(np.int64)
+    edges = group_edges(found)
+    own = chances[np.searchsorted(codes, found[edges[:-1]])]
+    return np.bincount((placed & np.uint64(MOST_TEXTS - 1)).view(np.int64), np.repeat(own, np.diff(edges)), texts)
+
+
 def score_pieces(texts: DataFrame, counts: DataFrame, word_counts: DataFrame, parts: int) -> DataFrame:
     """``kept`` and the scores of every text, by ``count_bytes`` and ``count_words`` in as many ``parts``.
 
@@ -261,13 +283,14 @@ def score_pieces(texts: DataFrame, counts: DataFrame, word_counts: DataFrame, pa
         chances[np.argsort(_code_parts(codes, parts), kind="stable")] = _unpacked(answers.column("chances"), np.float64)
         times[np.argsort(_word_parts(words, parts), kind="stable")] = _unpacked(answers.column("times"))
         logs = np.log10(times + 0.5)
-        for batch in own.select(["kept", "text"]).to_batches():
+        for batch in own.select(["kept", "text"]).to_batches(MOST_TEXTS):
             for chunk in text_chunks(batch.column(1)):
                 asked, at = _byte_contexts(chunk)
                 hashes, offsets = _word_hashes(chunk)
-                word = np.searchsorted(words, hashes)
-                sums = [np.diff(np.r_[0, np.cumsum(x)][ends]) for x, ends in (
-                    (chances[np.searchsorted(codes, asked)], at), (times[word] > 0, offsets), (logs[word], offsets))]
+                order = np.argsort(hashes)
+                word = np.empty(len(hashes), np.int64)
+                word[order] = np.searchsorted(words, hashes[order])
+                sums = [_text_sums(codes, chances, asked, at), *[np.diff(np.r_[0, np.cumsum(x)][offsets]) for x in (times[word] > 0, logs[word])]]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.first, len(chunk)), pa.array(sums[0]), pa.array(np.diff(offsets)), pa.array(sums[1]), pa.array(sums[2])],
                     names=["kept", "model_score", "n_words", "n_known", "word_logs"])
