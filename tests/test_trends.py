@@ -248,3 +248,17 @@ def test_imputation_backtest_moves_rows_once(star):
 
 def test_withheld_estimates_move_rows_once(star):
     assert _shuffles(MD.gen_withheld_imputation(star.gen)) == 1
+
+
+def test_withheld_estimates_are_cut_into_tasks_by_rows(spark, monkeypatch):
+    """Made-up series of many areas: small packed rows must not meet in one task, and the estimates stay the same."""
+    from conftest import GEN_COLS, text_frame
+    from wattline.operators import models
+    rows = [f"2020-{month:02d},A{area},Area {area},1,Utility,COL,coal,{'' if month == 2 else month * 10},MWh" for area in range(40) for month in (1, 2, 3)]
+    gen = text_frame(spark, GEN_COLS, rows)
+    whole = models.gen_withheld_imputation(gen)
+    monkeypatch.setattr(models, "TASK_ROWS", 10)
+    cut = models.gen_withheld_imputation(gen)
+    assert cut.rdd.getNumPartitions() == 12
+    assert sorted(cut.collect()) == sorted(whole.collect())
+    assert {float(r["estimate"]) for r in cut.collect()} == {20.0}

@@ -125,6 +125,8 @@ def price_forecast_next_month(series: DataFrame, window: int = 12) -> DataFrame:
 # withheld generation values
 
 SERIES = ["location", "sectorid", "fueltypeid"]
+# Rows that are sorted together; they fit in a task's memory.
+TASK_ROWS = 1 << 19
 
 
 def generation_series(gen: DataFrame) -> DataFrame:
@@ -135,9 +137,11 @@ def generation_series(gen: DataFrame) -> DataFrame:
     Rows cross the network once: all fuels and months of an area's sector
     come together, and everything here is found among them.
     """
+    # Packed rows are small, so tasks are cut by their number and not by their size, which would let sorts spill.
+    tasks = max(gen.sparkSession.sparkContext.defaultParallelism, -(-gen.count() // TASK_ROWS))
     rows = (gen.where(valid_period("period"))
             .select(*SERIES, period_to_month_index("period").alias("t"), typed_measure("generation", GENERATION_TYPE).alias("g"))
-            .repartition("location", "sectorid").groupBy(*SERIES, "t").agg(F.max("g").alias("g")))
+            .repartition(tasks, "location", "sectorid").groupBy(*SERIES, "t").agg(F.max("g").alias("g")))
     month = Window.partitionBy("location", "sectorid", "t")
     is_all = F.col("fueltypeid") == "ALL"
     in_month = {"_all_value": F.sum(F.when(is_all, F.col("g"))), "_all_rows": F.count_if(is_all),
