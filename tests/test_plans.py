@@ -52,3 +52,16 @@ def test_fact_rows_never_reach_a_single_partition_window(star):
     window_ids = [i for i, line in enumerate(lines) if line.strip().startswith("Window (") or " Window (" in line]
     assert window_ids
     assert "Exchange SinglePartition" not in text
+
+
+def test_grain_order_puts_null_last_in_one_number(spark):
+    from wattline.operators.facts import grain_order
+    rows = [(202001, 2, 1), (202001, None, 1), (202001, 2, None), (None, 1, 1), (201912, 9, 9), (202001, 1, 9), (None, None, None)]
+    fact = spark.createDataFrame(rows, "date_id int, state_id int, fuel_id int")
+    key = grain_order(fact, fact.columns)
+    assert len(key) == 1
+    last = float("inf")
+    assert [tuple(r) for r in fact.orderBy(*key).collect()] == sorted(rows, key=lambda r: [last if v is None else v for v in r])
+    # Three such ranges have no room in one number.
+    wide = fact.unionByName(spark.createDataFrame([(2**31 - 1,) * 3, (-2**31,) * 3], fact.schema))
+    assert len(grain_order(wide, wide.columns)) == 3
