@@ -69,6 +69,14 @@ def test_repeated_price_row_breaks_the_grain(spark):
     assert keys == {("fact_prices", "date_id,state_id,sector_id", "202101|1|4", 2)}
 
 
+def test_only_rows_near_a_repeated_key_are_counted_by_key(spark):
+    # The last column's numbers share bits from 64 on: 1 and 65 differ, the second -3 repeats.
+    rows = [(1, 1, 1), (1, 1, 65), (1, 1, 2), (1, 2, -3), (1, 2, 61), (1, 2, -3), (2, 2, 5)]
+    fact = spark.createDataFrame(rows, "date_id int, state_id int, fuel_id int")
+    found = sorted(tuple(r) for r in Q.with_repeats(fact, fact.columns).collect())
+    assert found == [(1, 2, -3), (1, 2, -3), (1, 2, 61)]
+
+
 def test_code_with_two_names(spark):
     star = make_star(spark, price=PRICE + ["2020-01,CA,Calif.,RES,residential,20.00,cents"])
     keys = {(r.table_name, r.key_columns, r.key_value) for r in Q.unique_keys(star).collect()}
