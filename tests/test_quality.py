@@ -98,6 +98,14 @@ def test_null_sector_name(spark):
     assert ("fact_prices", "sector_id", 1) in nn
 
 
+@pytest.mark.parametrize("report", [
+    lambda star: Q.domain_problems("gen_feed", star.gen), lambda star: Q.foreign_keys(star)])
+def test_sound_rows_are_dropped_before_rows_are_taken_apart(spark, report):
+    plan = report(make_star(spark))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Generate explode"):].split("\n")[1:3]
+    assert any("Filter" in line for line in below), plan
+
+
 @pytest.mark.parametrize("price_line, gen_line, expected", [
     ("2020-01,TOOLONG,Nowhere,RES,residential,1.00,cents", None, ("price_feed", "stateid", "too_long")),
     ("2020-01,CA,California,RES,residential,abc,cents", None, ("price_feed", "price", "not_a_number")),
