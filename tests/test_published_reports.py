@@ -101,6 +101,15 @@ def test_roll_up_counts_fuels_without_a_code(spark):
     assert (row.all_fuels, row.sum_fuels, row["diff"]) == (10, 10, 0)
 
 
+def test_landing_counts_the_records_of_all_pages_once(spark, scratch, monkeypatch):
+    counted = []
+    summarize = J.P.summarize_pages
+    monkeypatch.setattr(J.P, "summarize_pages", lambda pages: counted.append(pages) or summarize(pages))
+    no_pages = spark.createDataFrame([], FEED_PAGES_SCHEMA)
+    J.land_feeds(no_pages, no_pages, Warehouse(spark, scratch + "/files"))
+    assert len(counted) == 1
+
+
 def test_area_year_mart(spark):
     star = make_star(spark, [price("2020-01", "AA", 10), price("2020-02", "AA", "10.01"), price("2021-01", "BB", ""), price("2021-01", "CC", 1)],
                      [gen("2020-01", "AA", "SUN", 5), gen("2020-01", "AA", "NG", 5), gen("2020-01", "AA", "ALL", 99), gen("2020-02", "CC", "ALL", 3)],

@@ -131,9 +131,11 @@ def land_feeds(gen_pages: DataFrame, price_pages: DataFrame, files: Warehouse) -
     last landing together.
     """
     logs = gen_pages.unionByName(price_pages)
-    landed = {name: P.paged_scan(logs.where(F.col("feed") == feed), fields).select(*columns)
+    # Bodies are long to parse, so their records are counted once for all feeds.
+    summaries = stage(P.summarize_pages(logs), "page-summaries")
+    landed = {name: P.paged_scan(logs.where(F.col("feed") == feed), fields, summaries.where(F.col("feed") == feed)).select(*columns)
               for name, (feed, fields, columns) in LANDED.items()}
-    return files.write_version({**landed, "incomplete_slices": P.resume_points(logs)}, write=write_csv)
+    return files.write_version({**landed, "incomplete_slices": P.resume_points(logs, summaries)}, write=write_csv)
 
 
 def refresh_from_pages(gen_pages: DataFrame, price_pages: DataFrame, files: Warehouse, warehouse: Warehouse,
